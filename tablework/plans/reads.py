@@ -69,7 +69,7 @@ PROJECT_COLUMNS_SQL = "SELECT trip_id, start_date, duration_sec FROM bike_trips"
 
 # --- scan_with_schema ---------------------------------------------------------
 
-CALLER_RECORD_SCHEMA = T.StructType.fromDDL(
+CALLER_RECORD_DDL = (
     "rec_id bigint, nums struct<big_pi string, pi decimal(38,9), max decimal(38,9), min decimal(38,9)>, "
     "friends array<struct<links array<struct<uri string>>, age int>>"
 )
@@ -77,7 +77,8 @@ CALLER_RECORD_SCHEMA = T.StructType.fromDDL(
 
 def scan_with_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed records through a caller schema with nested fields in another order."""
-    return reads.read_with_schema(catalog.read_table(spark, tables_dir, "typed_records"), CALLER_RECORD_SCHEMA)
+    schema = T.StructType.fromDDL(CALLER_RECORD_DDL)
+    return reads.read_with_schema(catalog.read_table(spark, tables_dir, "typed_records"), schema)
 
 
 # --- scan_balanced ------------------------------------------------------------
