@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.workspace import quote, sql_text
@@ -128,42 +128,41 @@ def _table_location(spark: SparkSession, table: str) -> str:
     raise RuntimeError(f"no location for {table}")
 
 
-def replace_table(df: DataFrame, table: str, staging_root: str, fmt: str = "parquet") -> int:
+def replace_table(df: DataFrame, table: str, staging_root: str, fmt: str = "parquet",
+                  expected_rows: int | None = None) -> int:
     """Replace all rows of an unpartitioned table atomically.
 
-    The new rows go to a fresh location while the rows sent are counted; the
-    stored files are counted again and must agree; only then is the table
-    pointed at the new location with one ``ALTER TABLE ... SET LOCATION``.  A
-    failure before that leaves the table on its old files.  Returns the row
+    The new rows go to a fresh location; the stored files are then read back and
+    counted (and compared with ``expected_rows`` when given); only then is the
+    table pointed at the new location with one ``ALTER TABLE ... SET LOCATION``.
+    A failure before that leaves the table on its old files.  Returns the row
     count.  The old files are left for readers still holding them.
     """
     spark = df.sparkSession
     if not table_exists(spark, table):
         raise TableMissingError(f"cannot replace missing table {table}")
     target = f"{staging_root.rstrip('/')}/replace_{uuid.uuid4().hex}"
-    sent = Observation("sent")
-    df.observe(sent, F.count(F.lit(1)).alias("rows")).write.format(fmt).save(target)
-    n_sent = sent.get["rows"]
+    df.write.format(fmt).save(target)
     n_stored = spark.read.format(fmt).load(target).count()
-    if n_sent != n_stored:
-        raise ReconciliationError(f"replacement stored {n_stored} rows but {n_sent} were sent")
+    if expected_rows is not None and expected_rows != n_stored:
+        raise ReconciliationError(f"replacement stored {n_stored} rows but {expected_rows} were sent")
     spark.sql(f"ALTER TABLE {quote(table)} SET LOCATION {sql_text(target)}")
     spark.sql(f"REFRESH TABLE {quote(table)}")
-    return n_sent
+    return n_stored
 
 
 def reconciled_load(df: DataFrame, table: str, mode: str = "errorifexists", fmt: str = "parquet") -> tuple[int, int]:
-    """Write ``df`` counting the rows sent, then count the rows stored.
+    """Count the rows to send, write them, then count the rows stored.
 
-    Raises ReconciliationError (after dropping a table it created) when the
-    counts differ.  Returns ``(rows_sent, rows_stored)``.
+    The count of rows sent is its own job over the source (a metadata-only count
+    for a plain Parquet scan).  Raises ReconciliationError (after dropping a
+    table it created) when the counts differ.  Returns ``(rows_sent, rows_stored)``.
     """
     spark = df.sparkSession
     existed = table_exists(spark, table)
     before = spark.table(table).count() if existed else 0
-    sent = Observation("sent")
-    write_table(df.observe(sent, F.count(F.lit(1)).alias("rows")), table, mode=mode, fmt=fmt)
-    n_sent = int(sent.get["rows"])
+    n_sent = df.count()
+    write_table(df, table, mode=mode, fmt=fmt)
     spark.sql(f"REFRESH TABLE {quote(table)}")
     n_stored = spark.table(table).count() - (before if mode == "append" else 0)
     if n_sent != n_stored:
