@@ -7,6 +7,8 @@ results are the same whatever ``spark.sql.session.timeZone`` says.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,6 +49,11 @@ def utc_day_start(ts) -> Column:
     return F.timestamp_micros(utc_day_number(ts).cast("bigint") * F.lit(MICROS_PER_DAY))
 
 
+def utc_midnight(day) -> "dt.datetime":
+    """The instant a UTC calendar day starts, as a literal for pushed-down comparisons."""
+    return dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+
+
 def micros_of_day(ts) -> Column:
     """Microseconds since UTC midnight, 0 to 86,399,999,999, also before 1970."""
     return F.pmod(epoch_micros(ts), F.lit(MICROS_PER_DAY))

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablework.functions.temporal import utc_date
 from tablework.operators.counting import count_and_sum_tests, count_rows, count_tests, count_where
 from tablework.sources import catalog, reads
 from tablework.workspace import new_workspace
@@ -280,7 +279,9 @@ def filter_temporal(spark: SparkSession, tables_dir: str) -> DataFrame:
         "leap_day": (start >= F.lit(dt.datetime(2024, 2, 29, tzinfo=utc)))
         & (start < F.lit(dt.datetime(2024, 3, 1, tzinfo=utc))),
         "before_2023_07": start < F.lit(dt.datetime(2023, 7, 1, tzinfo=utc)),
-        "loaded_after_end": utc_date("loaded_at") > F.lit(dt.date(2024, 12, 31)),
+        # the UTC date is after 2024-12-31 exactly when the instant is at or after 2025-01-01 00:00 UTC;
+        # the timestamp form is pushed into the scan
+        "loaded_after_end": F.col("loaded_at") >= F.lit(dt.datetime(2025, 1, 1, tzinfo=utc)),
         "ends_before_start": F.col("end_date") < start,
     }
     return count_tests(catalog.read_table(spark, tables_dir, TRIP_TABLE), tests)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablework.functions.temporal import date_partition_id, partition_id, utc_date, utc_day_start
+from tablework.functions.temporal import date_partition_id, partition_id, utc_date, utc_day_start, utc_midnight
 from tablework.sinks.tables import (
     create_empty,
     set_properties,
@@ -223,14 +223,17 @@ def read_partition_range(spark: SparkSession, table: str, start: dt.date | None
     field, grain = props[PROP_FIELD], props.get(PROP_GRAIN, "DAY")
     fmt = {"HOUR": "%Y%m%d", "DAY": "%Y%m%d", "MONTH": "%Y%m", "YEAR": "%Y"}[grain]
     first_hour, last_hour = ("00", "23") if grain == "HOUR" else ("", "")
+    is_date = isinstance(df.schema[field].dataType, T.DateType)
+    # Partition-id bounds prune folders; bounds on the field itself are pushed into the file scan.
     if start is not None:
         df = df.where(F.col(PARTITION_COLUMN) >= F.lit(start.strftime(fmt) + first_hour))
-        df = df.where(utc_date(field) >= F.lit(start))
+        df = df.where(F.col(field) >= F.lit(start if is_date else utc_midnight(start)))
     if end is not None:
         last = end - dt.timedelta(days=1)
         df = df.where(F.col(PARTITION_COLUMN) <= F.lit(last.strftime(fmt) + last_hour))
-        df = df.where(utc_date(field) < F.lit(end))
-    return df.drop(PARTITION_COLUMN).withColumn("partition_date", utc_date(field))
+        df = df.where(F.col(field) < F.lit(end if is_date else utc_midnight(end)))
+    day = F.col(field) if is_date else utc_date(field)
+    return df.drop(PARTITION_COLUMN).withColumn("partition_date", day)
 
 
 def create_like(spark: SparkSession, table: str, schema, field: str, grain: str = "DAY") -> None:

@@ -115,10 +115,12 @@ def test_read_with_schema_by_name(spark):
 
 
 def test_balanced_and_batches(spark):
-    df = spark.range(10_000).repartition(3)
-    sizes = [r.rows for r in partition_sizes(read_balanced(df, 5)).collect()]
-    assert len(sizes) == 5 and sum(sizes) == 10_000 and max(sizes) <= 1.1 * 10_000 / 5
-    assert read_batches(df).count() == 10_000
+    df = spark.range(10_003).repartition(3)
+    sizes = dict(tuple(r) for r in partition_sizes(read_balanced(df, 5)).collect())
+    share = 10_003 / 5
+    assert len(sizes) == 5 and sum(sizes.values()) == 10_003
+    assert share <= sizes[0] <= 1.1 * share and max(sizes.values()) <= 1.1 * share
+    assert read_batches(df).count() == 10_003
 
 
 def test_serve_cached(spark, ws):
