@@ -101,3 +101,43 @@ def unnest_counts(df: DataFrame, column: str, delimiter: str, top: int = 10,
     parts = F.explode(F.split(F.col(f"`{column}`"), re.escape(delimiter), -1)).alias(item_alias)
     counted = df.select(parts).groupBy(item_alias).agg(F.count(F.lit(1)).alias(count_alias))
     return counted.orderBy(F.desc(count_alias), F.asc(item_alias)).limit(top)
+
+
+class TooManyValuesError(ValueError):
+    """A value list meant to become columns is larger than the allowed cap."""
+
+
+def bounded_values(df: DataFrame, column: Column | str, cap: int) -> list:
+    """The sorted distinct values of a column, failing when there are more than ``cap``.
+
+    Only ``cap + 1`` distinct values ever reach the driver.
+    """
+    c = _c(column)
+    values = [r[0] for r in df.select(c.alias("_v")).distinct().orderBy("_v").limit(cap + 1).collect()]
+    if len(values) > cap:
+        raise TooManyValuesError(f"more than {cap} distinct values; refusing to make that many columns")
+    return values
+
+
+def grouped_transpose(df: DataFrame, keys: list[str], measures: list[str], cap: int = 100,
+                      separator: str = "_") -> DataFrame:
+    """Sum ``measures`` by ``keys``, then turn groups into columns and measures into rows.
+
+    One row per measure; one column per group, named by joining the key values.
+    The group list is bounded by ``cap``.
+    """
+    sums = df.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
+    group = F.concat_ws(separator, *[F.coalesce(F.col(k).cast("string"), F.lit("null")) for k in keys])
+    long = sums.select(group.alias("_group"), *measures).unpivot("_group", measures, "measure", "value")
+    groups = bounded_values(long, "_group", cap)
+    return long.groupBy("measure").pivot("_group", groups).agg(F.first("value"))
+
+
+def one_hot(df: DataFrame, column: str, cap: int = 100, prefix: str | None = None) -> DataFrame:
+    """Add one 0/1 column per category of ``column`` (bounded by ``cap``); NULL gives all zeros."""
+    prefix = prefix if prefix is not None else f"{column}_"
+    values = [v for v in bounded_values(df.where(F.col(column).isNotNull()), column, cap)]
+    return df.select("*", *[
+        (F.col(column) == F.lit(v)).cast("int").alias(f"{prefix}{v}") if v is not None else F.lit(0)
+        for v in values
+    ]).fillna(0, subset=[f"{prefix}{v}" for v in values])

@@ -264,3 +264,86 @@ def post_score_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     held = labelled.where(F.col("is_holdout")).drop("label")
     model = fit_and_save(train, ws.path("post_score_model"))
     return score(model, held, "post_id")
+
+
+# --- query_join ------------------------------------------------------------------
+
+
+def query_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers joined to their orders, saved as a result table and read back.
+
+    The customer side is broadcast only while its row count is under the bound;
+    beyond it the join is a shuffle join on the customer key.
+    """
+    ws = new_workspace(spark, "query_join")
+    customers = read_table(spark, tables_dir, "customer").select("c_custkey", "c_name", "c_mktsegment")
+    orders = read_table(spark, tables_dir, "orders").select("o_orderkey", "o_custkey", "o_totalprice", "o_orderdate")
+    joined = orders.join(dimension_side(customers), orders["o_custkey"] == customers["c_custkey"], "inner").select(
+        "c_custkey", "c_name", "c_mktsegment", "o_orderkey", "o_totalprice", "o_orderdate")
+    table = ws.table("customer_orders")
+    write_table(joined, table, mode="errorifexists")
+    return spark.table(table)
+
+
+QUERY_JOIN_SQL = """
+SELECT c_custkey, c_name, c_mktsegment, o_orderkey, o_totalprice, o_orderdate
+FROM orders JOIN customer ON o_custkey = c_custkey
+"""
+
+# --- grouped_transpose ------------------------------------------------------------------
+
+LINE_MEASURES = ["l_quantity", "l_extendedprice", "l_discount"]
+
+
+def grouped_transpose(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line sums by return flag and line status, with groups as columns and measures as rows."""
+    from tablework.operators.aggregates import grouped_transpose as transpose
+
+    lines = read_table(spark, tables_dir, "lineitem")
+    return transpose(lines, ["l_returnflag", "l_linestatus"], LINE_MEASURES)
+
+
+# --- grouped_ratio -------------------------------------------------------------------------
+
+
+def grouped_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per return flag, the discount share: sum of discounted amounts over sum of amounts."""
+    lines = read_table(spark, tables_dir, "lineitem").select(
+        "l_returnflag", (F.col("l_extendedprice") * F.col("l_discount")).alias("discount_amount"), "l_extendedprice")
+    g = lines.groupBy("l_returnflag").agg(F.sum("discount_amount").alias("discount_amount"),
+                                          F.sum("l_extendedprice").alias("extended_price"))
+    return g.withColumn("discount_share", F.try_divide("discount_amount", "extended_price"))
+
+
+GROUPED_RATIO_SQL = """
+SELECT l_returnflag, SUM(l_extendedprice * l_discount) AS discount_amount, SUM(l_extendedprice) AS extended_price,
+       CASE WHEN SUM(l_extendedprice) = 0 THEN NULL ELSE SUM(l_extendedprice * l_discount) / SUM(l_extendedprice) END
+       AS discount_share
+FROM lineitem GROUP BY l_returnflag
+"""
+
+# --- one_hot_encode ---------------------------------------------------------------------
+
+
+def one_hot_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers with one 0/1 column per market segment."""
+    from tablework.operators.aggregates import one_hot
+
+    customers = read_table(spark, tables_dir, "customer").select("c_custkey", "c_mktsegment")
+    return one_hot(customers, "c_mktsegment", prefix="segment_")
+
+
+# --- pandas_transform -------------------------------------------------------------------
+
+
+def pandas_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order totals summed per status with the pandas API on Spark (runs as a Spark aggregate)."""
+    orders = read_table(spark, tables_dir, "orders").select("o_orderstatus", "o_totalprice")
+    psdf = orders.pandas_api()
+    sums = psdf.groupby("o_orderstatus", dropna=False)["o_totalprice"].sum().reset_index()
+    return sums.to_spark()
+
+
+PANDAS_TRANSFORM_SQL = (
+    "SELECT o_orderstatus, SUM(o_totalprice) AS o_totalprice FROM orders GROUP BY o_orderstatus"
+)

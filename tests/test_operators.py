@@ -128,3 +128,14 @@ def test_serve_cached(spark, ws):
     out = serve_cached(df, {"big": F.col("n") >= 100, "one": F.col("n") == 1}, lambda d: ws.checkpoint(d))
     assert sorted((r.filter, r.n) for r in out.collect()) == [("big", 100), ("big", 100), ("one", 1)]
     assert not df.is_cached
+
+
+def test_bounded_values_cap(spark):
+    from tablework.operators.aggregates import TooManyValuesError, bounded_values, one_hot
+
+    df = spark.createDataFrame([("a",), ("b",), (None,), ("a",)], "k string")
+    assert bounded_values(df.where("k is not null"), "k", 2) == ["a", "b"]
+    with pytest.raises(TooManyValuesError):
+        bounded_values(df, "k", 2)
+    rows = one_hot(df, "k").collect()
+    assert [(r.k, r.k_a, r.k_b) for r in rows] == [("a", 1, 0), ("b", 0, 1), (None, 0, 0), ("a", 1, 0)]

@@ -30,6 +30,9 @@ CASES = [
     (analyses.county_death_rate, analyses.COUNTY_DEATH_RATE_SQL),
     (analyses.station_trip_join, analyses.STATION_TRIP_JOIN_SQL),
     (analyses.image_label_enrichment, analyses.IMAGE_LABEL_ENRICHMENT_SQL),
+    (analyses.query_join, analyses.QUERY_JOIN_SQL),
+    (analyses.grouped_ratio, analyses.GROUPED_RATIO_SQL),
+    (analyses.pandas_transform, analyses.PANDAS_TRANSFORM_SQL),
     (loads.reconcile_load, loads.RECONCILE_LOAD_SQL),
     (loads.trip_upsert, loads.TRIP_UPSERT_SQL),
     (loads.materialize_query, loads.MATERIALIZE_QUERY_SQL),
@@ -65,3 +68,28 @@ def test_hour_partitions_on_small_scale(spark, data_root):
     sf = os.path.join(data_root, "sf0.001")
     ok, msg = same_result(loads.write_time_partitioned(spark, sf), sf, loads.WRITE_TIME_PARTITIONED_SQL)
     assert ok, msg
+
+
+def test_grouped_transpose_matches_brute_force(spark, sf001):
+    import duckdb
+    import os
+
+    got = {r.measure: r.asDict() for r in analyses.grouped_transpose(spark, sf001).collect()}
+    path = os.path.join(sf001, "lineitem.parquet")
+    for flag, status, q, p, d in duckdb.sql(
+        f"SELECT l_returnflag, l_linestatus, SUM(l_quantity), SUM(l_extendedprice), SUM(l_discount) "
+        f"FROM '{path}' GROUP BY 1, 2"
+    ).fetchall():
+        col = f"{flag}_{status}"
+        for measure, want in [("l_quantity", q), ("l_extendedprice", p), ("l_discount", d)]:
+            assert abs(got[measure][col] - want) <= 1e-6 * max(1.0, abs(want))
+
+
+def test_one_hot_matches_categories(spark, sf001):
+    out = analyses.one_hot_encode(spark, sf001)
+    seg_cols = [c for c in out.columns if c.startswith("segment_")]
+    for r in out.collect():
+        flags = {c[len("segment_"):]: r[c] for c in seg_cols}
+        assert sum(flags.values()) == (0 if r.c_mktsegment is None else 1)
+        if r.c_mktsegment is not None:
+            assert flags[r.c_mktsegment] == 1
