@@ -48,13 +48,14 @@ def cluster(df: DataFrame, partition_cols: list[str], cluster_by: list[str],
     """Range-partition on (partition columns, clustering columns) and sort each task.
 
     Each task then holds one contiguous key range, so within a table partition
-    the files' key ranges do not overlap and every file is sorted.  Range
-    bounds are sampled, so a large table partition spreads over several tasks
-    while small ones share a task.  Without clustering columns a hash of the
-    row is the tie-breaker that lets one large partition split.
+    the files' key ranges overlap only at a shared boundary value and every file
+    is sorted.  Range bounds are sampled, so a large table partition spreads
+    over several tasks while small ones share a task.  A hash of the row is the
+    last range key: a single heavy key value (say one station with a third of a
+    day's trips) can then split over several tasks instead of landing in one.
     """
     keys = [F.col(f"`{c}`") for c in partition_cols + cluster_by]
-    range_keys = keys if cluster_by else keys + [F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])]
+    range_keys = keys + [F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])]
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.repartitionByRange(n, *range_keys).sortWithinPartitions(*keys)
 

@@ -200,3 +200,15 @@ def test_descriptions(spark, ws):
     write_table(described, t, "errorifexists")
     got = {r.column_name: r.description for r in descriptions_frame(spark, t).collect()}
     assert got == {"a": "desc a", "b": "comment b", "c": "comment c", "d": None}
+
+
+def test_hot_clustering_key_spreads_over_tasks(spark, ws):
+    # one key holds half of the rows of the only day
+    df = spark.range(4000).select(
+        F.lit(dt.datetime(2020, 1, 1, tzinfo=UTC)).alias("ts"),
+        F.when(F.col("id") % 2 == 0, F.lit(0)).otherwise(F.col("id") % 50).alias("k"), F.col("id"))
+    t = ws.table("hot")
+    parts.write_time_partitioned(df, t, "ts", "DAY", mode="errorifexists", cluster_by=["k"])
+    files = spark.table(t).where(F.col("k") == 0).select(F.input_file_name()).distinct().count()
+    assert files >= 2
+    assert spark.table(t).count() == 4000
