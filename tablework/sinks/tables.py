@@ -129,19 +129,20 @@ def _table_location(spark: SparkSession, table: str) -> str:
 
 
 def replace_table(df: DataFrame, table: str, staging_root: str, fmt: str = "parquet",
-                  expected_rows: int | None = None) -> int:
+                  expected_rows: int | None = None, target: str | None = None) -> int:
     """Replace all rows of an unpartitioned table atomically.
 
     The new rows go to a fresh location; the stored files are then read back and
     counted (and compared with ``expected_rows`` when given); only then is the
     table pointed at the new location with one ``ALTER TABLE ... SET LOCATION``.
     A failure before that leaves the table on its old files.  Returns the row
-    count.  The old files are left for readers still holding them.
+    count.  The old files are left for readers still holding them.  ``target``
+    names the new location (a fresh folder under ``staging_root`` by default).
     """
     spark = df.sparkSession
     if not table_exists(spark, table):
         raise TableMissingError(f"cannot replace missing table {table}")
-    target = f"{staging_root.rstrip('/')}/replace_{uuid.uuid4().hex}"
+    target = target or f"{staging_root.rstrip('/')}/replace_{uuid.uuid4().hex}"
     df.write.format(fmt).save(target)
     n_stored = spark.read.format(fmt).load(target).count()
     if expected_rows is not None and expected_rows != n_stored:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tablework.sinks.tables import create_empty, replace_table, table_exists
+from tablework.sinks.tables import create_empty, table_exists
+from tablework.streaming.sinks import replacing_loader
 from tablework.workspace import quote
 
 STATUS_ELEMENT = T.StructType(
@@ -123,13 +124,8 @@ def track_latest(files: DataFrame, table: str, checkpoint: str, staging_root: st
     once = files.dropDuplicates(["file_name"])
     latest = latest_per_station(status_rows(parse_bodies(once)))
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if not table_exists(spark, table):
-            create_empty(spark, table, batch.schema)
-        replace_table(batch, table, staging_root)
-
-    writer = latest.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(load)
+    writer = latest.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(
+        replacing_loader(table, staging_root))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
