@@ -17,13 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablework.functions.temporal import date_partition_id, partition_id, utc_date, utc_day_start, utc_midnight
-from tablework.sinks.tables import (
-    create_empty,
-    set_properties,
-    table_exists,
-    table_properties,
-    write_table,
-)
+from tablework.sinks.tables import create_empty, set_properties, table_properties, write_table
 from tablework.workspace import quote, sql_text
 
 PARTITION_COLUMN = "partition_id"

@@ -1,6 +1,6 @@
 """Loading DataFrames into catalog tables.
 
-The save modes follow the usual contract: ``append`` adds rows (creating a
+The save modes follow their usual meaning: ``append`` adds rows (creating a
 missing table), ``overwrite`` replaces all rows, ``errorifexists`` writes only
 a new table, ``ignore`` does nothing when the table exists.  On top of that:
 

@@ -1,6 +1,5 @@
 """Counting, aggregation, merge and read helpers on small rows built here."""
 
-import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
