@@ -15,6 +15,7 @@ from tablework.ml.text import fit_and_save, score
 from tablework.operators.aggregates import describe_columns, frequency, ratio_of_sums, top_per_group, unnest_counts
 from tablework.operators.joins import dimension_side, join_dimension
 from tablework.operators.ordering import top_k as top_k_rows
+from tablework.sinks.export import export_csv
 from tablework.sinks.tables import write_table
 from tablework.sources.catalog import read_table
 from tablework.workspace import new_workspace
@@ -36,8 +37,7 @@ def word_count_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     ws = new_workspace(spark, "word_count_report")
     totals = ws.checkpoint(word_totals(read_table(spark, tables_dir, "word_counts")), "word_totals")
-    export = ws.path("word_totals_csv")
-    totals.orderBy(F.desc("word_count_sum")).write.option("header", "true").option("escape", '"').csv(export)
+    export_csv(totals.orderBy(F.desc("word_count_sum")), ws.path("word_totals_csv"))
     return totals.orderBy(F.desc("word_count_sum"))
 
 

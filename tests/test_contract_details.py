@@ -52,3 +52,16 @@ def test_required_columns_refuse_load(spark, sf001, ws):
     clean = recs.where(F.col("flag").isNotNull() & F.col("day").isNotNull())
     types.load_required(clean, table, types.REQUIRED_RECORD_COLUMNS)
     assert spark.table(table).count() == clean.count()
+
+
+def test_csv_export_round_trip(spark, ws):
+    from tablework.sinks.export import export_csv, read_csv_export
+    from tablework.sinks.tables import same_rows
+
+    # made-up words with separators, quotes, blanks and non-Latin letters
+    words = ["a,b", '"q"', "it's", "back\\slash", "ünï", "", " lead", "trail ", "ж", "multi\nline", None]
+    df = spark.createDataFrame([(w, i) for i, w in enumerate(words)], "word string, word_count_sum bigint")
+    path = ws.path("csv")
+    export_csv(df, path)
+    back = read_csv_export(spark, path, df.schema)
+    assert same_rows(back, df)
