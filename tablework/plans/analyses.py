@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablework.functions.temporal import utc_date
 from tablework.ml import holdout
-from tablework.ml.labels import attach_labels, has_label_containing
+from tablework.ml.labels import attach_labels, has_label_containing, label_with
 from tablework.ml.text import fit_and_save, score
 from tablework.operators.aggregates import describe_columns, frequency, ratio_of_sums, top_per_group, unnest_counts
 from tablework.operators.joins import dimension_side, join_dimension
@@ -347,3 +347,39 @@ def pandas_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
 PANDAS_TRANSFORM_SQL = (
     "SELECT o_orderstatus, SUM(o_totalprice) AS o_totalprice FROM orders GROUP BY o_orderstatus"
 )
+
+
+# --- udf_enrich ---------------------------------------------------------------------------
+
+
+def url_topic_rule():
+    """An offline labelling rule for page URLs, as a function of one URL giving (label, score) pairs.
+
+    The host's first label and the first path segment are confident labels; the
+    other path segments and a trailing file extension are weak ones.  The rule
+    is built inside this factory so that Spark ships it to executors by value.
+    """
+
+    def topics(url):
+        from urllib.parse import urlparse
+
+        parts = urlparse(url)
+        out = []
+        host = (parts.hostname or "").split(".")
+        if host and host[0]:
+            out.append((f"host:{host[0]}", 0.95))
+        segments = [s for s in parts.path.split("/") if s]
+        for i, seg in enumerate(segments):
+            name, dot, ext = seg.rpartition(".")
+            out.append((f"path:{(name if dot else seg).lower()}", 0.92 if i == 0 else 0.5))
+            if dot and ext:
+                out.append((f"type:{ext.lower()}", 0.6))
+        return out
+
+    return topics
+
+
+def udf_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages labelled by a caller's function of the URL, with a placeholder when none is confident."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    return label_with(pages, "url", url_topic_rule(), 0.9)

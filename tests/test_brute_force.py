@@ -141,3 +141,12 @@ def test_classifier_quality_bound(spark, data_root):
     auc = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label").evaluate(held)
     assert acc >= base and auc >= 0.7
     assert held.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
+
+
+def test_udf_enrich_matches_rule(spark, sf001):
+    rule = analyses.url_topic_rule()
+    pages = {r.page_id: r.url for r in read_table(spark, sf001, "pages").collect()}
+    for r in analyses.udf_enrich(spark, sf001).collect():
+        url = pages[r.page_id]
+        want = [lb for lb, sc in rule(url) if sc > 0.9] if url is not None else []
+        assert r.labels == (want or ["No labels detected"])

@@ -107,3 +107,14 @@ def test_labels_sorted_with_placeholder(spark):
     assert got == {"i1": ["Animal", "Bird"], "i2": ["No labels detected"]}
     enriched = attach_labels(items, notes, "image_id", "display_name", "confidence")
     assert [r.image_id for r in enriched.where(has_label_containing("Bird")).collect()] == ["i1"]
+
+
+def test_label_with_caller_function(spark):
+    from tablework.ml.labels import label_with
+
+    def rule(v):
+        return [(v.upper(), 0.95), (v + "?", 0.2)] if v != "none" else []
+
+    df = spark.createDataFrame([("a",), ("none",), (None,)], "v string")
+    got = [r.labels for r in label_with(df, "v", rule).collect()]
+    assert got == [["A"], ["No labels detected"], ["No labels detected"]]
