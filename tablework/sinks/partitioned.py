@@ -150,6 +150,8 @@ def restate_partitions(df: DataFrame, table: str) -> list[str]:
     cluster_by = [c for c in props.get(PROP_CLUSTER, "").split(",") if c]
     out = cluster(out, [PARTITION_COLUMN], cluster_by)
     cols = spark.table(table).columns
+    # insertInto on a catalog table takes the overwrite mode from the session only (a writer
+    # option is ignored there), so it is set for this statement and restored afterwards
     key = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
