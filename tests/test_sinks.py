@@ -212,3 +212,20 @@ def test_hot_clustering_key_spreads_over_tasks(spark, ws):
     files = spark.table(t).where(F.col("k") == 0).select(F.input_file_name()).distinct().count()
     assert files >= 2
     assert spark.table(t).count() == 4000
+
+
+def test_restate_touches_only_late_days(spark, ws):
+    from tablework.operators.merge import restate_touched
+
+    first = spark.createDataFrame(
+        [("a", dt.datetime(2020, 1, 1, tzinfo=UTC)), ("a", dt.datetime(2020, 1, 1, tzinfo=UTC)),
+         ("b", dt.datetime(2020, 1, 2, tzinfo=UTC)), ("b", dt.datetime(2020, 1, 2, tzinfo=UTC))],
+        "str string, ts timestamp")
+    t = ws.table("restated")
+    parts.write_time_partitioned(first, t, "ts", "DAY", mode="errorifexists")
+    late = spark.createDataFrame([("c", dt.datetime(2020, 1, 2, 5, tzinfo=UTC))], "str string, ts timestamp")
+    touched = [r[0] for r in restate_touched(t, late, lambda d: ws.checkpoint(d)).collect()]
+    assert touched == ["20200102"]
+    got = sorted((r.partition_id, r.str) for r in spark.table(t).collect())
+    assert got == [("20200101", "a"), ("20200101", "a"), ("20200102", "b"), ("20200102", "c")]
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
