@@ -65,3 +65,14 @@ def test_csv_export_round_trip(spark, ws):
     export_csv(df, path)
     back = read_csv_export(spark, path, df.schema)
     assert same_rows(back, df)
+
+
+def test_missing_table_is_an_error(spark, sf001):
+    from pyspark.errors import AnalysisException
+
+    from tablework.sources import catalog
+
+    db = catalog.register_tables(spark, sf001, ["bike_trips"])
+    assert catalog.scan_table(spark, f"{db}.bike_trips").columns[0] == "trip_id"
+    with pytest.raises(AnalysisException, match="TABLE_OR_VIEW_NOT_FOUND"):
+        catalog.scan_table(spark, f"{db}.no_such_table")
