@@ -273,13 +273,14 @@ def query_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers joined to their orders, saved as a result table and read back.
 
     The customer side is broadcast only while its row count is under the bound;
-    beyond it the join is a shuffle join on the customer key.
+    beyond it the join is a shuffle join on the customer key with heavy keys salted.
     """
     ws = new_workspace(spark, "query_join")
-    customers = read_table(spark, tables_dir, "customer").select("c_custkey", "c_name", "c_mktsegment")
+    customers = read_table(spark, tables_dir, "customer").select(
+        F.col("c_custkey").alias("o_custkey"), "c_name", "c_mktsegment")
     orders = read_table(spark, tables_dir, "orders").select("o_orderkey", "o_custkey", "o_totalprice", "o_orderdate")
-    joined = orders.join(dimension_side(customers), orders["o_custkey"] == customers["c_custkey"], "inner").select(
-        "c_custkey", "c_name", "c_mktsegment", "o_orderkey", "o_totalprice", "o_orderdate")
+    joined = join_dimension(orders, customers, "o_custkey", "inner").select(
+        F.col("o_custkey").alias("c_custkey"), "c_name", "c_mktsegment", "o_orderkey", "o_totalprice", "o_orderdate")
     table = ws.table("customer_orders")
     write_table(joined, table, mode="errorifexists")
     return spark.table(table)

@@ -138,3 +138,22 @@ def test_bounded_values_cap(spark):
         bounded_values(df, "k", 2)
     rows = one_hot(df, "k").collect()
     assert [(r.k, r.k_a, r.k_b) for r in rows] == [("a", 1, 0), ("b", 0, 1), (None, 0, 0), ("a", 1, 0)]
+
+
+def test_salted_join_equals_plain_join(spark):
+    from tablework.operators.joins import heavy_keys, salted_join
+    from tablework.sinks.tables import same_rows
+
+    # key 7 holds half of the fact rows; some keys have no dimension row; one fact key is NULL
+    fact = spark.range(4000).select(
+        F.when(F.col("id") % 2 == 0, F.lit(7)).when(F.col("id") == 1, F.lit(None)).otherwise(F.col("id") % 300)
+        .cast("bigint").alias("k"), F.col("id").alias("v"))
+    dim = spark.range(250).select(F.col("id").alias("k"), (F.col("id") * 10).alias("w"))
+    assert heavy_keys(fact, "k")[0] == 7
+    for how in ["inner", "left"]:
+        assert same_rows(salted_join(fact, dim, "k", how).select("k", "v", "w"), fact.join(dim, "k", how).select("k", "v", "w"))
+    joined = salted_join(fact, dim, "k")
+    spread = joined.where(F.col("k") == 7).select(F.spark_partition_id().alias("p")).distinct().count()
+    assert spread > 1
+    with pytest.raises(ValueError):
+        salted_join(fact, dim, "k", "right")
