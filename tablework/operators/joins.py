@@ -31,8 +31,10 @@ def dimension_side(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataF
 def heavy_keys(fact: DataFrame, key: str, share: float = HEAVY_SHARE) -> list:
     """Keys holding at least ``share`` of the fact rows, found exactly.
 
-    One partial aggregate over the key column; at most ``1 / share`` keys can
-    qualify, so the list brought to the driver is bounded.
+    Two jobs read only the key column: one sums the per-key counts, one keeps
+    the keys at or above the share (both aggregate partially before the
+    shuffle).  At most ``1 / share`` keys can qualify, so the list brought to
+    the driver is bounded.
     """
     counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n")).first()[0] or 0
