@@ -150,3 +150,31 @@ def test_udf_enrich_matches_rule(spark, sf001):
         url = pages[r.page_id]
         want = [lb for lb, sc in rule(url) if sc > 0.9] if url is not None else []
         assert r.labels == (want or ["No labels detected"])
+
+
+def test_salted_join_with_hot_customer(spark, sf001):
+    import collections
+
+    from tablework.operators.joins import join_dimension
+
+    orders = read_table(spark, sf001, "orders").select("o_orderkey", "o_custkey", "o_totalprice")
+    # a third of the orders moved to the smallest customer key, so that key is heavy
+    first = orders.where(F.col("o_custkey").isNotNull()).agg(F.min("o_custkey")).first()[0]
+    hot = orders.withColumn("o_custkey", F.when(F.col("o_orderkey") % 3 == 0, F.lit(first))
+                            .otherwise(F.col("o_custkey")).cast(orders.schema["o_custkey"].dataType))
+    customers = read_table(spark, sf001, "customer").select(F.col("c_custkey").alias("o_custkey"), "c_name")
+    names = collections.defaultdict(list)
+    for c in customers.collect():
+        if c.o_custkey is not None:
+            names[c.o_custkey].append(c.c_name)
+    for how in ["inner", "left"]:
+        want = collections.Counter()
+        for o in hot.collect():
+            matches = names.get(o.o_custkey, []) if o.o_custkey is not None else []
+            for name in matches or ([None] if how == "left" else []):
+                want[(o.o_orderkey, o.o_custkey, o.o_totalprice, name)] += 1
+        # a dimension bound of 0 rows forces the shuffle join with salting
+        got = collections.Counter(
+            tuple(r) for r in join_dimension(hot, customers, "o_custkey", how, max_rows=0)
+            .select("o_orderkey", "o_custkey", "o_totalprice", "c_name").collect())
+        assert got == want
