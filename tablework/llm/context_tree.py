@@ -81,7 +81,7 @@ def _log_ratio(n: np.ndarray, small: np.ndarray, start: float) -> np.ndarray:
 
 def _bit_counts(n: np.ndarray) -> np.ndarray:
     """Zeros and ones at each of the 255 bit positions of a byte tree, from rows of counts of 256 bytes."""
-    return np.concatenate([n.reshape(len(n), -1, 2, 128 >> level).sum(3) for level in range(8)], axis=1)
+    return np.concatenate([n.reshape(len(n), 1 << level, 2, 128 >> level).sum(3) for level in range(8)], axis=1)
 
 
 def _estimate(n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -2,7 +2,7 @@
 
 Ratings are ordered grades.  One weight per hashed text feature gives a document's level, and ordered
 thresholds turn it into the chance of each grade or better: P(grade > k) = 1 / (1 + exp(threshold_k - level)).
-The features are the distinct words of the whole text and the last three bytes of each, which carry
+The features are the distinct words of the whole text and the three bytes after each, which carry
 markup and junk that no word list has.
 """
 
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablework.llm.text import Words, mix, words
+from tablework.llm.text import ALPHANUMERIC, Words, mix, words
 
 FEATURES = 1 << 18
 #: Rated documents to fit on, at most.
@@ -27,9 +27,9 @@ def _features(found: Words) -> tuple[np.ndarray, np.ndarray]:
     """Feature numbers of consecutive texts, distinct within each, and the bounds of the texts."""
     h, text = found.hashes(), np.repeat(np.arange(len(found), dtype=np.uint64), np.diff(found.bounds))
     tail = np.zeros(len(h), np.uint64)
-    for back in (1, 2, 3):
-        at = found.ends - back
-        tail = (tail << np.uint64(8)) | np.where(at >= found.starts, found.data[np.maximum(at, 0)], 0).astype(np.uint64)
+    data = np.concatenate([found.data, np.zeros(2, np.uint8)])
+    for ahead in range(3 if len(h) else 0):
+        tail = (tail << np.uint64(8)) | data[np.minimum(found.ends + ahead, len(data) - 1)]
     number = np.concatenate([h, mix(tail + np.uint64(1))]) % np.uint64(FEATURES)
     keys = np.unique((np.concatenate([text, text]) << np.uint64(32)) | number)
     return (keys & np.uint64(2**32 - 1)).astype(np.int64), np.searchsorted(keys, np.arange(len(found) + 1, dtype=np.uint64) << np.uint64(32))
@@ -49,26 +49,31 @@ class GradeModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds[None] - levels[:, None], -50, 50)))
 
 
-def fit(features: np.ndarray, bounds: np.ndarray, grades: np.ndarray, *, rounds: int = 60, shrink: float = 2e-4, rate: float = 0.05) -> GradeModel:
-    """Fit weights and thresholds by gradient steps scaled per weight, in random batches."""
+def fit(features: np.ndarray, bounds: np.ndarray, grades: np.ndarray, *, rounds: int = 60, shrink: float = 0.01, rate: float = 0.05) -> GradeModel:
+    """Fit weights and thresholds by gradient steps in random batches.
+
+    A weight's rate follows from how surely its feature tells grades apart: the distance of its documents' mean
+    grade from the mean of all, in standard errors.  Words that occur once or everywhere hardly move.
+    """
     n, top = len(grades), int(grades.max(initial=1))
     share = np.array([np.clip((grades > k).mean() if n else 0.5, 0.01, 0.99) for k in range(top)])
     model = GradeModel(np.zeros(FEATURES), np.maximum.accumulate(np.log((1 - share) / share)))
     above = grades[:, None] > np.arange(top)[None]
-    squares, base_squares, random = np.full(FEATURES, 1e-6), np.full(top, 1e-6), np.random.default_rng(5)
+    seen = np.bincount(features, minlength=FEATURES)
+    lift = np.bincount(features, np.repeat(grades - grades.mean() if n else grades, np.diff(bounds)), FEATURES)
+    surety = np.abs(lift) / np.sqrt(np.maximum(seen, 1)) / max(grades.std() if n else 1, 1e-9)
+    rates = rate * np.clip((surety - 2) / 8, 0.02, 1) ** 2
+    random = np.random.default_rng(5)
     for _ in range(rounds if n else 0):
-        for batch in np.array_split(random.permutation(n), max(1, n // 256)):
+        for batch in np.array_split(random.permutation(n), max(1, n // 32)):
             size = np.diff(bounds)[batch]
             cuts = np.concatenate([[0], np.cumsum(size)])
             own = features[np.arange(cuts[-1]) + np.repeat(bounds[:-1][batch] - cuts[:-1], size)]
             error = model.chances(model.levels(own, cuts)) - above[batch]
             used, which = np.unique(own, return_inverse=True)
-            step = np.bincount(which, np.repeat(error.sum(1), size), len(used)) / len(batch) + shrink * model.weights[used]
-            squares[used] += step**2
-            model.weights[used] -= rate * step / np.sqrt(squares[used])
-            base = -error.mean(0)
-            base_squares += base**2
-            model.thresholds = np.maximum.accumulate(model.thresholds - rate * base / np.sqrt(base_squares))
+            model.weights *= 1 - rate * shrink
+            model.weights[used] -= rates[used] * np.bincount(which, np.repeat(error.sum(1), size), len(used))
+            model.thresholds = np.maximum.accumulate(model.thresholds + rate * error.sum(0))
     return model
 
 
@@ -81,7 +86,7 @@ def fit_grades(docs: DataFrame, ratings: DataFrame, id_column: str = "doc_id", t
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for found in words(batch.column(1)):
+            for found in words(batch.column(1), ALPHANUMERIC):
                 numbers, bounds = _features(found)
                 lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(numbers.astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(found.first_row, len(found)), lists], ["grade", "features"])
@@ -95,7 +100,7 @@ def fit_grades(docs: DataFrame, ratings: DataFrame, id_column: str = "doc_id", t
 def _grade(model) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for found in words(batch.column(1)):
+            for found in words(batch.column(1), ALPHANUMERIC):
                 chances = model.value.chances(model.value.levels(*_features(found)))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(found.first_row, len(found)), pa.array(chances.sum(1)), pa.array(chances[:, -1])],
