@@ -132,7 +132,7 @@ class Tree:
         code = np.zeros((len(ones), 1))
         for level in range(8):
             p = ones[:, (1 << level) - 1:(2 << level) - 1]
-            code = np.stack([code - np.log2(1 - p), code - np.log2(p)], -1).reshape(len(ones), -1)
+            code = np.stack([code - np.log2(1 - p), code - np.log2(p)], -1).reshape(len(ones), 2 << level)
         return code.astype(np.float32)
 
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
