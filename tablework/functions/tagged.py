@@ -19,7 +19,7 @@ GEOGRAPHY = "GEOGRAPHY"
 _LIMIT = str(2**255)
 BIGNUMERIC_LIMIT_INT = _LIMIT[:-38]
 BIGNUMERIC_LIMIT_FRAC = _LIMIT[-38:]
-BIGNUMERIC_PATTERN = r"^-?[0-9]+(\.[0-9]{0,38})?$"
+BIGNUMERIC_PATTERN = r"^-?[0-9]+(\.[0-9]{0,38})?\z"
 
 
 def mark(df: DataFrame, column: str, warehouse_type: str) -> DataFrame:
@@ -39,7 +39,7 @@ def is_big_decimal_text(c) -> Column:
     text = F.col(c) if isinstance(c, str) else c
     unsigned = F.regexp_replace(text, "^-", "")
     int_part = F.regexp_replace(F.split(unsigned, r"\.").getItem(0), "^0+", "")
-    frac = F.coalesce(F.element_at(F.split(unsigned, r"\."), 2), F.lit(""))
+    frac = F.coalesce(F.try_element_at(F.split(unsigned, r"\."), F.lit(2)), F.lit(""))
     frac38 = F.rpad(frac, 38, "0")
     n = len(BIGNUMERIC_LIMIT_INT)
     below = (F.length(int_part) < n) | (

@@ -103,41 +103,37 @@ def unnest_counts(df: DataFrame, column: str, delimiter: str, top: int = 10,
     return counted.orderBy(F.desc(count_alias), F.asc(item_alias)).limit(top)
 
 
-class TooManyValuesError(ValueError):
-    """A value list meant to become columns is larger than the allowed cap."""
-
-
-def bounded_values(df: DataFrame, column: Column | str, cap: int) -> list:
-    """The sorted distinct values of a column, failing when there are more than ``cap``.
+def grouped_transpose(df: DataFrame, keys: list[str], measures: list[str], groups: list[tuple] | None = None,
+                      separator: str = "_") -> DataFrame:
+    """Sum ``measures`` by ``keys``, with measures as rows.
 
-    Only ``cap + 1`` distinct values ever reach the driver.
+    With ``groups``, a list of key values, there is one row per measure and one column per group, named by joining its
+    values; groups without rows are NULL, and other groups are left out.  Two groups whose names would be equal are
+    refused.  Without ``groups`` the rows are ``measure``, the keys and ``value``, for any number of groups.
     """
-    c = _c(column)
-    values = [r[0] for r in df.select(c.alias("_v")).distinct().orderBy("_v").limit(cap + 1).collect()]
-    if len(values) > cap:
-        raise TooManyValuesError(f"more than {cap} distinct values; refusing to make that many columns")
-    return values
+    sums = df.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
+    long = sums.unpivot(keys, measures, "measure", "value")
+    if groups is None:
+        return long.select("measure", *keys, "value")
+    names = [separator.join("null" if v is None else str(v) for v in g) for g in groups]
+    if len(set(names)) < len(names):
+        raise ValueError("two groups would share a column name; choose another separator")
 
+    def is_group(values: tuple) -> Column:
+        same = F.lit(True)
+        for k, v in zip(keys, values):
+            same = same & F.col(k).eqNullSafe(F.lit(v))
+        return same
 
-def grouped_transpose(df: DataFrame, keys: list[str], measures: list[str], cap: int = 100,
-                      separator: str = "_") -> DataFrame:
-    """Sum ``measures`` by ``keys``, then turn groups into columns and measures into rows.
+    return long.groupBy("measure").agg(*[F.max(F.when(is_group(g), F.col("value"))).alias(n) for g, n in zip(groups, names)])
 
-    One row per measure; one column per group, named by joining the key values.
-    The group list is bounded by ``cap``.
-    """
-    sums = df.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
-    group = F.concat_ws(separator, *[F.coalesce(F.col(k).cast("string"), F.lit("null")) for k in keys])
-    long = sums.select(group.alias("_group"), *measures).unpivot("_group", measures, "measure", "value")
-    groups = bounded_values(long, "_group", cap)
-    return long.groupBy("measure").pivot("_group", groups).agg(F.first("value"))
 
+def one_hot(df: DataFrame, column: str, categories: list | None = None, prefix: str | None = None) -> DataFrame:
+    """Add one 0/1 column per value in ``categories``; NULL and other values give all zeros.
 
-def one_hot(df: DataFrame, column: str, cap: int = 100, prefix: str | None = None) -> DataFrame:
-    """Add one 0/1 column per category of ``column`` (bounded by ``cap``); NULL gives all zeros."""
+    Without ``categories`` the rows stay as they are, with ``category`` (the value's text) beside them, for any number of values.
+    """
+    if categories is None:
+        return df.withColumn("category", F.col(column).cast("string"))
     prefix = prefix if prefix is not None else f"{column}_"
-    values = [v for v in bounded_values(df.where(F.col(column).isNotNull()), column, cap)]
-    return df.select("*", *[
-        (F.col(column) == F.lit(v)).cast("int").alias(f"{prefix}{v}") if v is not None else F.lit(0)
-        for v in values
-    ]).fillna(0, subset=[f"{prefix}{v}" for v in values])
+    return df.select("*", *[F.coalesce((F.col(column) == F.lit(v)).cast("int"), F.lit(0)).alias(f"{prefix}{v}") for v in categories])

@@ -1,84 +1,51 @@
 """Joins of a large fact table to a dimension that stay balanced under skew.
 
-A dimension whose row count is proven small is broadcast: no shuffle, so a
-heavy key costs nothing extra.  A larger dimension is joined by shuffle; keys
-that hold a large share of the fact rows are salted first, so their rows are
-spread over several tasks instead of landing in one.
+Spark broadcasts the dimension if its size in bytes allows.  Otherwise both sides are shuffled, and keys
+that hold a large share of the fact rows are spread over as many tasks as their share calls for.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension is broadcast only when it holds at most this many rows.
-BROADCAST_ROW_LIMIT = 2_000_000
 # A key is heavy when it holds at least this share of the fact rows (so at most 1/share keys).
 HEAVY_SHARE = 0.01
-SALTS = 16
-
-
-def dimension_side(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``dim`` with a broadcast hint when its row count is proven small enough.
-
-    The count stops at ``max_rows + 1`` rows and is metadata-only on Parquet.
-    Above the bound the dimension is returned as is.
-    """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
 
 
-def heavy_keys(fact: DataFrame, key: str, share: float = HEAVY_SHARE) -> list:
-    """Keys holding at least ``share`` of the fact rows, found exactly.
+def heavy_keys(fact: DataFrame, key: str, share: float = HEAVY_SHARE) -> dict:
+    """Keys holding at least ``share`` of the fact rows, each with its number of salts.
 
-    Two jobs read only the key column: one sums the per-key counts, one keeps
-    the keys at or above the share (both aggregate partially before the
-    shuffle).  At most ``1 / share`` keys can qualify, so the list brought to
-    the driver is bounded.
+    A key gets one salt per average shuffle partition that its rows would fill.  Only per-key counts are
+    shuffled, and at most ``1 / share`` keys reach the driver.
     """
     counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n")).first()[0] or 0
     if not total:
-        return []
-    limit = int(1 / share) + 1
-    rows = counts.where(F.col("_n") >= F.lit(total * share)).orderBy(F.desc("_n")).limit(limit).collect()
-    return [r[key] for r in rows]
+        return {}
+    parts = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = counts.where(F.col("_n") >= F.lit(total * share)).collect()
+    return {r[key]: max(2, math.ceil(parts * r["_n"] / total)) for r in rows}
 
 
-def salted_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner", salts: int = SALTS,
-                hot: list | None = None) -> DataFrame:
-    """Shuffle-join ``fact`` to ``dim`` on ``key``, salting the heavy keys.
+def salted_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner", hot: dict | None = None) -> DataFrame:
+    """Join ``fact`` to ``dim`` on ``key``, spreading the heavy keys.
 
-    Fact rows of a heavy key get a salt from a hash of the row (0..salts-1);
-    the dimension rows of that key are repeated once per salt; all other rows
-    have salt 0.  Every fact row still meets each matching dimension row exactly
-    once, so the result equals the plain join.  Only inner and left joins (the
-    fact side kept) are supported.
+    Fact rows of a heavy key get a salt from a hash of the row; the dimension rows of that key are repeated
+    once per salt; all other rows have salt 0.  Every fact row still meets each matching dimension row exactly
+    once, so the result equals the plain join.  Only inner and left joins (the fact side kept) are supported.
     """
     if how not in ("inner", "left", "left_outer"):
         raise ValueError("salted joins keep the fact side: use an inner or left join")
     hot = heavy_keys(fact, key) if hot is None else hot
     if not hot:
         return fact.join(dim, key, how)
-    is_hot = F.col(key).isin(hot)
+    salts = F.lit(1)
+    for value, n in hot.items():
+        salts = F.when(F.col(key) == F.lit(value), F.lit(n)).otherwise(salts)
     row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in fact.columns])
-    salted_fact = fact.withColumn("_salt", F.when(is_hot, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)))
-    zero = F.lit(0).cast("bigint")
-    copies = F.when(is_hot, F.sequence(zero, F.lit(salts - 1).cast("bigint"))).otherwise(F.array(zero))
-    salted_dim = dim.withColumn("_salt", F.explode(copies))
+    salted_fact = fact.withColumn("_salt", F.pmod(row_hash, salts).cast("bigint"))
+    salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), salts.cast("bigint") - 1)))
     return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")
-
-
-def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner",
-                   max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``fact`` to ``dim``: broadcast when ``dim`` is small, else salt heavy keys.
-
-    Salting applies when ``on`` is one column name shared by both sides; other
-    join conditions use a plain shuffle join (AQE still splits skewed partitions).
-    """
-    side = dimension_side(dim, max_rows)
-    if side is not dim:
-        return fact.join(side, on, how)
-    if isinstance(on, str) and how in ("inner", "left", "left_outer"):
-        return salted_join(fact, dim, on, how)
-    return fact.join(dim, on, how)

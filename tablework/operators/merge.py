@@ -41,7 +41,8 @@ def restate_touched(table: str, late: DataFrame, keep: callable) -> DataFrame:
     touched = late_ids.select(PARTITION_COLUMN).distinct()
     current = spark.table(table)
     data_cols = [c for c in current.columns if c != PARTITION_COLUMN]
-    existing = current.join(touched, PARTITION_COLUMN, "left_semi").select(*data_cols)
+    same = F.col(f"c.{PARTITION_COLUMN}").eqNullSafe(F.col(f"t.{PARTITION_COLUMN}"))  # rows without a time are a partition too
+    existing = current.alias("c").join(touched.alias("t"), same, "left_semi").select(*data_cols)
     content = keep(existing.unionByName(late.select(*data_cols)).distinct())
     restate_partitions(content, table)
     return keep(touched)

@@ -13,7 +13,7 @@ from tablework.ml import holdout
 from tablework.ml.labels import attach_labels, has_label_containing, label_with
 from tablework.ml.text import fit_and_save, score
 from tablework.operators.aggregates import describe_columns, frequency, ratio_of_sums, top_per_group, unnest_counts
-from tablework.operators.joins import dimension_side, join_dimension
+from tablework.operators.joins import salted_join
 from tablework.operators.ordering import top_k as top_k_rows
 from tablework.sinks.export import export_csv
 from tablework.sinks.tables import write_table
@@ -143,7 +143,7 @@ def station_daily_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_distinct("trip_id").alias("trips"))
     stations = read_table(spark, tables_dir, "bike_stations").select(
         F.col("station_id").alias("start_station_id"), "name")
-    return join_dimension(daily, stations, "start_station_id", "left").select(
+    return daily.join(stations, "start_station_id", "left").select(
         "start_station_id", "trip_day", "name", "trips")
 
 
@@ -177,14 +177,14 @@ FROM county_cases GROUP BY state_name
 def station_trip_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stations joined to the trips starting there, saved as a table and read back.
 
-    The station side is broadcast only after its row count is checked, so a
-    station that starts a large share of trips causes no skewed shuffle.
+    A station that starts a large share of trips is spread over several tasks.
     """
     ws = new_workspace(spark, "station_trip_join")
     stations = read_table(spark, tables_dir, "bike_stations")
     trips = read_table(spark, tables_dir, "bike_trips")
-    joined = trips.join(dimension_side(stations), stations["station_id"] == trips["start_station_id"], "inner")
-    joined = joined.select(*[stations[c] for c in stations.columns], *[trips[c] for c in trips.columns])
+    keyed = stations.withColumnRenamed("station_id", "start_station_id")
+    joined = salted_join(trips, keyed, "start_station_id").withColumn("station_id", F.col("start_station_id"))
+    joined = joined.select(*stations.columns, *trips.columns)
     table = ws.table("station_trips")
     write_table(joined, table, mode="errorifexists")
     return spark.table(table)
@@ -272,14 +272,13 @@ def post_score_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 def query_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers joined to their orders, saved as a result table and read back.
 
-    The customer side is broadcast only while its row count is under the bound;
-    beyond it the join is a shuffle join on the customer key with heavy keys salted.
+    Customers with a large share of the orders are spread over several tasks.
     """
     ws = new_workspace(spark, "query_join")
     customers = read_table(spark, tables_dir, "customer").select(
         F.col("c_custkey").alias("o_custkey"), "c_name", "c_mktsegment")
     orders = read_table(spark, tables_dir, "orders").select("o_orderkey", "o_custkey", "o_totalprice", "o_orderdate")
-    joined = join_dimension(orders, customers, "o_custkey", "inner").select(
+    joined = salted_join(orders, customers, "o_custkey").select(
         F.col("o_custkey").alias("c_custkey"), "c_name", "c_mktsegment", "o_orderkey", "o_totalprice", "o_orderdate")
     table = ws.table("customer_orders")
     write_table(joined, table, mode="errorifexists")
@@ -294,6 +293,7 @@ FROM orders JOIN customer ON o_custkey = c_custkey
 # --- grouped_transpose ------------------------------------------------------------------
 
 LINE_MEASURES = ["l_quantity", "l_extendedprice", "l_discount"]
+LINE_GROUPS = [(flag, status) for flag in "ANR" for status in "FO"]
 
 
 def grouped_transpose(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -301,7 +301,7 @@ def grouped_transpose(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tablework.operators.aggregates import grouped_transpose as transpose
 
     lines = read_table(spark, tables_dir, "lineitem")
-    return transpose(lines, ["l_returnflag", "l_linestatus"], LINE_MEASURES)
+    return transpose(lines, ["l_returnflag", "l_linestatus"], LINE_MEASURES, LINE_GROUPS)
 
 
 # --- grouped_ratio -------------------------------------------------------------------------
@@ -326,12 +326,15 @@ FROM lineitem GROUP BY l_returnflag
 # --- one_hot_encode ---------------------------------------------------------------------
 
 
+SEGMENTS = ["AUTOMOBILE", "BUILDING", "FURNITURE", "HOUSEHOLD", "MACHINERY"]
+
+
 def one_hot_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers with one 0/1 column per market segment."""
     from tablework.operators.aggregates import one_hot
 
     customers = read_table(spark, tables_dir, "customer").select("c_custkey", "c_mktsegment")
-    return one_hot(customers, "c_mktsegment", prefix="segment_")
+    return one_hot(customers, "c_mktsegment", SEGMENTS, prefix="segment_")
 
 
 # --- pandas_transform -------------------------------------------------------------------
@@ -364,9 +367,12 @@ def url_topic_rule():
     def topics(url):
         from urllib.parse import urlparse
 
-        parts = urlparse(url)
+        try:
+            parts = urlparse(url)
+            host = (parts.hostname or "").split(".")
+        except ValueError:
+            return []
         out = []
-        host = (parts.hostname or "").split(".")
         if host and host[0]:
             out.append((f"host:{host[0]}", 0.95))
         segments = [s for s in parts.path.split("/") if s]

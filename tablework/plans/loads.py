@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.functions.temporal import utc_day_number
-from tablework.operators.joins import dimension_side
 from tablework.operators.merge import upsert
 from tablework.sinks import partitioned as parts
 from tablework.sinks.evolution import descriptions_frame, with_descriptions
@@ -151,7 +150,7 @@ def write_ingestion_partitioned(spark: SparkSession, tables_dir: str) -> DataFra
     ws = new_workspace(spark, "write_ingestion_partitioned")
     trips = read_table(spark, tables_dir, TRIPS)
     runs = trips.groupBy(utc_day_number("loaded_at").alias("_run")).agg(F.max("loaded_at").alias("_load_time"))
-    stamped = trips.withColumn("_run", utc_day_number("loaded_at")).join(dimension_side(runs), "_run")
+    stamped = trips.withColumn("_run", utc_day_number("loaded_at")).join(runs, "_run")
     table = ws.table("trips_by_load")
     parts.write_ingestion_partitioned(stamped.select(*TRIP_COLUMNS, "_load_time"), table,
                                       load_time=F.col("_load_time"), mode="errorifexists",

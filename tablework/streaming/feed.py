@@ -29,14 +29,16 @@ STATUS_ELEMENT = T.StructType(
     ]
 )
 STATUS_SCHEMA = T.ArrayType(STATUS_ELEMENT)
-REPORTED_AT_FORMAT = "yyyy-MM-dd'T'HH:mm:ssXXX"
+REPORTED_AT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?Z\z"
 
 
 def parse_bodies(files: DataFrame) -> DataFrame:
     """Add ``reports`` (parsed array, NULL when the body is not an array of objects)."""
-    parsed = F.from_json(F.col("body"), STATUS_SCHEMA, {"mode": "PERMISSIVE"})
-    looks_like_array = F.ltrim(F.col("body")).startswith("[")
-    valid = looks_like_array & parsed.isNotNull() & F.forall(parsed, lambda x: x.isNotNull())
+    # inside an object, the body must be one whole value: text or a second array after it breaks the object
+    wrapped = F.concat(F.lit('{"r":'), F.col("body"), F.lit("}"))
+    parsed = F.from_json(wrapped, T.StructType().add("r", STATUS_SCHEMA), {"mode": "PERMISSIVE"})["r"]
+    is_array = F.regexp_like("body", F.lit(r"^\s*\["))
+    valid = is_array & parsed.isNotNull() & F.forall(parsed, lambda x: x.isNotNull())
     return files.withColumn("reports", F.when(valid, parsed))
 
 
@@ -44,8 +46,8 @@ def status_rows(parsed: DataFrame) -> DataFrame:
     """One row per reported object of the valid files."""
     rows = parsed.where(F.col("reports").isNotNull()).select("file_name", F.explode("reports").alias("r"))
     reported = F.col("r.reported_at")
-    at = F.when(reported.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"),
-                F.try_to_timestamp(reported, F.lit(REPORTED_AT_FORMAT)))
+    with_seconds = F.regexp_replace(reported, r"(T\d{2}:\d{2})Z", "$1:00Z")
+    at = F.when(reported.rlike(REPORTED_AT), F.try_to_timestamp(with_seconds))
     return rows.select(
         "file_name",
         F.col("r.station_id").alias("station_id"),

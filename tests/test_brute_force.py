@@ -155,7 +155,7 @@ def test_udf_enrich_matches_rule(spark, sf001):
 def test_salted_join_with_hot_customer(spark, sf001):
     import collections
 
-    from tablework.operators.joins import join_dimension
+    from tablework.operators.joins import salted_join
 
     orders = read_table(spark, sf001, "orders").select("o_orderkey", "o_custkey", "o_totalprice")
     # a third of the orders moved to the smallest customer key, so that key is heavy
@@ -173,8 +173,7 @@ def test_salted_join_with_hot_customer(spark, sf001):
             matches = names.get(o.o_custkey, []) if o.o_custkey is not None else []
             for name in matches or ([None] if how == "left" else []):
                 want[(o.o_orderkey, o.o_custkey, o.o_totalprice, name)] += 1
-        # a dimension bound of 0 rows forces the shuffle join with salting
         got = collections.Counter(
-            tuple(r) for r in join_dimension(hot, customers, "o_custkey", how, max_rows=0)
+            tuple(r) for r in salted_join(hot, customers, "o_custkey", how)
             .select("o_orderkey", "o_custkey", "o_totalprice", "c_name").collect())
         assert got == want

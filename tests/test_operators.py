@@ -7,7 +7,6 @@ from pyspark.sql import types as T
 
 from tablework.operators.aggregates import describe_columns, frequency, ratio_of_sums, top_per_group, unnest_counts
 from tablework.operators.counting import count_and_sum_tests, count_tests
-from tablework.operators.joins import dimension_side, join_dimension
 from tablework.operators.merge import upsert
 from tablework.operators.ordering import top_k
 from tablework.sources.reads import (
@@ -93,14 +92,6 @@ def test_upsert_is_idempotent(spark):
     assert sorted(tuple(r) for r in twice.collect()) == expect
 
 
-def test_dimension_broadcast_only_when_small(spark):
-    dim = spark.range(10).withColumnRenamed("id", "k")
-    fact = spark.range(100).select((F.col("id") % 10).alias("k"))
-    assert "BroadcastHashJoin" in join_dimension(fact, dim, "k")._jdf.queryExecution().executedPlan().toString()
-    assert join_dimension(fact, dim, "k").count() == 100
-    assert dimension_side(dim, max_rows=5) is dim
-
-
 def test_read_with_schema_by_name(spark):
     schema = T.StructType.fromDDL(
         "str string, nums struct<num1 bigint, num2 bigint, num3 bigint, strings array<struct<str1 string, str2 string, str3 string>>>")
@@ -129,15 +120,26 @@ def test_serve_cached(spark, ws):
     assert not df.is_cached
 
 
-def test_bounded_values_cap(spark):
-    from tablework.operators.aggregates import TooManyValuesError, bounded_values, one_hot
+def test_one_hot_of_named_categories(spark):
+    from tablework.operators.aggregates import one_hot
 
     df = spark.createDataFrame([("a",), ("b",), (None,), ("a",)], "k string")
-    assert bounded_values(df.where("k is not null"), "k", 2) == ["a", "b"]
-    with pytest.raises(TooManyValuesError):
-        bounded_values(df, "k", 2)
-    rows = one_hot(df, "k").collect()
+    rows = one_hot(df, "k", ["a", "b"]).collect()
     assert [(r.k, r.k_a, r.k_b) for r in rows] == [("a", 1, 0), ("b", 0, 1), (None, 0, 0), ("a", 1, 0)]
+    assert [r.category for r in one_hot(df, "k").collect()] == ["a", "b", None, "a"]
+
+
+def test_transpose_of_many_and_of_like_named_groups(spark):
+    from tablework.operators.aggregates import grouped_transpose
+
+    many = spark.range(303).select((F.col("id") % 101).alias("k"), F.lit(1).alias("v"))
+    assert {(r.measure, r.value) for r in grouped_transpose(many, ["k"], ["v"]).collect()} == {("v", 3)}
+    assert grouped_transpose(many, ["k"], ["v"]).count() == 101
+    pairs = spark.createDataFrame([("a", "b_c", 1), ("a_b", "c", 2), ("a", None, 4)], "x string, y string, v int")
+    groups = [("a", "b_c"), ("a_b", "c"), ("a", None)]
+    with pytest.raises(ValueError):
+        grouped_transpose(pairs, ["x", "y"], ["v"], groups)
+    assert tuple(grouped_transpose(pairs, ["x", "y"], ["v"], groups, "|").first())[1:] == (1, 2, 4)
 
 
 def test_salted_join_equals_plain_join(spark):
@@ -149,7 +151,13 @@ def test_salted_join_equals_plain_join(spark):
         F.when(F.col("id") % 2 == 0, F.lit(7)).when(F.col("id") == 1, F.lit(None)).otherwise(F.col("id") % 300)
         .cast("bigint").alias("k"), F.col("id").alias("v"))
     dim = spark.range(250).select(F.col("id").alias("k"), (F.col("id") * 10).alias("w"))
-    assert heavy_keys(fact, "k")[0] == 7
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert heavy_keys(fact, "k") == {7: max(2, -(-parts * fact.where("k = 7").count() // 3999))}
+    spark.conf.set("spark.sql.shuffle.partitions", 100)
+    try:
+        assert heavy_keys(fact, "k")[7] == 51 and heavy_keys(fact.where("v % 8 <> 0 OR k IS NULL"), "k")[7] == 44
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
     for how in ["inner", "left"]:
         assert same_rows(salted_join(fact, dim, "k", how).select("k", "v", "w"), fact.join(dim, "k", how).select("k", "v", "w"))
     joined = salted_join(fact, dim, "k")

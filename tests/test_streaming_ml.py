@@ -118,3 +118,17 @@ def test_label_with_caller_function(spark):
     df = spark.createDataFrame([("a",), ("none",), (None,)], "v string")
     got = [r.labels for r in label_with(df, "v", rule).collect()]
     assert got == [["A"], ["No labels detected"], ["No labels detected"]]
+
+
+def test_feed_bodies_and_times(spark):
+    from tablework.streaming.feed import parse_bodies, status_rows
+
+    one = '{"station_id": 1, "reported_at": "%s"}'
+    bodies = {  # made-up uploads, some damaged on purpose
+        "newline": "\n\t[" + one % "2024-05-01T10:11:12.250Z" + "]\n", "minute": "[" + one % "2024-05-01T10:11Z" + "]", "empty": "[]",
+        "tail": "[" + one % "" + "] junk", "two": "[{}][{}]", "null": "[null]", "object": "{}", "blank": "", "html": "<html>", "cut": '[{"station_id": 1',
+    }
+    parsed = parse_bodies(spark.createDataFrame(list(bodies.items()), "file_name string, body string"))
+    assert {r.file_name for r in parsed.where("reports IS NOT NULL").collect()} == {"newline", "minute", "empty"}
+    at = {r.file_name: r.t for r in status_rows(parsed).selectExpr("file_name", "cast(reported_at AS string) AS t").collect()}
+    assert at == {"newline": "2024-05-01 10:11:12.25", "minute": "2024-05-01 10:11:00"}
