@@ -135,8 +135,7 @@ def station_daily_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``count_distinct`` is planned in two phases: first (station, day, trip_id)
     triples are de-duplicated -- the shuffle key includes the trip id, so a
     station holding a large share of trips spreads over all tasks -- then the
-    per-(station, day) counts combine map-side.  The station dimension is
-    joined to the small aggregate behind a size check.
+    per-(station, day) counts combine map-side.
     """
     trips = read_table(spark, tables_dir, "bike_trips")
     daily = trips.groupBy("start_station_id", utc_date("start_date").alias("trip_day")).agg(
