@@ -49,6 +49,14 @@ def utc_day_start(ts) -> Column:
     return F.timestamp_micros(utc_day_number(ts).cast("bigint") * F.lit(MICROS_PER_DAY))
 
 
+def grain_start(ts, grain: str = "DAY") -> Column:
+    """The instant at which the UTC hour, day, month or year holding ``ts`` starts."""
+    if grain.upper() == "HOUR":
+        return F.timestamp_micros(epoch_micros(ts) - F.pmod(epoch_micros(ts), F.lit(MICROS_PER_HOUR)))
+    first = F.trunc(utc_date(ts), grain) if grain.upper() in ("MONTH", "YEAR") else utc_date(ts)
+    return F.timestamp_micros(F.unix_date(first).cast("bigint") * F.lit(MICROS_PER_DAY))
+
+
 def utc_midnight(day) -> "dt.datetime":
     """The instant a UTC calendar day starts, as a literal for pushed-down comparisons."""
     return dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
@@ -109,7 +117,7 @@ def parse_local_datetime(text) -> Column:
     to 9999 on the proleptic Gregorian calendar.
     """
     return F.when(
-        _col(text).rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?$"),
+        _col(text).rlike(r"^(?!0000)\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?\z"),
         _col(text).try_cast("timestamp_ntz"),
     )
 

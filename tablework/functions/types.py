@@ -24,7 +24,7 @@ class UnsupportedTypeError(ValueError):
 
 def warehouse_type(dt: T.DataType, path: str = "", depth: int = 1) -> T.DataType:
     """The warehouse type a Spark type is stored as, or raise UnsupportedTypeError."""
-    if depth >= MAX_NESTING:
+    if depth >= MAX_NESTING and isinstance(dt, T.StructType):
         raise UnsupportedTypeError(f"{path}: nesting of {MAX_NESTING} levels or more is not supported")
     if isinstance(dt, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
         return T.LongType()

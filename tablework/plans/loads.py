@@ -4,6 +4,7 @@ merges and time-partitioned layouts."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from tablework.sinks.tables import reconciled_load, same_rows, write_table
 from tablework.sources import catalog
 from tablework.sources.catalog import read_table
 from tablework.sources.materialize import materialize
-from tablework.workspace import new_workspace
+from tablework.workspace import new_workspace, quote, shared_dir, sql_text
 
 TRIPS = "bike_trips"
 TRIP_COLUMNS = ["trip_id", "duration_sec", "start_date", "start_station_name", "start_station_id", "end_date",
@@ -89,14 +90,15 @@ TRIPS_PER_DAY_QUERY = "SELECT CAST(start_date AS DATE) AS trip_day, COUNT(*) AS
 def materialize_query(spark: SparkSession, tables_dir: str, expiration_minutes: int = 1440) -> DataFrame:
     """Trips per day saved under a name derived from the SQL text, reused on a second call."""
     db = catalog.register_tables(spark, tables_dir, [TRIPS])
-    ws = new_workspace(spark, "materialize_query")
+    results = db.replace("src_", "results_")  # shared by all calls on these tables
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(results)} LOCATION {sql_text(f'{shared_dir(spark)}/tablework/{results}_{uuid.uuid4().hex}')}")
     sql = TRIPS_PER_DAY_QUERY.format(trips=f"{db}.{TRIPS}")
     # SQL date casts use the session zone; pin UTC while the plan is analysed.
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     try:
-        result, _ = materialize(spark, sql, ws.database, expiration_minutes)
-        again, wrote = materialize(spark, sql, ws.database, expiration_minutes)
+        result, _ = materialize(spark, sql, results, expiration_minutes)
+        again, wrote = materialize(spark, sql, results, expiration_minutes)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     if wrote:
@@ -185,7 +187,8 @@ RESTATED_DAY = "20240315"
 def overwrite_partition(spark: SparkSession, tables_dir: str, day: str = RESTATED_DAY) -> DataFrame:
     """Restate one day of the day-partitioned trips with its distinct rows."""
     table, trips = _day_table(spark, tables_dir, "overwrite_partition")
-    day_rows = parts.with_partition_id(trips, "start_date").where(F.col(parts.PARTITION_COLUMN) == day)
+    start = dt.datetime.strptime(day, "%Y%m%d").replace(tzinfo=dt.timezone.utc)
+    day_rows = trips.where((F.col("start_date") >= F.lit(start)) & (F.col("start_date") < F.lit(start + dt.timedelta(days=1))))
     parts.overwrite_partition(day_rows.select(*TRIP_COLUMNS).distinct(), table, day)
     return _partition_counts(spark, table)
 

@@ -17,7 +17,8 @@ from tablework.functions.temporal import (
 from tablework.functions.types import conform_numeric as numeric_col
 from tablework.functions.types import conform_repeated as drop_null_elements
 from tablework.functions.types import conform_types as widen
-from tablework.functions.types import check_required, null_counts, numeric_text
+from tablework.functions.types import RequiredFieldError, null_counts, numeric_text
+from tablework.sinks.evolution import create_with_required
 from tablework.sinks.staged import staged_load
 from tablework.sinks.tables import write_table
 from tablework.sources.catalog import read_table
@@ -124,13 +125,22 @@ REQUIRED_RECORD_COLUMNS = ["rec_id", "flag", "day"]
 def validate_required(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULL counts of the required columns; a load with any NULL there is refused."""
     recs = read_table(spark, tables_dir, RECORDS)
-    return null_counts(recs, REQUIRED_RECORD_COLUMNS)
+    counts = null_counts(recs, REQUIRED_RECORD_COLUMNS).collect()
+    table = new_workspace(spark, "validate_required").table("records")
+    try:
+        load_required(recs, table, REQUIRED_RECORD_COLUMNS)
+    except RequiredFieldError:
+        refused = True
+    else:
+        refused = False
+    if refused != any(r.null_count for r in counts) or refused == spark.catalog.tableExists(table):
+        raise RuntimeError("the load and the NULL counts disagree")
+    return spark.createDataFrame(counts, "column_name string, null_count bigint")
 
 
 def load_required(df: DataFrame, table: str, required: list[str]) -> None:
     """Load ``df`` only when its required columns hold no NULL (nothing is written otherwise)."""
-    check_required(df, required)
-    write_table(df, table, mode="errorifexists")
+    create_with_required(df, table, required)
 
 
 VALIDATE_REQUIRED_SQL = " UNION ALL ".join(

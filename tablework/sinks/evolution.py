@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablework.functions.types import RequiredFieldError, check_required
-from tablework.sinks.tables import set_properties, table_exists, table_properties, write_table
+from tablework.functions.types import check_required
+from tablework.sinks.layout import COMPUTED, PROP_REQUIRED, is_partitioned, laid_out, listed
+from tablework.sinks.tables import insert_rows, set_properties, table_exists, table_properties, write_table
 from tablework.workspace import quote, sql_text
 
-PROP_REQUIRED = "tablework.required"
+INTEGERS = ("tinyint", "smallint", "int", "bigint")
 
 
 class SchemaEvolutionError(ValueError):
@@ -25,15 +26,17 @@ class SchemaEvolutionError(ValueError):
 
 
 def required_columns(spark: SparkSession, table: str) -> list[str]:
-    value = table_properties(spark, table).get(PROP_REQUIRED, "")
-    return [c for c in value.split(",") if c]
+    return listed(table_properties(spark, table), PROP_REQUIRED)
+
+
+def _fits(given: str, stored: str) -> bool:
+    """Whether a type is the stored one or a narrower integer."""
+    return given == stored or (given in INTEGERS and stored in INTEGERS and INTEGERS.index(given) < INTEGERS.index(stored))
 
 
 def create_with_required(df: DataFrame, table: str, required: list[str]) -> None:
     """Create ``table`` from ``df`` with ``required`` columns that may hold no NULL."""
-    check_required(df, required)
-    write_table(df, table, mode="errorifexists")
-    set_properties(df.sparkSession, table, {PROP_REQUIRED: ",".join(required)})
+    write_table(df, table, mode="errorifexists", layout={PROP_REQUIRED: ",".join(required)})
 
 
 def append_with_evolution(
@@ -44,6 +47,8 @@ def append_with_evolution(
 ) -> None:
     """Append ``df`` to an existing table, evolving its schema only when allowed.
 
+    Columns that ``df`` lacks read NULL in its rows; for a required column that is a relaxation too.  Narrower integers are
+    widened to the table's type, and rows are filed by the table's partitioning and clustering.
     All checks (new columns, type clashes, NULLs in required columns) run before
     any file is written, so a refused append changes nothing.
     """
@@ -55,37 +60,32 @@ def append_with_evolution(
     stored_names = {f.name: f for f in stored.fields}
     new = [f for f in df.schema.fields if f.name not in stored_names]
     for f in df.schema.fields:
-        if f.name in stored_names and stored_names[f.name].dataType != f.dataType:
+        if f.name in stored_names and not _fits(f.dataType.simpleString(), stored_names[f.name].dataType.simpleString()):
             raise SchemaEvolutionError(
                 f"column {f.name} is {stored_names[f.name].dataType.simpleString()} in {table}, "
                 f"not {f.dataType.simpleString()}"
             )
     if new and not allow_field_addition:
         raise SchemaEvolutionError(f"append would add columns {[f.name for f in new]} to {table}")
-    required = [c for c in required_columns(spark, table) if c in df.columns]
-    relaxed: list[str] = []
-    if required:
-        try:
-            check_required(df, required)
-        except RequiredFieldError:
-            if not allow_field_relaxation:
-                raise
-            relaxed = [c for c in required
-                       if df.where(F.col(f"`{c}`").isNull()).limit(1).count()]
+    props = table_properties(spark, table)
+    required = listed(props, PROP_REQUIRED)
+    computed = COMPUTED if is_partitioned(props) else ()
+    full = df.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in stored.fields
+                            if f.name not in df.columns and f.name not in computed])
+    if allow_field_relaxation and required:
+        nulls = full.agg(*[F.count_if(F.col(f"`{c}`").isNull()) for c in required]).first()
+        relaxed = [c for c, n in zip(required, nulls) if n]
+        props[PROP_REQUIRED] = ",".join(c for c in required if c not in relaxed)
+    else:
+        relaxed = []
+        check_required(full, required)
     if new:
         cols = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in new)
         spark.sql(f"ALTER TABLE {quote(table)} ADD COLUMNS ({cols})")
     if relaxed:
-        keep = [c for c in required_columns(spark, table) if c not in relaxed]
-        set_properties(spark, table, {PROP_REQUIRED: ",".join(keep)})
-    full = spark.table(table).schema
-    aligned = df.select(
-        *[
-            (F.col(f"`{f.name}`") if f.name in df.columns else F.lit(None).cast(f.dataType)).alias(f.name)
-            for f in full.fields
-        ]
-    )
-    aligned.write.insertInto(table)
+        set_properties(spark, table, {PROP_REQUIRED: props[PROP_REQUIRED]})
+    props.pop(PROP_REQUIRED, None)  # checked above
+    insert_rows(laid_out(full, props), table)
 
 
 def with_descriptions(df: DataFrame, descriptions: dict[str, str] | None = None,

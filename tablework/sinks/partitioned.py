@@ -1,33 +1,32 @@
 """Time-partitioned, clustered tables with retention and partition-filter rules.
 
-A table partitioned on a timestamp column stores a string ``partition_id`` per
-row (``yyyyMMddHH``, ``yyyyMMdd``, ``yyyyMM`` or ``yyyy`` by grain, in UTC) and
-writes one folder per id.  A table partitioned by load time instead stamps
-``partition_time`` (load time truncated to the grain) and ``partition_date``
-and is foldered by ``partition_date``.  Settings live in table properties so
-later loads, restatements and reads follow them.
+``sinks.layout`` says how such tables are stored.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablework.functions.temporal import date_partition_id, partition_id, utc_date, utc_day_start, utc_midnight
+from tablework.functions.temporal import utc_date, utc_midnight
+from tablework.sinks.layout import (
+    PARTITION_COLUMN,
+    PROP_CLUSTER,
+    PROP_EXPIRATION_MS,
+    PROP_FIELD,
+    PROP_GRAIN,
+    PROP_INGESTION,
+    PROP_REQUIRE_FILTER,
+    laid_out,
+    with_partition_id,
+)
 from tablework.sinks.tables import create_empty, set_properties, table_properties, write_table
 from tablework.workspace import quote, sql_text
 
-PARTITION_COLUMN = "partition_id"
-PROP_FIELD = "tablework.partition.field"
-PROP_GRAIN = "tablework.partition.grain"
-PROP_EXPIRATION_MS = "tablework.partition.expiration_ms"
-PROP_REQUIRE_FILTER = "tablework.partition.require_filter"
-PROP_CLUSTER = "tablework.clustering.fields"
-PROP_INGESTION = "tablework.partition.ingestion"
-
 
 class PartitionFilterRequired(RuntimeError):
     """A read of a table marked as needing a partition filter gave no range."""
@@ -37,31 +36,6 @@ class PartitionMismatchError(ValueError):
     """Rows meant for one partition belong to another."""
 
 
-def cluster(df: DataFrame, partition_cols: list[str], cluster_by: list[str],
-            num_partitions: int | None = None) -> DataFrame:
-    """Range-partition on (partition columns, clustering columns) and sort each task.
-
-    Each task then holds one contiguous key range, so within a table partition
-    the files' key ranges overlap only at a shared boundary value and every file
-    is sorted.  Range bounds are sampled, so a large table partition spreads
-    over several tasks while small ones share a task.  A hash of the row is the
-    last range key: a single heavy key value (say one station with a third of a
-    day's trips) can then split over several tasks instead of landing in one.
-    """
-    keys = [F.col(f"`{c}`") for c in partition_cols + cluster_by]
-    range_keys = keys + [F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])]
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *range_keys).sortWithinPartitions(*keys)
-
-
-def with_partition_id(df: DataFrame, field: str, grain: str = "DAY") -> DataFrame:
-    """Add the ``partition_id`` of ``field`` at ``grain``."""
-    ftype = df.schema[field].dataType.typeName()
-    if ftype == "date":
-        return df.withColumn(PARTITION_COLUMN, date_partition_id(field, grain))
-    return df.withColumn(PARTITION_COLUMN, partition_id(field, grain))
-
-
 def write_time_partitioned(
     df: DataFrame,
     table: str,
@@ -74,81 +48,71 @@ def write_time_partitioned(
     max_records_per_file: int | None = None,
 ) -> None:
     """Load ``df`` partitioned by the UTC ``grain`` of ``field``, optionally clustered."""
-    grain = grain.upper()
-    out = with_partition_id(df, field, grain)
-    out = cluster(out, [PARTITION_COLUMN], cluster_by or [])
-    options = {"maxRecordsPerFile": str(max_records_per_file)} if max_records_per_file else None
-    write_table(out, table, mode=mode, partition_by=[PARTITION_COLUMN], options=options)
-    props = {PROP_FIELD: field, PROP_GRAIN: grain}
+    props = {PROP_FIELD: field, PROP_GRAIN: grain.upper()}
     if cluster_by:
         props[PROP_CLUSTER] = ",".join(cluster_by)
     if expiration_ms is not None:
         props[PROP_EXPIRATION_MS] = str(int(expiration_ms))
     if require_partition_filter:
         props[PROP_REQUIRE_FILTER] = "true"
-    set_properties(df.sparkSession, table, props)
-
-
-def stamp_ingestion_time(df: DataFrame, load_time: Column, grain: str = "DAY") -> DataFrame:
-    """Add ``partition_time`` (load time truncated to the UTC day) and ``partition_date``."""
-    if grain.upper() != "DAY":
-        raise ValueError("load-time partitions are stamped per UTC day")
-    return df.withColumn("partition_time", utc_day_start(load_time)).withColumn(
-        "partition_date", utc_date(load_time)
-    )
+    options = {"maxRecordsPerFile": str(max_records_per_file)} if max_records_per_file else None
+    write_table(df, table, mode=mode, options=options, layout=props)
 
 
-def write_ingestion_partitioned(df: DataFrame, table: str, load_time: Column | None = None,
-                                mode: str = "append", drop_columns: list[str] | None = None) -> None:
-    """Load ``df`` into a table partitioned by load day.
+def write_ingestion_partitioned(df: DataFrame, table: str, load_time: Column | None = None, grain: str = "DAY",
+                                mode: str = "append", drop_columns: list[str] | None = None,
+                                expiration_ms: int | None = None) -> None:
+    """Load ``df`` into a table partitioned by load hour, day, month or year.
 
     ``load_time`` defaults to the current time; it may be a column so that one
     job backfills many historical loads, each row carrying its own load time.
     ``drop_columns`` names helper columns (such as that load time) not to store.
     """
-    lt = load_time if load_time is not None else F.current_timestamp()
-    stamped = stamp_ingestion_time(df, lt).drop(*(drop_columns or []))
-    out = cluster(stamped, ["partition_date"], [])
-    write_table(out, table, mode=mode, partition_by=["partition_date"])
-    set_properties(df.sparkSession, table, {PROP_INGESTION: "DAY", PROP_GRAIN: "DAY"})
+    stamped = df.withColumn("partition_time", load_time if load_time is not None else F.current_timestamp())
+    props = {PROP_INGESTION: "true", PROP_GRAIN: grain.upper()}
+    if expiration_ms is not None:
+        props[PROP_EXPIRATION_MS] = str(int(expiration_ms))
+    write_table(stamped.drop(*(drop_columns or [])), table, mode=mode, layout=props)
 
 
-def overwrite_partition(df: DataFrame, table: str, pid: str) -> None:
-    """Replace partition ``pid`` of a time-partitioned table with ``df``'s rows.
+def load_partition(df: DataFrame, table: str, pid: str, replace: bool = False) -> None:
+    """Append ``df``'s rows to partition ``pid``, or replace the partition by them; others stay untouched.
 
-    Every row must fall in ``pid`` (checked in one pass before anything is
-    written); the other partitions keep their rows and files.  The static
-    ``INSERT OVERWRITE ... PARTITION`` form also empties the partition when
-    ``df`` has no rows.
+    Where the table is partitioned by a field, every row must fall in ``pid`` (checked before anything is
+    written).  Where it is partitioned by load time, the rows get the partition's time.  A replacement without
+    rows empties the partition.
     """
     spark = df.sparkSession
     props = table_properties(spark, table)
-    field, grain = props[PROP_FIELD], props.get(PROP_GRAIN, "DAY")
-    stray = with_partition_id(df, field, grain).where(~F.col(PARTITION_COLUMN).eqNullSafe(F.lit(pid)))
-    if stray.limit(1).count():
-        raise PartitionMismatchError(f"rows outside partition {pid} were given for {table}")
-    cols = [c for c in spark.table(table).columns if c != PARTITION_COLUMN]
-    view = f"_restate_{abs(hash((table, pid))) % 10**9}"
-    df.select(*[F.col(f"`{c}`") for c in cols]).createOrReplaceTempView(view)
-    spark.sql(
-        f"INSERT OVERWRITE TABLE {quote(table)} PARTITION ({PARTITION_COLUMN}={sql_text(pid)}) "
-        f"SELECT {', '.join(quote(c) for c in cols)} FROM {view}"
-    )
-    spark.catalog.dropTempView(view)
-
-
-def restate_partitions(df: DataFrame, table: str) -> list[str]:
+    grain = props.get(PROP_GRAIN, "DAY")
+    if PROP_INGESTION in props:
+        df = df.withColumn("partition_time", F.lit(_partition_start(pid, grain)))
+    else:
+        stray = with_partition_id(df, props[PROP_FIELD], grain).where(~F.col(PARTITION_COLUMN).eqNullSafe(F.lit(pid)))
+        if not stray.isEmpty():
+            raise PartitionMismatchError(f"rows outside partition {pid} were given for {table}")
+    cols = ", ".join(quote(c) for c in spark.table(table).columns if c != PARTITION_COLUMN)
+    view = f"_partition_{uuid.uuid4().hex}"
+    laid_out(df, props).createOrReplaceTempView(view)
+    try:
+        spark.sql(f"INSERT {'OVERWRITE' if replace else 'INTO'} TABLE {quote(table)} "
+                  f"PARTITION ({PARTITION_COLUMN}={sql_text(pid)}) SELECT {cols} FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
+
+
+def overwrite_partition(df: DataFrame, table: str, pid: str) -> None:
+    """Replace partition ``pid`` with ``df``'s rows."""
+    load_partition(df, table, pid, replace=True)
+
+
+def restate_partitions(df: DataFrame, table: str) -> None:
     """Replace exactly the partitions ``df``'s rows fall in; others stay untouched.
 
-    Uses dynamic partition overwrite, so only partitions present in ``df`` are
-    rewritten.  Returns the restated partition ids (a bounded list of ids).
+    Uses dynamic partition overwrite, so only partitions present in ``df`` are rewritten.
     """
     spark = df.sparkSession
-    props = table_properties(spark, table)
-    field, grain = props[PROP_FIELD], props.get(PROP_GRAIN, "DAY")
-    out = with_partition_id(df, field, grain)
-    cluster_by = [c for c in props.get(PROP_CLUSTER, "").split(",") if c]
-    out = cluster(out, [PARTITION_COLUMN], cluster_by)
+    out = laid_out(df, table_properties(spark, table))
     cols = spark.table(table).columns
     # insertInto on a catalog table takes the overwrite mode from the session only (a writer
     # option is ignored there), so it is set for this statement and restored afterwards
@@ -159,7 +123,6 @@ def restate_partitions(df: DataFrame, table: str) -> list[str]:
         out.select(*[F.col(f"`{c}`") for c in cols]).write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set(key, before)
-    return sorted(r[0] for r in out.select(PARTITION_COLUMN).distinct().collect())
 
 
 def list_partitions(spark: SparkSession, table: str) -> list[str]:
@@ -211,13 +174,8 @@ def read_partition_range(spark: SparkSession, table: str, start: dt.date | None
         if props.get(PROP_REQUIRE_FILTER) == "true":
             raise PartitionFilterRequired(f"{table} requires a partition filter; give a date range")
         return df
-    if PROP_INGESTION in props:
-        if start is not None:
-            df = df.where(F.col("partition_date") >= F.lit(start))
-        if end is not None:
-            df = df.where(F.col("partition_date") < F.lit(end))
-        return df
-    field, grain = props[PROP_FIELD], props.get(PROP_GRAIN, "DAY")
+    by_load = PROP_INGESTION in props
+    field, grain = "partition_time" if by_load else props[PROP_FIELD], props.get(PROP_GRAIN, "DAY")
     fmt = {"HOUR": "%Y%m%d", "DAY": "%Y%m%d", "MONTH": "%Y%m", "YEAR": "%Y"}[grain]
     first_hour, last_hour = ("00", "23") if grain == "HOUR" else ("", "")
     is_date = isinstance(df.schema[field].dataType, T.DateType)
@@ -229,6 +187,8 @@ def read_partition_range(spark: SparkSession, table: str, start: dt.date | None
         last = end - dt.timedelta(days=1)
         df = df.where(F.col(PARTITION_COLUMN) <= F.lit(last.strftime(fmt) + last_hour))
         df = df.where(F.col(field) < F.lit(end if is_date else utc_midnight(end)))
+    if by_load:
+        return df.drop(PARTITION_COLUMN)
     day = F.col(field) if is_date else utc_date(field)
     return df.drop(PARTITION_COLUMN).withColumn("partition_date", day)
 

@@ -5,7 +5,8 @@ missing table), ``overwrite`` replaces all rows, ``errorifexists`` writes only
 a new table, ``ignore`` does nothing when the table exists.  On top of that:
 
 * create-never refuses a missing table before anything is written;
-* an overwrite keeps the table's properties (Spark's own overwrite drops them);
+* rows are filed by the table's own partitioning and clustering, and its required columns are checked;
+* an overwrite keeps the table's partitioning and properties (Spark's own overwrite drops them);
 * a direct write checks the schema for exact equality and relies on the file
   commit protocol, so rows become visible only when the whole job commits;
 * ``replace_table`` fills a separate location, audits it and swaps it in with
@@ -21,6 +22,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablework.sinks.layout import COMPUTED, LAYOUT, PARTITION_COLUMN, check_partitioning, folder_columns, is_partitioned, laid_out
 from tablework.workspace import quote, sql_text
 
 SAVE_MODES = {"append", "overwrite", "errorifexists", "error", "ignore"}
@@ -81,8 +83,13 @@ def write_table(
     fmt: str = "parquet",
     partition_by: list[str] | None = None,
     options: dict[str, str] | None = None,
+    layout: dict[str, str] | None = None,
 ) -> None:
-    """Load ``df`` into ``table`` under a save mode and a create rule."""
+    """Load ``df`` into ``table`` under a save mode and a create rule.
+
+    ``layout`` holds the settings of ``sinks.layout`` for a new or overwritten table.  An append follows the table's own
+    and refuses another partitioning; without ``layout``, an overwrite keeps the table's too.
+    """
     spark = df.sparkSession
     mode = mode.lower()
     if mode not in SAVE_MODES:
@@ -92,17 +99,31 @@ def write_table(
         raise TableMissingError(f"table {table} does not exist and create disposition is CREATE_NEVER")
     if mode == "ignore" and exists:
         return
-    keep = table_properties(spark, table) if (mode == "overwrite" and exists) else {}
+    kept = table_properties(spark, table) if exists and mode in ("append", "overwrite") else {}
     if exists and mode == "append":
-        # Append into the existing definition: columns by name, layout as stored.
-        stored = spark.table(table).columns
-        df.select(*[F.col(f"`{c}`") for c in stored]).write.options(**(options or {})).insertInto(table)
+        check_partitioning(kept, layout)
+        insert_rows(laid_out(df, kept), table, options)
+        set_properties(spark, table, layout or {})
+        return
+    if layout and is_partitioned(layout):
+        kept = {k: v for k, v in kept.items() if k not in LAYOUT}
+    settings = kept | (layout or {})
+    rows = laid_out(df, settings)
+    if is_partitioned(settings):
+        folders = [PARTITION_COLUMN]
     else:
-        writer = df.write.format(fmt).mode(mode).options(**(options or {}))
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(table)
-    set_properties(spark, table, keep)
+        folders = partition_by or (folder_columns(spark, table) if exists and mode == "overwrite" else [])
+    writer = rows.write.format(fmt).mode(mode).options(**(options or {}))
+    if folders:
+        writer = writer.partitionBy(*folders)
+    writer.saveAsTable(table)
+    set_properties(spark, table, settings)
+
+
+def insert_rows(rows: DataFrame, table: str, options: dict[str, str] | None = None) -> None:
+    """Append into the existing definition: columns by name, layout as stored."""
+    stored = rows.sparkSession.table(table).columns
+    rows.select(*[F.col(f"`{c}`") for c in stored]).write.options(**(options or {})).insertInto(table)
 
 
 def write_direct(df: DataFrame, table: str) -> None:
@@ -114,11 +135,13 @@ def write_direct(df: DataFrame, table: str) -> None:
     spark = df.sparkSession
     if not table_exists(spark, table):
         raise TableMissingError(f"direct writes need an existing table; {table} is missing")
-    want = [(f.name, f.dataType) for f in spark.table(table).schema.fields]
-    got = [(f.name, f.dataType) for f in df.schema.fields]
+    computed = [c for c in COMPUTED if c not in df.columns] if is_partitioned(table_properties(spark, table)) else []
+    # type names say nothing of whether values inside arrays may be NULL, which files can't promise anyway
+    want = [(f.name, f.dataType.simpleString()) for f in spark.table(table).schema.fields if f.name not in computed]
+    got = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
     if want != got:
         raise SchemaMismatchError(f"schema {got} differs from table {table}: {want}")
-    df.write.insertInto(table)
+    write_table(df, table)
 
 
 def _table_location(spark: SparkSession, table: str) -> str:
@@ -133,7 +156,7 @@ def replace_table(df: DataFrame, table: str, staging_root: str, fmt: str = "parq
     """Replace all rows of an unpartitioned table atomically.
 
     The new rows go to a fresh location; the stored files are then read back and
-    counted (and compared with ``expected_rows`` when given); only then is the
+    counted, and compared with ``expected_rows`` (a count of ``df`` by default); only then is the
     table pointed at the new location with one ``ALTER TABLE ... SET LOCATION``.
     A failure before that leaves the table on its old files.  Returns the row
     count.  The old files are left for readers still holding them.  ``target``
@@ -143,9 +166,11 @@ def replace_table(df: DataFrame, table: str, staging_root: str, fmt: str = "parq
     if not table_exists(spark, table):
         raise TableMissingError(f"cannot replace missing table {table}")
     target = target or f"{staging_root.rstrip('/')}/replace_{uuid.uuid4().hex}"
+    if expected_rows is None:
+        expected_rows = df.count()
     df.write.format(fmt).save(target)
     n_stored = spark.read.format(fmt).load(target).count()
-    if expected_rows is not None and expected_rows != n_stored:
+    if expected_rows != n_stored:
         raise ReconciliationError(f"replacement stored {n_stored} rows but {expected_rows} were sent")
     spark.sql(f"ALTER TABLE {quote(table)} SET LOCATION {sql_text(target)}")
     spark.sql(f"REFRESH TABLE {quote(table)}")

@@ -114,3 +114,10 @@ def table_stats(spark: SparkSession, database: str, names: list[str]) -> DataFra
         "table_name", "exists", row_count.alias("row_count"), "size_bytes",
         (row_count == 0).alias("is_empty"),
     )
+
+
+def partition_stats(spark: SparkSession, table: str) -> DataFrame:
+    """Rows and stored bytes of each ``partition_id`` of a table; reads file metadata and no other column."""
+    files = spark.table(table).select("partition_id", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("bytes"))
+    per_file = files.groupBy("partition_id", "file").agg(F.count("*").alias("n"), F.first("bytes").alias("bytes"))
+    return per_file.groupBy("partition_id").agg(F.sum("n").alias("rows"), F.sum("bytes").alias("size_bytes"))

@@ -3,14 +3,15 @@
 The result of a SQL text is saved as a table whose name is derived from a hash
 of the exact text.  The table records when it was made and when it expires
 (1440 minutes later by default).  A later call with the same text within the
-reuse window (15 minutes) reads the saved table and writes nothing; an expired
-table is dropped and rebuilt.
+reuse window (15 minutes) reads the saved table and writes nothing; after it the
+result is saved anew, and readers keep the earlier table until it expires.
 """
 
 from __future__ import annotations
 
 import hashlib
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,14 +38,16 @@ def materialize(spark: SparkSession, sql: str, database: str,
     now = int(time.time() * 1000) if now_ms is None else now_ms
     name = result_name(database, sql)
     digest = hashlib.sha256(sql.encode("utf-8")).hexdigest()
-    if table_exists(spark, name) and not refresh:
-        props = table_properties(spark, name)
-        created = int(props.get(PROP_CREATED_MS, "0"))
-        expires = int(props.get(PROP_EXPIRES_MS, "0"))
-        fresh = props.get(PROP_SQL_HASH) == digest and now < expires and now < created + REUSE_MINUTES * 60_000
-        if fresh:
-            return spark.table(name), False
-    spark.sql(f"DROP TABLE IF EXISTS {quote(name)}")
+    stem = name.rsplit(".", 1)[1]
+    for saved in [f"{database}.{t.name}" for t in spark.catalog.listTables(database) if t.name.startswith(stem)]:
+        props = table_properties(spark, saved)
+        created, expires = int(props.get(PROP_CREATED_MS, "0")), int(props.get(PROP_EXPIRES_MS, "0"))
+        if now >= expires:
+            spark.sql(f"DROP TABLE IF EXISTS {quote(saved)}")
+        elif props.get(PROP_SQL_HASH) == digest and now < created + REUSE_MINUTES * 60_000 and not refresh:
+            return spark.table(saved), False
+    if table_exists(spark, name):
+        name = f"{name}_{uuid.uuid4().hex[:12]}"
     spark.sql(sql).write.saveAsTable(name)
     set_properties(spark, name, {
         PROP_CREATED_MS: str(now),

@@ -16,9 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tablework.sinks.tables import create_empty, table_exists
-from tablework.streaming.sinks import replacing_loader
-from tablework.workspace import quote
+from tablework.streaming.sinks import replacing_loader, store_batch, stream_name
 
 STATUS_ELEMENT = T.StructType(
     [
@@ -61,38 +59,21 @@ def quarantined(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reports").isNull()).drop("reports", "body")
 
 
-def _overwrite_batch_partition(batch_rows: DataFrame, table: str, batch_id: int) -> None:
-    """Store one micro-batch in its own partition; replaying the batch rewrites it identically."""
-    spark = batch_rows.sparkSession
-    out = batch_rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    if not table_exists(spark, table):
-        create_empty(spark, table, out.schema, partition_by=["batch_id"])
-    cols = [c for c in spark.table(table).columns if c != "batch_id"]
-    view = f"_feed_batch_{abs(hash(table)) % 10**9}_{batch_id}"
-    out.select(*cols).createOrReplaceTempView(view)
-    spark.sql(
-        f"INSERT OVERWRITE TABLE {quote(table)} PARTITION (batch_id={int(batch_id)}) "
-        f"SELECT {', '.join(quote(c) for c in cols)} FROM {view}"
-    )
-    spark.catalog.dropTempView(view)
-
-
 def load_feed(files: DataFrame, status_table: str, quarantine_table: str, checkpoint: str,
               available_now: bool = True) -> StreamingQuery:
     """Stream uploaded files into a status table and a quarantine table.
 
     Repeated file names are dropped by streaming state; every micro-batch is
-    stored in partitions keyed by its batch id with a static partition
-    overwrite, so a batch replayed after a crash rewrites the same rows instead
-    of adding them again.
+    stored under the ids of its stream and batch, so a batch replayed after a
+    crash rewrites the same rows and several streams can share the tables.
     """
     once = files.dropDuplicates(["file_name"])
 
     def load(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_bodies(batch).persist()
         try:
-            _overwrite_batch_partition(status_rows(parsed), status_table, batch_id)
-            _overwrite_batch_partition(quarantined(parsed), quarantine_table, batch_id)
+            store_batch(status_rows(parsed), status_table, stream_name(checkpoint), batch_id)
+            store_batch(quarantined(parsed), quarantine_table, stream_name(checkpoint), batch_id)
         finally:
             parsed.unpersist()
 
