@@ -175,3 +175,25 @@ def test_vectors_and_matrices_round_trip(spark, ws):
     mltypes.mark_record(arr.select("id", mltypes.dense_matrix("a", 4, 4).alias("m")), "m", "matrix").write.parquet(mpath)
     m = mltypes.read_restored(spark, mpath).first().m
     assert isinstance(m, DenseMatrix) and m.numRows == 4 and m.toArray()[1, 0] == 1.0
+
+
+def test_records_nest_fourteen_deep():
+    from pyspark.sql import types as T
+
+    from tablework.functions.types import UnsupportedTypeError, warehouse_type
+
+    kind = T.StringType()
+    for _ in range(14):
+        kind = T.StructType([T.StructField("inner", kind)])
+    assert warehouse_type(kind) == kind
+    with pytest.raises(UnsupportedTypeError):
+        warehouse_type(T.StructType([T.StructField("inner", kind)]))
+
+
+def test_local_datetime_text_is_strict(spark):
+    from tablework.functions.temporal import parse_local_datetime
+
+    texts = {"0001-02-03T04:05": True, "2031-02-03T04:05:06.7": True, "2031-02-03 04:05": False, "0000-02-03T04:05": False,
+             "2031-02-03T04:05\n": False, "2031-02-30T04:05": False}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r.t: r.ok for r in df.select("t", parse_local_datetime("t").isNotNull().alias("ok")).collect()} == texts
