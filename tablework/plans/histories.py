@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from tablework.functions.temporal import utc_date
+from tablework.functions.temporal import partition_id, utc_date
 from tablework.sinks import partitioned as parts
 from tablework.sinks.evolution import SchemaEvolutionError, append_with_evolution
 from tablework.sources.catalog import partition_stats, read_table
@@ -125,3 +125,34 @@ APPEND_PARTITIONED_EVOLVING_SQL = """
 SELECT * EXCLUDE (zip_code), CASE WHEN loaded_at >= TIMESTAMPTZ '2024-07-01 00:00:00+00' THEN zip_code END AS zip_code,
   strftime(timezone('UTC', start_date), '%Y%m%d') AS partition_id FROM bike_trips
 """
+
+
+BACKFILL_SINCE = dt.datetime(2024, 12, 1, tzinfo=dt.timezone.utc)
+CLEANED_PARTITIONS = ("20241101", "20241130")
+
+
+def load_time_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips by load day, a backfill that names its partitions, and a month of partitions each replaced by its distinct rows."""
+    ws = new_workspace(spark, "load_time_backfill")
+    table = ws.table("trips")
+    trips = read_table(spark, tables_dir, "bike_trips")
+    late = F.col("loaded_at") >= F.lit(BACKFILL_SINCE)
+    parts.write_ingestion_partitioned(trips.where(~late), table, F.col("loaded_at"), mode="errorifexists")
+    backfill = ws.checkpoint(trips.where(late).withColumn("named", partition_id("start_date")), "backfill")
+    for (pid,) in backfill.select("named").distinct().orderBy("named").collect():  # one per day
+        parts.load_partition(backfill.where(F.col("named") == pid).drop("named"), table, pid)
+    month = F.col("partition_id").between(*CLEANED_PARTITIONS)
+    cleaned = ws.checkpoint(spark.table(table).where(month).distinct(), "distinct")
+    for pid in parts.list_partitions(spark, table):
+        if CLEANED_PARTITIONS[0] <= pid <= CLEANED_PARTITIONS[1]:
+            parts.load_partition(cleaned.where(F.col("partition_id") == pid).select(*trips.columns), table, pid, replace=True)
+    return spark.table(table).select(*trips.columns, "partition_time", "partition_date")
+
+
+LOAD_TIME_BACKFILL_SQL = """
+WITH filed AS (SELECT *, CAST(timezone('UTC', CASE WHEN loaded_at < TIMESTAMPTZ '2024-12-01 00:00:00+00' THEN loaded_at ELSE start_date END) AS DATE)
+  AS partition_date FROM bike_trips),
+kept AS (SELECT * FROM filed WHERE partition_date NOT BETWEEN DATE '2024-11-01' AND DATE '2024-11-30'
+  UNION ALL SELECT DISTINCT * FROM filed WHERE partition_date BETWEEN DATE '2024-11-01' AND DATE '2024-11-30')
+SELECT * EXCLUDE (partition_date), timezone('UTC', CAST(partition_date AS TIMESTAMP)) AS partition_time, partition_date FROM kept
+"""
