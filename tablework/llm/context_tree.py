@@ -1,10 +1,14 @@
-"""Language-model scores: context-tree weighting over bytes, beside a smoothed word model.
+"""Language-model scores: contexts of bytes, beside a smoothed word model.
 
 Context tree.  The next byte is coded bit by bit.  Each context (the last 0 to ``DEPTH`` bytes) has a
 Krichevsky-Trofimov estimate for each bit, and a context's weight is half its own estimate and half the
-product of its longer contexts.  All documents to learn from are counted.  A context is split further
-only if it holds at least one in ``SHARE`` of all bytes; the rest of its contexts share one estimate.  So the tree
-has at most ``DEPTH * SHARE`` split or named contexts however large the corpus, and can be sent to every task.
+product of its longer contexts.  All documents to learn from are counted.  The tree names only contexts that
+hold at least one in ``SHARE`` of all bytes, so it can be sent to every task; it is where the estimates start.
+
+Long contexts.  Every context of ``DEPTH`` to ``REACH`` bytes that was seen ``LEAST`` times has an estimate of its own,
+mixed with that of the next shorter one by the number of different bytes seen after it (Witten-Bell).  These estimates
+are a table that grows with the corpus.  At most ``FREQUENT_GRAMS`` of its rows are sent to every task; the other
+byte sequences of each document are joined to theirs.
 
 Word model.  Word counts grow with the corpus.  At most ``FREQUENT_WORDS`` words are so frequent that they
 are sent to every task; the other words of each document are joined to their counts.
@@ -24,27 +28,30 @@ from tablework.llm.storage import saved
 from tablework.llm.text import slices, words
 
 DEPTH, SHARE = 3, 8_192
-FREQUENT_WORDS = 1_000_000
+REACH, LEAST = 5, 32
+FREQUENT_WORDS, FREQUENT_GRAMS = 1_000_000, 4_000_000
+#: Bits between the tree's contexts and the next byte in a byte sequence.
+_BEYOND = 8 * (REACH - DEPTH)
 #: Stands for the end of a text among word hashes, and before and after a text among bytes.
 END_WORD, END_BYTE = 0, 0
 
 
 def _grams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte, and one end per text, with the bytes before it: c1 << 24 | c2 << 16 | c3 << 8 | byte; bounds of the texts."""
+    """Each byte, and one end per text, with the ``REACH`` bytes before it, the nearest highest; bounds of the texts."""
     n = len(bounds) - 1
     ends = bounds[1:] + np.arange(1, n + 1)
     stream = np.full(len(data) + n, END_BYTE, np.uint8)
     inside = np.ones(len(stream), bool)
     inside[ends - 1] = False
     stream[inside] = data
-    out, starts = stream.astype(np.uint32), np.concatenate([[0], ends[:-1]])
-    for back in range(1, DEPTH + 1):
+    out, starts = stream.astype(np.uint64), np.concatenate([[0], ends[:-1]])
+    for back in range(1, REACH + 1):
         before = np.full(len(stream), END_BYTE, np.uint8)
         before[back:] = stream[:-back]
         for j in range(back):  # a text doesn't see the one before it
             at = starts + j
             before[at[at < ends]] = END_BYTE
-        out |= before.astype(np.uint32) << np.uint32(32 - 8 * back)
+        out |= before.astype(np.uint64) << np.uint64(8 * (REACH + 1 - back))
     return out, np.concatenate([[0], ends])
 
 
@@ -57,7 +64,7 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for found in words(batch.column(0)):
             tokens.append(np.unique(found.hashes(), return_counts=True))
         for kind, parts in ((0, grams), (1, tokens)):
-            keys, which = np.unique(np.concatenate([k for k, _ in parts] or [np.empty(0, np.uint32)]), return_inverse=True)
+            keys, which = np.unique(np.concatenate([k for k, _ in parts] or [np.empty(0, np.uint64)]), return_inverse=True)
             counts = np.bincount(which, np.concatenate([n for _, n in parts] or [np.empty(0)]), len(keys))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(keys), kind, np.int8)), pa.array(keys.astype(np.uint64).view(np.int64)), pa.array(counts.astype(np.int64))],
@@ -141,7 +148,9 @@ class Tree:
 
 
 def learn_tree(grams: DataFrame) -> Tree:
-    """Build the tree from ``grams (key, n)``, the counts of four-byte sequences of the whole corpus."""
+    """Build the tree from ``grams (key, n)``, the counts of byte sequences of the whole corpus."""
+    short = F.shiftright("key", _BEYOND + 8) * 256 + F.col("key").bitwiseAND(255)
+    grams = grams.groupBy(short.alias("key")).agg(F.sum("n").alias("n"))
     total = grams.agg(F.sum("n")).first()[0] or 0
     placed = grams.withColumn("depth", F.lit(0))
     for d in range(1, DEPTH + 1):
@@ -162,14 +171,50 @@ def learn_tree(grams: DataFrame) -> Tree:
     return Tree(contexts, rest)
 
 
+def long_estimates(tree: Tree, keys: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Bits that the last byte of each sequence takes; ``keys`` must hold all sequences that share a context of ``DEPTH`` bytes."""
+    byte = keys & 255
+    chance = 2.0 ** -tree.code_lengths((keys >> (_BEYOND + 8) << 8 | byte).astype(np.uint32))
+    for d in range(DEPTH, REACH + 1):
+        grams, first, which = np.unique(keys >> 8 * (REACH + 1 - d) << 8 | byte, return_index=True, return_inverse=True)
+        seen, shorter = np.bincount(which, n, len(grams)), chance[first]
+        at = np.unique(grams >> 8, return_inverse=True)[1]
+        total, kinds = np.bincount(at, seen)[at], np.bincount(at, seen > 0)[at]
+        chance = np.where(total >= LEAST, (seen + kinds * shorter) / np.maximum(total + kinds, 1), shorter)[which]
+    return -np.log2(chance)
+
+
+def _estimate_batches(sent) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def estimated(keys, n, used):
+            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(used), pa.array(long_estimates(sent.value, keys, n).astype(np.float32))], ["key", "used", "bits"])
+
+        held = [np.empty(0, np.int64)] * 3
+        for batch in batches:  # in order of their keys; the last context may go on in the next batch
+            held = [np.concatenate([h, c.to_numpy()]) for h, c in zip(held, batch.columns)]
+            context = held[0] >> (_BEYOND + 8)
+            cut = np.searchsorted(context, context[-1]) if len(context) else 0
+            if cut:
+                yield estimated(*(h[:cut] for h in held))
+                held = [h[cut:] for h in held]
+        if len(held[0]):
+            yield estimated(*held)
+
+    return run
+
+
 def _score(model) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, keys, logs = model.value
+        gram_keys, gram_bits, keys, logs = model.value
         for batch in batches:
-            bits, tokens, known, base, rare = [], [], [], [], []
+            bits, tokens, known, base, rare, rare_grams = [], [], [], [], [], []
             for _, data, bounds in slices(batch.column(1)):
                 grams, cuts = _grams(data, bounds)
-                bits.append(np.add.reduceat(tree.code_lengths(grams), cuts[:-1], dtype=np.float64))
+                at = np.minimum(np.searchsorted(gram_keys, grams), len(gram_keys) - 1)
+                frequent = gram_keys[at] == grams
+                bits.append(np.add.reduceat(np.where(frequent, gram_bits[at], 0), cuts[:-1], dtype=np.float64))
+                cuts = np.concatenate([[0], np.cumsum(~frequent)])[cuts]
+                rare_grams.append(pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(grams[~frequent].view(np.int64))))
             for found in words(batch.column(1)):
                 h = found.hashes()
                 at = np.minimum(np.searchsorted(keys, h), max(0, len(keys) - 1))
@@ -184,7 +229,8 @@ def _score(model) -> Callable:
             columns = [np.concatenate(c) if c else np.empty(0) for c in (tokens, known, base, bits)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64(), pa.float64()))),
-                 pa.concat_arrays(rare) if rare else pa.array([], pa.list_(pa.int64()))], ["row", "n_tokens", "n_known", "logs", "bits", "rare"])
+                 *(pa.concat_arrays(r) if r else pa.array([], pa.list_(pa.int64())) for r in (rare, rare_grams))],
+                ["row", "n_tokens", "n_known", "logs", "bits", "rare", "rare_grams"])
 
     return run
 
@@ -194,32 +240,50 @@ def language_scores(docs: DataFrame, learn_from: Column, id_column: str = "doc_i
 
     Returns one row per document: ``id``, ``learned`` (whether the models saw it), ``n_tokens`` (words and one end),
     ``n_known`` (tokens seen in learning), ``train_tokens``, ``base_score`` (log10 probability under word counts
-    plus one) and ``score`` (log10 probability of its bytes and end under the context tree).  NULL texts are empty:
-    one token, the end.  With nothing to learn from, the tree gives all bytes the same chance.  Repeated rows count as
+    plus one) and ``score`` (log10 probability of its bytes and end after their contexts).  NULL texts are empty:
+    one token, the end.  With nothing to learn from, all bytes have the same chance.  Repeated rows count as
     often as they occur.  Other columns are ignored.
     """
     learned = F.coalesce(learn_from, F.lit(False))
-    counts = saved(docs.where(learned).select(F.col(text_column)).mapInArrow(_count_batches, "kind tinyint, key bigint, n bigint")
-                   .groupBy("kind", "key").agg(F.sum("n").alias("n")), "counts")
-    tokens = counts.where("kind = 1").drop("kind")
+    def counted(some: DataFrame) -> DataFrame:
+        return some.select(F.col(text_column)).mapInArrow(_count_batches, "kind tinyint, key bigint, used bigint")
+
+    # byte sequences of the other documents need estimates too
+    counts = counted(docs.where(learned)).withColumn("n", F.col("used")).unionByName(
+        counted(docs.where(~learned)).where("kind = 0").withColumn("n", F.lit(0).cast("long")))
+    counts = saved(counts.groupBy("kind", "key").agg(F.sum("n").alias("n"), F.sum("used").alias("used")), "counts")
+    tokens = counts.where("kind = 1").select("key", "n")
     n, distinct = tokens.agg(F.sum("n"), F.count("*")).first()
     n = n or 0
     frequent = tokens.where(F.col("n") * FREQUENT_WORDS >= n).toArrow()  # at most FREQUENT_WORDS rows
     keys = frequent["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
     end = docs.where(learned).count()
-    model = (learn_tree(counts.where("kind = 0").drop("kind")), keys[order], np.log10(frequent["n"].to_numpy()[order] + 1.0))
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+
+    context = docs.sparkSession.sparkContext
+    grams = counts.where("kind = 0").select("key", "n", "used")
+    tree = context.broadcast(learn_tree(grams.where("n > 0")))
+    estimates = saved(grams.repartition(F.shiftright("key", _BEYOND + 8)).sortWithinPartitions("key")
+                      .mapInArrow(_estimate_batches(tree), "key bigint, used bigint, bits float"), "estimates")
+    used = estimates.agg(F.sum("used")).first()[0] or 0
+    often = F.col("used") * FREQUENT_GRAMS >= used
+    sequences = estimates.where(often).toArrow().sort_by("key")  # at most FREQUENT_GRAMS rows
+    gram_keys, gram_bits = sequences["key"].to_numpy().view(np.uint64), sequences["bits"].to_numpy()
+    if not len(gram_keys):
+        gram_keys, gram_bits = np.array([2**64 - 1], np.uint64), np.zeros(1, np.float32)  # no sequence has this key
+    sent = context.broadcast((gram_keys, gram_bits, keys[order], np.log10(frequent["n"].to_numpy()[order] + 1.0)))
 
     kind = docs.select(id_column).schema[0].dataType.simpleString()
     rows = docs.select(F.struct(F.col(id_column).alias("id"), learned.alias("learned")).alias("row"), F.col(text_column).alias("text"))
     scored = saved(rows.mapInArrow(_score(sent), f"row struct<id: {kind}, learned: boolean>, n_tokens bigint, n_known bigint, logs double, "
-                                                 "bits double, rare array<bigint>").withColumn("nth", F.monotonically_increasing_id()), "scored")
+                                                 "bits double, rare array<bigint>, rare_grams array<bigint>").withColumn("nth", F.monotonically_increasing_id()), "scored")
     others = (scored.select("nth", F.explode("rare").alias("key")).join(tokens.where(F.col("n") * FREQUENT_WORDS < n), "key")
               .groupBy("nth").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1.0)).alias("more_logs")))
+    other_bits = (scored.select("nth", F.explode("rare_grams").alias("key")).join(estimates.where(~often).select("key", F.col("bits").alias("b")), "key")
+                  .groupBy("nth").agg(F.sum("b").alias("more_bits")))
     zero = F.lit(0)
-    return scored.drop("rare").join(others, "nth", "left").select(
+    return scored.drop("rare", "rare_grams").join(others, "nth", "left").join(other_bits, "nth", "left").select(
         "row.id", "row.learned", "n_tokens", (F.col("n_known") + F.coalesce("more", zero) + int(end > 0)).alias("n_known"),
         F.lit(n).cast("long").alias("train_tokens"),
         (F.col("logs") + F.coalesce("more_logs", zero) + math.log10(end + 1) - F.col("n_tokens") * math.log10(n + distinct + 1)).alias("base_score"),
-        (F.col("bits") * -math.log10(2)).alias("score"))
+        ((F.col("bits") + F.coalesce("more_bits", zero)) * -math.log10(2)).alias("score"))

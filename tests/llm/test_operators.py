@@ -127,6 +127,26 @@ def test_context_tree_codes_are_probabilities(documents):
     assert np.allclose((2.0 ** -tree.bits.reshape(-1, 256)).sum(1), 1, atol=1e-4)
 
 
+def test_rare_long_contexts_have_their_own_estimates(spark, monkeypatch):
+    # made up: the digit after "abcd" depends on the letter before it
+    rng = random.Random(4)
+    docs = [(i, "".join(rng.choices("mnopqrstuvwxyz ", k=900)) + " xabcd1 yabcd2 m") for i in range(80)] + [(100, "xabcd1 "), (101, "xabcd2 ")]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    got = by_id(language_scores(docs, F.col("doc_id") < 100), "score")
+    assert got[100] > got[101] + 1
+    monkeypatch.setattr("tablework.llm.context_tree.FREQUENT_GRAMS", 50)  # most sequences are joined
+    assert by_id(language_scores(docs, F.col("doc_id") < 100), "score") == pytest.approx(got)
+
+
+def test_long_estimates_are_probabilities():
+    from tablework.llm import context_tree as ct
+
+    tree = ct.Tree([np.zeros(1, np.int64)] + [np.empty(0, np.int64)] * 3, [np.ones((1, 256))] + [np.empty((0, 256))] * 3)
+    keys = (np.arange(3)[:, None] * 256 + np.arange(256)).ravel()
+    bits = ct.long_estimates(tree, keys, np.where(keys % 7 == 0, keys, 0))
+    assert np.allclose((2.0 ** -bits.reshape(3, 256)).sum(1), 1)
+
+
 def test_grades_hold_out(spark):
     rng = random.Random(8)  # invented words; "zug", "vex" stand for insults and "%%" for markup junk
     words = ["".join(rng.choices("abcdefgh", k=4)) for _ in range(400)]
