@@ -108,8 +108,8 @@ def grouped_transpose(df: DataFrame, keys: list[str], measures: list[str], group
     """Sum ``measures`` by ``keys``, with measures as rows.
 
     With ``groups``, a list of key values, there is one row per measure and one column per group, named by joining its
-    values; groups without rows are NULL, and other groups are left out.  Two groups whose names would be equal are
-    refused.  Without ``groups`` the rows are ``measure``, the keys and ``value``, for any number of groups.
+    values; groups without rows are NULL, and a group that isn't listed is an error.  Two groups whose names would be
+    equal are refused.  Without ``groups`` the rows are ``measure``, the keys and ``value``, for any number of groups.
     """
     sums = df.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
     long = sums.unpivot(keys, measures, "measure", "value")
@@ -125,7 +125,10 @@ def grouped_transpose(df: DataFrame, keys: list[str], measures: list[str], group
             same = same & F.col(k).eqNullSafe(F.lit(v))
         return same
 
-    return long.groupBy("measure").agg(*[F.max(F.when(is_group(g), F.col("value"))).alias(n) for g, n in zip(groups, names)])
+    unlisted = F.raise_error(F.concat(F.lit("group not listed: "), F.to_json(F.struct(*keys))))
+    nth = F.coalesce(*[F.when(is_group(g), F.lit(i)) for i, g in enumerate(groups)], unlisted)
+    return long.select("measure", "value", nth.alias("nth")).groupBy("measure").agg(
+        *[F.max(F.when(F.col("nth") == i, F.col("value"))).alias(n) for i, n in enumerate(names)])
 
 
 def one_hot(df: DataFrame, column: str, categories: list | None = None, prefix: str | None = None) -> DataFrame:

@@ -292,7 +292,7 @@ FROM orders JOIN customer ON o_custkey = c_custkey
 # --- grouped_transpose ------------------------------------------------------------------
 
 LINE_MEASURES = ["l_quantity", "l_extendedprice", "l_discount"]
-LINE_GROUPS = [(flag, status) for flag in "ANR" for status in "FO"]
+LINE_GROUPS = [(flag, status) for flag in (*"ANR", None) for status in (*"FO", None)]
 
 
 def grouped_transpose(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -140,6 +140,18 @@ def test_transpose_of_many_and_of_like_named_groups(spark):
     with pytest.raises(ValueError):
         grouped_transpose(pairs, ["x", "y"], ["v"], groups)
     assert tuple(grouped_transpose(pairs, ["x", "y"], ["v"], groups, "|").first())[1:] == (1, 2, 4)
+    with pytest.raises(Exception, match="group not listed"):
+        grouped_transpose(pairs, ["x", "y"], ["v"], groups[:2], "|").collect()
+
+
+def test_line_sums_include_missing_flags(spark, tmp_path):
+    from tablework.plans.analyses import grouped_transpose
+
+    lines = [("A", "F", 1.0), (None, "F", 2.0), ("R", None, 4.0), (None, None, 8.0)]
+    lines = spark.createDataFrame(lines, "l_returnflag string, l_linestatus string, l_quantity double")
+    lines.selectExpr("*", "l_quantity AS l_extendedprice", "l_quantity AS l_discount").write.parquet(str(tmp_path / "lineitem.parquet"))
+    for row in grouped_transpose(spark, str(tmp_path)).collect():
+        assert (row.A_F, row.null_F, row.R_null, row.null_null, row.N_O) == (1, 2, 4, 8, None)
 
 
 def test_salted_join_equals_plain_join(spark):
