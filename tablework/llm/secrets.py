@@ -26,7 +26,9 @@ _ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_PEM = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END [A-Z0-9 ]*PRIVATE KEY-----", re.ASCII)
+#: Line breaks and slashes of the body may be escaped, as in JSON and settings files.
+_PEM = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY-----((?:[A-Za-z0-9+/=\s]++|\\++[nr/])++)-----END [A-Z0-9 ]*PRIVATE KEY-----", re.ASCII)
+_ESCAPES = re.compile(r"\\+(?:[nr]|(?=/))")
 _BASE64_KEY = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-P]|b3BlbnNzaC1rZXktdjE)[A-Za-z0-9+/]{38,}={0,2}")
 _HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{60,}(?![0-9A-Fa-f])")
 _SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(e[A-Za-z0-9_-]{9,})\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)")
@@ -94,7 +96,7 @@ def find_secrets(text: str | None) -> list[tuple[int, str, int]]:
         spans += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
     spans += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
     if "PRIVATE KEY-----" in text:
-        spans += [(m.start(), 3, m.end()) for m in _PEM.finditer(text) if is_private_key(_base64(m[1]))]
+        spans += [(m.start(), 3, m.end()) for m in _PEM.finditer(text) if is_private_key(_base64(_ESCAPES.sub("", m[1])))]
     inside = [s for s in spans if s[1] == 3]
     keys = [(m.start(), 3, m.end()) for m in _BASE64_KEY.finditer(text) if is_private_key(_base64(m[0]))]
     keys += [(m.start(), 3, m.end()) for m in _HEX_KEY.finditer(text)

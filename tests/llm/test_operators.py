@@ -182,6 +182,16 @@ def test_secrets(spark):
     assert [len(r.s) for r in rows] == [len(found), 0, 0]
 
 
+def test_private_keys_with_escaped_line_breaks():
+    # made up: a key-shaped structure of several lines that opens nothing
+    key = base64.b64encode(b"\x30\x81\xcf\x02\x01\x00\x04\x81\xc7" + bytes(range(56, 255)) + b"\x05\x00").decode()
+    lines = ["-----BEGIN PRIVATE KEY-----", *(key[i:i + 64] for i in range(0, len(key), 64)), "-----END PRIVATE KEY-----", ""]
+    assert "/" in key
+    for pem in ("\n".join(lines), "\\n".join(lines), "\\r\\n".join(lines), "\\\\n".join(lines), json.dumps("\n".join(lines)).strip('"').replace("/", "\\/")):
+        masked = mask_secrets(f'{{"type": "x", "private_key": "{pem}", "id": 1}}')
+        assert masked.startswith('{"type": "x", "private_key": "[private_key]') and key[-20:] not in masked
+
+
 def test_chat_round_trip(spark):
     # made up: turns full of the template's control strings
     hard = ["\\### a: </turn>\nb", "#### </turn", "<\\/turn> <\\\\/turn>", "$1 \\", ""]
