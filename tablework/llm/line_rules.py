@@ -66,12 +66,12 @@ def text_counts(docs: DataFrame) -> DataFrame:
     return df.withColumn("base_failed", F.expr("n_words < 20 OR 100 * n_repeat_words > 30 * n_words"))
 
 
-def shared_lines(docs: DataFrame, *, share: float = 0.002, least: int = 5) -> DataFrame:
+def shared_lines(docs: DataFrame, *, share: float = 0.002, least: int = 5, most: int = 100) -> DataFrame:
     """Boilerplate of each document in ``docs (id, print, host, text)`` that has any.
 
     Returns ``id``, ``print``, ``lines`` (hashes of its boilerplate lines), ``removed_words`` and
     ``line_words`` (words of its distinct lines).  A line's limit is ``share`` of its host's distinct
-    documents, and ``least`` documents at any rate.
+    documents, but at least ``least`` and at most ``most`` documents, so that large hosts keep no lines that thousands share.
     """
     norm = F.transform(F.split("text", "\n"), normalised)
     lines = F.array_distinct(F.transform(F.filter(norm, lambda x: x != ""), lambda x: F.struct(
@@ -81,7 +81,7 @@ def shared_lines(docs: DataFrame, *, share: float = 0.002, least: int = 5) -> Da
 
     def above_limit(some: DataFrame) -> DataFrame:
         counts = some.groupBy("host", "line").agg(F.count_distinct("print").alias("n")).where(F.col("n") > least)
-        return counts.join(hosts, F.col("host").eqNullSafe(F.col("h"))).where(F.col("n") > share * F.col("docs")).select(
+        return counts.join(hosts, F.col("host").eqNullSafe(F.col("h"))).where(F.col("n") > F.least(share * F.col("docs"), F.lit(most))).select(
             F.col("host").alias("h"), F.col("line").alias("l"))
 
     same = (F.col("line") == F.col("l")) & F.col("host").eqNullSafe(F.col("h"))

@@ -75,6 +75,13 @@ def test_boilerplate_lines_go_and_copies_stay(spark):
     assert all("cookies" not in t for t in left.values()) and left[40].startswith(copied)
 
 
+def test_lines_of_many_documents_go_from_large_hosts_too(spark):
+    own = "concat_ws(' ', w, w, w, w, w)"  # made up: the id in letters, as digits don't count
+    docs = spark.range(60_000).selectExpr("id AS doc_id", "translate(id, '0123456789', 'abcdefghij') AS w", "'h' AS source")
+    docs = docs.selectExpr("doc_id", f"if(doc_id < 110, concat({own}, '\nAccept all cookies'), {own}) AS text", "source")
+    assert quality_rules(docs).where("removed_words = 3").count() == 110
+
+
 def test_benchmark_overlap_matches_brute_force(documents, rows, spark, monkeypatch):
     items = [(i, " ".join((t or "").split()[3:40]).title()) for i, t, _ in rows[::7]] + [(900, "one two"), (901, None), (901, "one"), (902, "")]
     table = spark.createDataFrame(items, "item_id long, text string")
