@@ -29,8 +29,8 @@ def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return _without(docs, near_duplicates(docs).where("NOT kept"))
+    """Keep one document of each group of near-duplicates, and one row of those that repeat an id, or have none, and a text."""
+    return _without(docs, near_duplicates(docs).where("NOT kept")).dropDuplicates(["doc_id", "text"])
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

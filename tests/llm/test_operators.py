@@ -82,6 +82,14 @@ def test_lines_of_many_documents_go_from_large_hosts_too(spark):
     assert quality_rules(docs).where("removed_words = 3").count() == 110
 
 
+def test_repeated_rows_stay_once(spark):
+    from corpus_pipeline import near_copies
+
+    rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "g h i j k l"), (None, "g h i j k l"), (None, "m n o p q r"), (2, "s t u v w x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(str, map(tuple, near_copies(spark, docs, "").collect()))) == sorted(map(str, set(rows)))
+
+
 def test_benchmark_overlap_matches_brute_force(documents, rows, spark, monkeypatch):
     items = [(i, " ".join((t or "").split()[3:40]).title()) for i, t, _ in rows[::7]] + [(900, "one two"), (901, None), (901, "one"), (902, "")]
     table = spark.createDataFrame(items, "item_id long, text string")
