@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from tablework.llm.context_tree import language_scores
 from tablework.llm.decontamination import benchmark_overlap
+from tablework.llm.fill_in_middle import fill_in_middle, original_text
 from tablework.llm.grades import fit_grades, graded
 from tablework.llm.licenses import license_scan
 from tablework.llm.line_rules import quality_rules
 from tablework.llm.mixing import mixing_plan
 from tablework.llm.near_duplicates import near_duplicates
+from tablework.llm.repeated_passages import without_repeated_passages
 from tablework.llm.secrets import secret_spans
+from tablework.llm.vector_codes import label_errors, vector_codes
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -76,3 +79,23 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     return found.select("doc_id", *map(count, base), F.sha2(places(F.filter("spans", lambda s: s["kind"].isin(*base))), 256).alias("base_sha256"),
                         places("spans").alias("spans"))
+
+
+def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is cut and rearranged for fill-in-the-middle training, with digests of the output and of the text read back from it."""
+    out = fill_in_middle(_table(spark, tables_dir, "documents"))
+    return out.select(F.col("id").alias("doc_id"), F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(original_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A four-byte code for every usable embedding, and how far it is from the vector."""
+    codes, books = vector_codes(_table(spark, tables_dir, "embeddings"), label_column="label")
+    code = F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    return label_errors(codes).select(F.col("id").alias("vec_id"), code.alias("code"), "error", "label_error", F.lit(books.digest() if books else None).alias("codebooks_sha256"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document stand in passages that occur elsewhere too, with a digest of its other words."""
+    out = without_repeated_passages(_table(spark, tables_dir, "documents"))
+    return out.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -19,6 +19,7 @@ SLICE_BYTES = 1 << 19
 
 _BYTE = np.arange(256)
 LOWER = np.where((_BYTE >= 65) & (_BYTE <= 90), _BYTE + 32, _BYTE).astype(np.uint8)
+AS_IS = _BYTE.astype(np.uint8)
 #: Bytes of words that only blanks and line breaks separate.
 SPACED = ~((_BYTE == 32) | ((_BYTE >= 9) & (_BYTE <= 13)))
 #: Bytes of words made of digits, lower-case letters and anything outside ASCII.
@@ -53,7 +54,7 @@ class Words:
 
     Text ``i`` is row ``first_row + i`` of its column and has the words
     ``bounds[i]`` up to ``bounds[i + 1]``; ``starts`` and ``ends`` are byte
-    positions in ``data``, the lower-cased texts one after the other.
+    positions in ``data``, the texts one after the other (lower-cased, unless asked otherwise).
     """
 
     first_row: int
@@ -74,8 +75,8 @@ class Words:
         return mix((sums[self.ends] - sums[self.starts]) * inverses[self.starts])
 
 
-def slices(column: pa.Array, step: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """First row, lower-cased bytes and text bounds of each slice; a null text is empty."""
+def slices(column: pa.Array, step: int = SLICE_BYTES, case: np.ndarray = LOWER) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """First row, bytes (each replaced by ``case``) and text bounds of each slice; a null text is empty."""
     if not len(column):
         return
     column = pc.fill_null(column.cast(pa.large_binary()), b"")
@@ -85,13 +86,13 @@ def slices(column: pa.Array, step: int = SLICE_BYTES) -> Iterator[tuple[int, np.
     first = 0
     while first < len(column):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + step, "right")) - 1)
-        yield first, LOWER[data[offsets[first]:offsets[last]]], offsets[first:last + 1] - offsets[first]
+        yield first, case[data[offsets[first]:offsets[last]]], offsets[first:last + 1] - offsets[first]
         first = last
 
 
-def words(column: pa.Array, alphabet: np.ndarray = SPACED) -> Iterator[Words]:
-    """The words of every text of a column: longest runs of bytes in ``alphabet`` after lower-casing A-Z."""
-    for first, data, offsets in slices(column):
+def words(column: pa.Array, alphabet: np.ndarray = SPACED, case: np.ndarray = LOWER) -> Iterator[Words]:
+    """The words of every text of a column: longest runs of bytes in ``alphabet`` after lower-casing A-Z (``AS_IS``: unchanged)."""
+    for first, data, offsets in slices(column, case=case):
         inside = alphabet[data]
         opens, closes = inside.copy(), inside.copy()
         opens[1:] &= ~inside[:-1]

@@ -1,6 +1,7 @@
 """Plain-Python versions of what the text operators count."""
 
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -82,3 +83,49 @@ def base_secrets(text):
     spans += [(m.start(), 2, m.end()) for m in re.finditer(r"[0-9a-f]+", text) if len(m[0]) >= 24]
     names = ("assign", "access", "hex")
     return [(s, names[k], e) for s, k, e in sorted(spans)]
+
+
+def fill_in_middle(key, text):
+    """Form, units, characters of prefix and middle, and the output."""
+    text = text or ""
+    units = re.findall(r"[A-Za-z]+|[^A-Za-z]", text)
+    seed = hashlib.sha256(f"1:{'' if key is None else key}".encode()).hexdigest()
+    h = [int(seed[i:i + 8], 16) for i in range(0, 32, 8)]
+    if not text or any(m in text for m in ("<P>", "<S>", "<M>")) or h[2] % 100 >= 90:
+        return len(units), "plain", None, None, text
+    a, b = sorted(x % (len(units) + 1) for x in h[:2])
+    prefix, middle, suffix = "".join(units[:a]), "".join(units[a:b]), "".join(units[b:])
+    if h[3] % 100 < 20:
+        return len(units), "spm", len(prefix), len(middle), f"<S>{suffix}<P>{prefix}<M>{middle}"
+    return len(units), "psm", len(prefix), len(middle), f"<P>{prefix}<S>{suffix}<M>{middle}"
+
+
+def without_repeats(texts, size=35):
+    """Words, words removed and the text left, for each text."""
+    found = [WORD.findall(t or "") for t in texts]
+    count = Counter(tuple(w[i:i + size]) for w in found for i in range(len(w) - size + 1))
+    out = []
+    for w in found:
+        gone = {j for i in range(len(w) - size + 1) if count[tuple(w[i:i + size])] > 1 for j in range(i, i + size)}
+        out.append((len(w), len(gone), " ".join(x for j, x in enumerate(w) if j not in gone)))
+    return out
+
+
+def vector_codes(rows, parts=4, entries=256, rounds=4):
+    """Codes and errors by id, and the codebooks, comparing everything with everything."""
+    rows = {i: [math.floor(x * 1024) for x in v] for i, v in sorted(rows) if v is not None and all(x is not None and math.isfinite(x) for x in v)}
+    width = len(next(iter(rows.values()))) // parts
+    cut = {i: [v[p * width:(p + 1) * width] for p in range(parts)] for i, v in rows.items()}
+    books = [[cut[i][p] for i in sorted(cut)[:entries]] for p in range(parts)]
+
+    def nearest(p, x):
+        return min((sum((a - b) ** 2 for a, b in zip(x, c)), k) for k, c in enumerate(books[p]))
+
+    for _ in range(rounds):
+        for p in range(parts):
+            members = defaultdict(list)
+            for v in cut.values():
+                members[nearest(p, v[p])[1]].append(v[p])
+            books[p] = [[sum(c) // len(c) for c in zip(*members[k])] if members[k] else old for k, old in enumerate(books[p])]
+    found = {i: [nearest(p, v[p]) for p in range(parts)] for i, v in cut.items()}
+    return {i: ([k for _, k in f], sum(d for d, _ in f)) for i, f in found.items()}, books
