@@ -6,8 +6,8 @@ windows have equal minimisers, so strings only need comparing within the bucket
 
 1. Minimisers are counted.  A window can only repeat if its minimiser occurs twice, so all other strings stay where they are.
 2. The remaining strings travel to their buckets.  Equal strings travel as one, with their number.
-3. A bucket with very many strings (a passage of a third of all documents, between other words each time) is split: its strings are
-   cut into single windows, each with a bucket of its own.
+3. A bucket with very many different strings (a passage of a third of all documents, between other words each time) is split: its
+   strings are cut into single windows, each with a bucket of its own.
 4. In a bucket the windows are sorted by their words, which counts each exactly.
 5. The repeated stretches go back to their documents.
 """
@@ -26,7 +26,7 @@ from tablework.llm.storage import saved
 from tablework.llm.text import AS_IS, Words, mix, words
 
 WINDOW, MINIMISER = 35, 8
-#: Strings in a bucket from which it is split.
+#: Different strings in a bucket from which it is split.
 SPLIT_STRINGS = 2_000
 #: Words that are sorted at once.
 WORDS_PER_SORT = 1 << 20
@@ -102,18 +102,18 @@ def _strings(window: int, part: int) -> Callable:
 
 
 def _single_windows(window: int) -> Callable:
-    """Each window of the strings, with a hash of all its words as its bucket."""
+    """Each window of the strings, with a hash of all its words as its bucket, and the string it is ``of``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for found in words(batch.column("string"), case=AS_IS):
                 keys, first, _ = _runs(found, window, window)
                 text = np.searchsorted(found.bounds, first, "right") - 1
-                rows, at = batch.slice(found.first_row, len(found)), pa.array(text)
+                rows = batch.slice(found.first_row, len(found)).take(pa.array(text))
                 data, starts = _compact(found)
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("id").take(at), rows.column("print").take(at), pc.add(rows.column("first").take(at), pa.array((first - found.bounds[text]).astype(np.int64))),
-                     pa.array(keys.view(np.int64)), _cut(data, starts[first], starts[first + window] - 1)], ["id", "print", "first", "key", "string"])
+                    [rows.column("key"), rows.column("hash"), pa.array((first - found.bounds[text]).astype(np.int64)), pa.array(keys.view(np.int64)),
+                     _cut(data, starts[first], starts[first + window] - 1), rows.column("n")], ["of_key", "of_hash", "first", "key", "string", "n"])
 
     return run
 
@@ -205,19 +205,22 @@ def without_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_c
     keys = saved(docs.mapInArrow(_minimisers(window, minimiser), f"id {kind}, print bigint, keys array<bigint>").where("size(keys) > 0"), "minimisers")
     often = keys.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     wanted = keys.select("id", "print", F.explode(F.array_distinct("keys")).alias("key")).join(often, "key").groupBy("id", "print").agg(F.collect_set("key").alias("often"))
-    layout = f"id {kind}, print bigint, first bigint, key bigint, string binary"
-    strings = saved(docs.join(wanted, same(wanted)).select(docs["id"], docs["print"], "text", "often").mapInArrow(_strings(window, minimiser), layout), "strings")
-
-    large = saved(strings.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > split_strings).select("key"), "large_buckets")
-    cut = strings.join(large, "key", "left_semi").select(*strings.columns).mapInArrow(_single_windows(window), layout)
-    placed = strings.join(large, "key", "left_anti").select(*strings.columns).unionByName(cut).withColumn("hash", F.xxhash64("string"))
-    buckets = placed.groupBy("key", "hash", "string").agg(F.count("*").alias("n"))
+    strings = saved(docs.join(wanted, same(wanted)).select(docs["id"], docs["print"], "text", "often").mapInArrow(
+        _strings(window, minimiser), f"id {kind}, print bigint, first bigint, key bigint, string binary").withColumn("hash", F.xxhash64("string")), "strings")
+
+    unique = saved(strings.groupBy("key", "hash", "string").agg(F.count("*").alias("n")), "unique_strings")
+    large = saved(unique.groupBy("key").agg(F.count("*").alias("strings")).where(F.col("strings") > split_strings).select("key"), "large_buckets")
+    single = unique.join(large, "key", "left_semi").select(*unique.columns).mapInArrow(
+        _single_windows(window), "of_key bigint, of_hash bigint, first bigint, key bigint, string binary, n bigint").withColumn("hash", F.xxhash64("string"))
+    buckets = unique.join(large, "key", "left_anti").select(*unique.columns).unionByName(single.groupBy("key", "hash", "string").agg(F.sum("n").alias("n")))
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    found = buckets.repartition(n, "key").sortWithinPartitions("key").mapInArrow(_repeated(window), "key bigint, hash bigint, spans array<struct<a: bigint, b: bigint>>")
-    found = saved(found, "repeated")
-    spans = placed.select("id", "print", "first", "key", "hash").join(found, ["key", "hash"]).select(
-        "id", "print", F.explode("spans").alias("s"), "first").select("id", "print", F.struct((F.col("first") + F.col("s.a")).alias("a"), (F.col("first") + F.col("s.b")).alias("b")).alias("s"))
-    spans = spans.groupBy("id", "print").agg(F.collect_set("s").alias("spans"))
+    found = saved(buckets.repartition(n, "key").sortWithinPartitions("key").mapInArrow(
+        _repeated(window), "key bigint, hash bigint, spans array<struct<a: bigint, b: bigint>>"), "repeated")
+
+    moved = F.transform("spans", lambda s: F.struct((F.col("first") + s["a"]).alias("a"), (F.col("first") + s["b"]).alias("b")))
+    of_split = single.select("of_key", "of_hash", "first", "key", "hash").join(found, ["key", "hash"]).groupBy("of_key", "of_hash").agg(F.flatten(F.collect_set(moved)).alias("spans"))
+    spans = strings.select("id", "print", "first", "key", "hash").join(found.unionByName(of_split.withColumnsRenamed({"of_key": "key", "of_hash": "hash"})), ["key", "hash"])
+    spans = spans.groupBy("id", "print").agg(F.flatten(F.collect_set(moved)).alias("spans"))
     marked = docs.join(spans, same(spans), "left").select(
         docs["id"], "text", F.coalesce("spans", F.array().cast("array<struct<a: bigint, b: bigint>>")).alias("spans"))
     return marked.mapInArrow(_without_spans, f"id {kind}, n_words bigint, n_removed bigint, kept binary").withColumn("kept", F.col("kept").cast("string"))
