@@ -1,9 +1,9 @@
 """Quality rules: word and repetition counts per document, and lines that many documents share.
 
-Lines are normalised and hashed, and each host's distinct documents are counted per line.  A line
-above the limit is boilerplate if it also stands in that many documents that are mostly their own
-text; lines that only the members of a group of copies share are left to deduplication.  Boilerplate
-is removed, and documents that consist mostly of it are rejected.
+Lines are normalised and hashed, and each host's distinct documents are counted per line.  A line of
+more documents than the limit is boilerplate.  It is removed from all of them, and documents that
+consist mostly of such lines are rejected; so are the members of a group of edited copies with more
+members than the limit, as nothing tells them from pages of one template.
 
 Everything is built from SQL functions.  Counts are partial aggregates, so a line or host holding a
 third of all rows costs one row per task.
@@ -69,30 +69,21 @@ def text_counts(docs: DataFrame) -> DataFrame:
 def shared_lines(docs: DataFrame, *, share: float = 0.002, least: int = 5, most: int = 100) -> DataFrame:
     """Boilerplate of each document in ``docs (id, print, host, text)`` that has any.
 
-    Returns ``id``, ``print``, ``lines`` (hashes of its boilerplate lines), ``removed_words`` and
-    ``line_words`` (words of its distinct lines).  A line's limit is ``share`` of its host's distinct
-    documents, but at least ``least`` and at most ``most`` documents, so that large hosts keep no lines that thousands share.
+    Returns ``id``, ``print``, ``removed`` (for each line whether it is boilerplate), ``removed_words`` and ``line_words``
+    (of all lines).  A line's limit is ``share`` of its host's distinct documents, but at least ``least`` and at most
+    ``most`` documents, so that large hosts keep no lines that thousands share.
     """
-    norm = F.transform(F.split("text", "\n"), normalised)
-    lines = F.array_distinct(F.transform(F.filter(norm, lambda x: x != ""), lambda x: F.struct(
-        F.xxhash64(x).alias("line"), F.size(F.split(x, " ")).alias("words"))))
-    rows = saved(docs.select("id", "print", "host", F.explode(lines).alias("x")).select("id", "print", "host", "x.*").distinct(), "lines")
+    lines = F.transform(F.split("text", "\n"), lambda x: normalised(x))
+    lines = F.transform(lines, lambda x: F.struct(F.when(x != "", F.xxhash64(x)).alias("line"), F.when(x != "", F.size(F.split(x, " "))).otherwise(0).alias("words")))
+    rows = saved(docs.select("id", "print", "host", F.posexplode(lines).alias("at", "x")).select("id", "print", "host", "at", "x.*").distinct(), "lines")
     hosts = docs.groupBy("host").agg(F.count_distinct("print").alias("docs")).select(F.col("host").alias("h"), "docs")
-
-    def above_limit(some: DataFrame) -> DataFrame:
-        counts = some.groupBy("host", "line").agg(F.count_distinct("print").alias("n")).where(F.col("n") > least)
-        return counts.join(hosts, F.col("host").eqNullSafe(F.col("h"))).where(F.col("n") > F.least(share * F.col("docs"), F.lit(most))).select(
-            F.col("host").alias("h"), F.col("line").alias("l"))
-
-    same = (F.col("line") == F.col("l")) & F.col("host").eqNullSafe(F.col("h"))
+    counts = rows.where("line IS NOT NULL").groupBy("host", "line").agg(F.count_distinct("print").alias("n")).where(F.col("n") > least)
+    boilerplate = counts.join(hosts, F.col("host").eqNullSafe(F.col("h"))).where(F.col("n") > F.least(share * F.col("docs"), F.lit(most))).select("h", F.col("line").alias("l"))
     often = F.col("l").isNotNull()
-    per_doc = saved(rows.join(above_limit(rows), same, "left").groupBy("id", "print", "host").agg(
-        F.sum("words").alias("line_words"), F.sum(F.when(often, F.col("words")).otherwise(0)).alias("often_words"),
-        F.collect_list(F.when(often, F.struct("line", "words"))).alias("often")).where("often_words > 0"), "frequent_lines")
-    spread = per_doc.select("id", "print", "host", "line_words", "often_words", F.explode("often").alias("x")).select("*", "x.*").drop("x")
-    boilerplate = above_limit(spread.where("2 * often_words <= line_words"))
-    return (spread.join(boilerplate, same).groupBy("id", "print").agg(
-        F.collect_list("line").alias("lines"), F.sum("words").alias("removed_words"), F.first("line_words").alias("line_words")))
+    marked = rows.join(boilerplate, (F.col("line") == F.col("l")) & F.col("host").eqNullSafe(F.col("h")), "left")
+    return marked.groupBy("id", "print").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("at", often.alias("removed")))), lambda x: x["removed"]).alias("removed"),
+        F.sum(F.when(often, F.col("words")).otherwise(0)).alias("removed_words"), F.sum("words").alias("line_words")).where("removed_words > 0")
 
 
 def _inputs(docs: DataFrame, id_column: str, text_column: str, host_column: str) -> DataFrame:
@@ -114,7 +105,7 @@ def quality_rules(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     with a NULL host are a host of their own; exact copies count as one document.  Other columns are ignored.
     """
     rows = _inputs(docs, id_column, text_column, host_column)
-    shared = shared_lines(rows, **limits).drop("lines")
+    shared = shared_lines(rows, **limits).drop("removed")
     # repeated rows (same id and text) meet one row of shared
     joined = text_counts(rows).alias("d").join(shared.alias("s"), _same_document("d", "s"), "left")
     emptied = F.coalesce(F.col("removed_words") > depleted * F.col("line_words"), F.lit(False))
@@ -127,14 +118,14 @@ def clean_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """The documents that pass the rules, with all their columns and without boilerplate lines."""
     rows = docs.select("*", F.xxhash64(F.col(text_column)).alias("_print"))
     inputs = _inputs(docs, id_column, text_column, host_column)
-    shared = shared_lines(inputs, **limits).select(F.col("id").alias("_id"), F.col("print").alias("_of"), "lines", "removed_words", "line_words")
-    shared = shared.select("_id", "_of", F.struct("lines", (F.col("removed_words") > depleted * F.col("line_words")).alias("emptied")).alias("_found"))
+    shared = shared_lines(inputs, **limits).select(F.col("id").alias("_id"), F.col("print").alias("_of"), "removed", "removed_words", "line_words")
+    shared = shared.select("_id", "_of", F.struct("removed", (F.col("removed_words") > depleted * F.col("line_words")).alias("emptied")).alias("_found"))
     # saved first: a filter on the counts would be pushed below them and repeat their work for every word
     counts = saved(text_counts(inputs).select("id", "print", "base_failed"), "counts")
     failed = counts.where("base_failed").select(F.col("id").alias("_id"), F.col("print").alias("_of"), F.lit(True).alias("_failed")).distinct()
     verdicts = saved(shared.join(failed, ["_id", "_of"], "full"), "verdicts")
     text = F.col(text_column)
-    left = F.array_join(F.filter(F.split(text, "\n"), lambda line: ~F.array_contains("_found.lines", F.xxhash64(normalised(line)))), "\n")
+    left = F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.get("_found.removed", i)), "\n")
     joined = rows.join(verdicts, F.col(id_column).eqNullSafe(F.col("_id")) & (F.col("_print") == F.col("_of")), "left")
     joined = joined.where("_failed IS NULL AND NOT coalesce(_found.emptied, false)")
     return joined.withColumn(text_column, F.when(F.col("_found").isNotNull(), left).otherwise(text)).select(*docs.columns)

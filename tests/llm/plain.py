@@ -25,6 +25,23 @@ def quality(text):
             len(words) < 20 or 100 * len(repeated) > 30 * len(words))
 
 
+def without_shared_lines(docs, share=0.002, least=5, most=100, depleted=0.7):
+    """Words removed, whether the rules keep it and the text left, by id, for rows of id, text and host."""
+    norm = lambda line: re.sub(r"[\x20\x09-\x0D0-9]+", " ", line.lower()).strip(" ")
+    texts, holders = defaultdict(set), defaultdict(set)
+    for _, text, host in docs:
+        texts[host].add(text)
+        for line in (text or "").split("\n"):
+            holders[host, norm(line)].add(text)
+    out = {}
+    for doc, text, host in docs:
+        limit = max(least, min(share * len(texts[host] - {None}), most))
+        lines = [(x, len(norm(x).split()), norm(x) != "" and len(holders[host, norm(x)]) > limit) for x in (text or "").split("\n")]
+        removed, words = sum(n for _, n, b in lines if b), sum(n for _, n, _ in lines)
+        out[doc] = (removed, not quality(text)[-1] and removed <= depleted * words, "\n".join(x for x, _, b in lines if not b))
+    return out
+
+
 def overlap(docs, items, window=13):
     wanted = defaultdict(set)
     for item, text in items:

@@ -60,19 +60,20 @@ def test_quality_counts_match_brute_force(documents, rows):
     assert got == {i: plain.quality(t) for i, t, _ in rows}
 
 
-def test_boilerplate_lines_go_and_copies_stay(spark):
-    rng = random.Random(5)
+@pytest.mark.parametrize(("menu", "kept"), [(18, 120), (57, 0)])
+def test_menus_go_from_every_page(spark, menu, kept):
+    """Pages of one host with a shared menu and own text, 60 words in all, beside some odd ones."""
+    rng = random.Random(menu)
     own = lambda n: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
-    docs = [(i, f"{own(40)}\nAccept  all cookies {i}\n{own(30)}", "h") for i in range(30)]
-    docs += [(i, "accept all cookies\n" + own(3) + "\n" + "Accept all cookies", "h") for i in range(30, 32)]
-    copied = own(60) + "\n" + own(60)
-    docs += [(i, copied + f"\n{own(2)}", "h") for i in range(40, 60)]
-    docs = spark.createDataFrame(docs, "doc_id long, text string, source string")
-    kept = by_id(quality_rules(docs), "kept")
-    assert all(kept[i] for i in (*range(30), *range(40, 60))) and not kept[30]
-    left = {r.doc_id: r.text for r in clean_documents(docs).collect()}
-    assert set(left) == {i for i, k in kept.items() if k}
-    assert all("cookies" not in t for t in left.values()) and left[40].startswith(copied)
+    shared = [own(3) for _ in range(menu // 3)]
+    docs = [(i, "\n".join([*shared[:4], own(30 - menu // 2), own(30 - menu // 2), f"  {shared[-1].upper()} {i}", *shared[4:-1]]), "h") for i in range(120)]
+    docs += [(200, None, "h"), (201, "", "h"), (202, own(50), None), (203, own(50) + "\n" + shared[0], "other"), (204, own(50) + "\n\n" + shared[0] + "\n" + shared[0], "h")]
+    frame = spark.createDataFrame([*docs, docs[7], docs[-1]], "doc_id long, text string, source string")
+    want = plain.without_shared_lines(docs)
+    assert by_id(quality_rules(frame), "removed_words", "kept") == {i: w[:2] for i, w in want.items()}
+    left = clean_documents(frame).collect()
+    assert {r.doc_id: r.text for r in left} == {i: w[2] for i, w in want.items() if w[1]}
+    assert sum(r.doc_id < 120 for r in left) == (kept + 1 if kept else 0)  # one row is repeated
 
 
 def test_lines_of_many_documents_go_from_large_hosts_too(spark):
