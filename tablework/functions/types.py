@@ -96,7 +96,7 @@ def conform_numeric(c, name: str = "value", src_type: T.DataType | None = None)
 def numeric_text(c) -> Column:
     """Plain text of a DECIMAL(38,9): nine decimals, leading '-', no exponent."""
     col = F.col(c) if isinstance(c, str) else c
-    return col.cast(NUMERIC).cast("string")
+    return F.call_function("format_number", col.cast(NUMERIC), F.lit("0.000000000"))
 
 
 def _drop_null_elements(c: Column, dt: T.DataType) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _c(c) -> Column:
@@ -42,13 +43,13 @@ def ratio_of_sums(df: DataFrame, key: str, numerator: str, denominator: str, ali
                   numerator_alias: str | None = None, denominator_alias: str | None = None) -> DataFrame:
     """Per key: the two sums (NULLs skipped, 0 when all NULL) and their ratio.
 
-    The ratio is NULL when the denominator sum is 0.
+    The sums have the type that Spark gives them, so fractions stay.  The ratio is NULL when the denominator sum is 0.
     """
     na = numerator_alias or numerator
     da = denominator_alias or denominator
     agg = df.groupBy(key).agg(
-        F.coalesce(F.sum(denominator), F.lit(0)).cast("bigint").alias(da),
-        F.coalesce(F.sum(numerator), F.lit(0)).cast("bigint").alias(na),
+        F.coalesce(F.sum(denominator), F.lit(0)).alias(da),
+        F.coalesce(F.sum(numerator), F.lit(0)).alias(na),
     )
     return agg.withColumn(alias, F.try_divide(F.col(na).cast("double"), F.col(da).cast("double")))
 
@@ -56,7 +57,7 @@ def ratio_of_sums(df: DataFrame, key: str, numerator: str, denominator: str, ali
 def describe_columns(df: DataFrame, columns: list[str], accuracy: int = 10_000) -> DataFrame:
     """Count, mean, sample standard deviation, min, quartiles and max per column.
 
-    One aggregate pass over the table; quartiles use ``percentile_approx`` whose
+    ``min`` and ``max`` are whole numbers if all columns are, otherwise doubles.  One aggregate pass over the table; quartiles use ``percentile_approx`` whose
     rank error is at most 1/``accuracy`` of the count, with bounded memory per
     task whatever the table size.
     """
@@ -72,17 +73,18 @@ def describe_columns(df: DataFrame, columns: list[str], accuracy: int = 10_000)
             F.max(col).alias(f"max{i}"),
         ]
     wide = df.agg(*aggs)
+    kind = "bigint" if all(isinstance(df.schema[c].dataType, T.IntegralType) for c in columns) else "double"
     rows = F.array(*[
         F.struct(
             F.lit(c).alias("column_name"),
             F.col(f"n{i}").cast("bigint").alias("count"),
             F.col(f"mean{i}").alias("mean"),
             F.when(F.col(f"n{i}") >= 2, F.col(f"sd{i}")).alias("stddev"),
-            F.col(f"min{i}").cast("bigint").alias("min"),
+            F.col(f"min{i}").cast(kind).alias("min"),
             F.col(f"q{i}")[0].cast("double").alias("p25"),
             F.col(f"q{i}")[1].cast("double").alias("p50"),
             F.col(f"q{i}")[2].cast("double").alias("p75"),
-            F.col(f"max{i}").cast("bigint").alias("max"),
+            F.col(f"max{i}").cast(kind).alias("max"),
         )
         for i, c in enumerate(columns)
     ])
@@ -132,11 +134,13 @@ def grouped_transpose(df: DataFrame, keys: list[str], measures: list[str], group
 
 
 def one_hot(df: DataFrame, column: str, categories: list | None = None, prefix: str | None = None) -> DataFrame:
-    """Add one 0/1 column per value in ``categories``; NULL and other values give all zeros.
+    """Add one 0/1 column per value in ``categories``; NULL gives all zeros, and a value that isn't listed is an error.
 
     Without ``categories`` the rows stay as they are, with ``category`` (the value's text) beside them, for any number of values.
     """
     if categories is None:
         return df.withColumn("category", F.col(column).cast("string"))
     prefix = prefix if prefix is not None else f"{column}_"
-    return df.select("*", *[F.coalesce((F.col(column) == F.lit(v)).cast("int"), F.lit(0)).alias(f"{prefix}{v}") for v in categories])
+    value = F.when(F.col(column).isNull() | F.col(column).isin(categories), F.col(column)).otherwise(
+        F.raise_error(F.concat(F.lit(f"value of {column} not listed: "), F.col(column).cast("string"))).cast(df.schema[column].dataType))
+    return df.select("*", *[F.coalesce((value == F.lit(v)).cast("int"), F.lit(0)).alias(f"{prefix}{v}") for v in categories])

@@ -24,7 +24,7 @@ from tablework.sinks.layout import (
     laid_out,
     with_partition_id,
 )
-from tablework.sinks.tables import create_empty, set_properties, table_properties, write_table
+from tablework.sinks.tables import create_empty, set_properties, stored_name, table_properties, write_table
 from tablework.workspace import quote, sql_text
 
 
@@ -46,8 +46,12 @@ def write_time_partitioned(
     expiration_ms: int | None = None,
     require_partition_filter: bool = False,
     max_records_per_file: int | None = None,
+    replaceable: bool = False,
 ) -> None:
-    """Load ``df`` partitioned by the UTC ``grain`` of ``field``, optionally clustered."""
+    """Load ``df`` partitioned by the UTC ``grain`` of ``field``, optionally clustered.
+
+    A ``replaceable`` table can later have all its rows replaced in one step (``sinks.tables.replace_table``).
+    """
     props = {PROP_FIELD: field, PROP_GRAIN: grain.upper()}
     if cluster_by:
         props[PROP_CLUSTER] = ",".join(cluster_by)
@@ -56,7 +60,7 @@ def write_time_partitioned(
     if require_partition_filter:
         props[PROP_REQUIRE_FILTER] = "true"
     options = {"maxRecordsPerFile": str(max_records_per_file)} if max_records_per_file else None
-    write_table(df, table, mode=mode, options=options, layout=props)
+    write_table(df, table, mode=mode, options=options, layout=props, replaceable=replaceable)
 
 
 def write_ingestion_partitioned(df: DataFrame, table: str, load_time: Column | None = None, grain: str = "DAY",
@@ -83,6 +87,7 @@ def load_partition(df: DataFrame, table: str, pid: str, replace: bool = False) -
     rows empties the partition.
     """
     spark = df.sparkSession
+    table = stored_name(spark, table)
     props = table_properties(spark, table)
     grain = props.get(PROP_GRAIN, "DAY")
     if PROP_INGESTION in props:
@@ -112,6 +117,7 @@ def restate_partitions(df: DataFrame, table: str) -> None:
     Uses dynamic partition overwrite, so only partitions present in ``df`` are rewritten.
     """
     spark = df.sparkSession
+    table = stored_name(spark, table)
     out = laid_out(df, table_properties(spark, table))
     cols = spark.table(table).columns
     # insertInto on a catalog table takes the overwrite mode from the session only (a writer
@@ -127,7 +133,7 @@ def restate_partitions(df: DataFrame, table: str) -> None:
 
 def list_partitions(spark: SparkSession, table: str) -> list[str]:
     """Partition values of a table partitioned on one column (catalog metadata only)."""
-    return [r.partition.split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {quote(table)}").collect()]
+    return [r.partition.split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {quote(stored_name(spark, table))}").collect()]
 
 
 def _partition_start(pid: str, grain: str) -> dt.datetime:
@@ -155,7 +161,7 @@ def expire_partitions(spark: SparkSession, table: str, now: dt.datetime | None =
     ]
     if expired:
         specs = ", ".join(f"PARTITION ({PARTITION_COLUMN}={sql_text(p)})" for p in expired)
-        spark.sql(f"ALTER TABLE {quote(table)} DROP IF EXISTS {specs}")
+        spark.sql(f"ALTER TABLE {quote(stored_name(spark, table))} DROP IF EXISTS {specs}")
     return expired
 
 

@@ -13,13 +13,18 @@ a new table, ``ignore`` does nothing when the table exists.  On top of that:
   one catalog change, so readers see all old or all new rows;
 * ``reconciled_load`` counts the rows sent while writing and fails when the
   stored count differs.
+
+The catalog keeps a location for each partition, so no single change could move a partitioned table to new files.  A table
+made with ``replaceable=True`` is therefore a view, with the table's name, of the version that holds its rows.  Every function
+here works on that version, and a replacement writes another and points the view at it.  Earlier versions stay for readers
+that still hold them, as tables named ``<table>__<id>``, until their owner drops them.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.sinks.layout import COMPUTED, LAYOUT, PARTITION_COLUMN, check_partitioning, folder_columns, is_partitioned, laid_out
@@ -50,19 +55,38 @@ def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 
 
+_SHOWS = "SELECT * FROM "
+
+
+def stored_name(spark: SparkSession, table: str) -> str:
+    """The table that holds the rows of ``table``: itself, or the version that a replaceable table shows."""
+    if spark.catalog.getTable(table).tableType == "VIEW":
+        text = next((r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {quote(table)}").collect() if r.col_name == "View Text"), "")
+        shown = text.removeprefix(_SHOWS).replace("`", "")
+        if shown.startswith(f"{table}__"):
+            return shown
+    return table
+
+
+def show_version(spark: SparkSession, table: str, version: str) -> None:
+    """Let the replaceable ``table`` show ``version``, in one catalog change, with all columns that it has now."""
+    verb = "ALTER" if table_exists(spark, table) else "CREATE"
+    spark.sql(f"{verb} VIEW {quote(table)} AS {_SHOWS}{quote(version)}")
+
+
 def table_properties(spark: SparkSession, table: str) -> dict[str, str]:
-    rows = spark.sql(f"SHOW TBLPROPERTIES {quote(table)}").collect()
+    rows = spark.sql(f"SHOW TBLPROPERTIES {quote(stored_name(spark, table))}").collect()
     return {r.key: r.value for r in rows if not r.key.startswith(_SPARK_PROPERTIES)}
 
 
 def set_properties(spark: SparkSession, table: str, props: dict[str, str]) -> None:
     if props:
         pairs = ", ".join(f"{sql_text(k)}={sql_text(v)}" for k, v in props.items())
-        spark.sql(f"ALTER TABLE {quote(table)} SET TBLPROPERTIES ({pairs})")
+        spark.sql(f"ALTER TABLE {quote(stored_name(spark, table))} SET TBLPROPERTIES ({pairs})")
 
 
 def unset_property(spark: SparkSession, table: str, key: str) -> None:
-    spark.sql(f"ALTER TABLE {quote(table)} UNSET TBLPROPERTIES IF EXISTS ({sql_text(key)})")
+    spark.sql(f"ALTER TABLE {quote(stored_name(spark, table))} UNSET TBLPROPERTIES IF EXISTS ({sql_text(key)})")
 
 
 def create_empty(spark: SparkSession, table: str, schema, fmt: str = "parquet",
@@ -84,11 +108,13 @@ def write_table(
     partition_by: list[str] | None = None,
     options: dict[str, str] | None = None,
     layout: dict[str, str] | None = None,
+    replaceable: bool = False,
 ) -> None:
     """Load ``df`` into ``table`` under a save mode and a create rule.
 
     ``layout`` holds the settings of ``sinks.layout`` for a new or overwritten table.  An append follows the table's own
-    and refuses another partitioning; without ``layout``, an overwrite keeps the table's too.
+    and refuses another partitioning, and columns that the table lacks; without ``layout``, an overwrite keeps the
+    table's too.  ``replaceable`` makes a new table one whose rows an overwrite or ``replace_table`` swaps in one step.
     """
     spark = df.sparkSession
     mode = mode.lower()
@@ -108,6 +134,11 @@ def write_table(
     if layout and is_partitioned(layout):
         kept = {k: v for k, v in kept.items() if k not in LAYOUT}
     settings = kept | (layout or {})
+    if not exists and replaceable or exists and mode == "overwrite" and stored_name(spark, table) != table:
+        version = f"{table}__{uuid.uuid4().hex[:12]}"
+        write_table(df, version, "errorifexists", fmt=fmt, partition_by=partition_by, options=options, layout=settings)
+        show_version(spark, table, version)
+        return
     rows = laid_out(df, settings)
     if is_partitioned(settings):
         folders = [PARTITION_COLUMN]
@@ -121,8 +152,12 @@ def write_table(
 
 
 def insert_rows(rows: DataFrame, table: str, options: dict[str, str] | None = None) -> None:
-    """Append into the existing definition: columns by name, layout as stored."""
+    """Append into the existing definition: columns by name, layout as stored.  Columns that the table lacks are refused."""
+    table = stored_name(rows.sparkSession, table)
     stored = rows.sparkSession.table(table).columns
+    unknown = {c.lower() for c in rows.columns} - {c.lower() for c in stored}
+    if unknown:
+        raise SchemaMismatchError(f"{table} has no columns {sorted(unknown)}; an append that may add them is append_with_evolution")
     rows.select(*[F.col(f"`{c}`") for c in stored]).write.options(**(options or {})).insertInto(table)
 
 
@@ -144,51 +179,81 @@ def write_direct(df: DataFrame, table: str) -> None:
     write_table(df, table)
 
 
-def _table_location(spark: SparkSession, table: str) -> str:
+def table_location(spark: SparkSession, table: str) -> str:
+    """The folder that a table's catalog entry names."""
     for row in spark.sql(f"DESCRIBE TABLE EXTENDED {quote(table)}").collect():
         if row.col_name == "Location":
             return row.data_type
     raise RuntimeError(f"no location for {table}")
 
 
-def replace_table(df: DataFrame, table: str, staging_root: str, fmt: str = "parquet",
+class NotReplaceableError(ValueError):
+    """A partitioned table can only be replaced in one step if it was made replaceable."""
+
+
+def replace_table(df: DataFrame, table: str, staging_root: str | None = None, fmt: str = "parquet",
                   expected_rows: int | None = None, target: str | None = None) -> int:
-    """Replace all rows of an unpartitioned table atomically.
-
-    The new rows go to a fresh location; the stored files are then read back and
-    counted, and compared with ``expected_rows`` (a count of ``df`` by default); only then is the
-    table pointed at the new location with one ``ALTER TABLE ... SET LOCATION``.
-    A failure before that leaves the table on its old files.  Returns the row
-    count.  The old files are left for readers still holding them.  ``target``
-    names the new location (a fresh folder under ``staging_root`` by default).
+    """Replace all rows of a table atomically; returns their number.
+
+    The new rows go to a separate place; the stored files are then read back and counted, and compared with
+    ``expected_rows`` (a count of ``df`` by default); only then does one catalog change swap them in.  A failure
+    before that leaves the table on its old files, and these stay for readers still holding them.
+
+    An unpartitioned table is pointed at the new location, ``target`` (a fresh folder under ``staging_root`` by default).  A
+    replaceable table shows a new version with the same partitioning, clustering and properties.  Other partitioned tables are refused.
     """
     spark = df.sparkSession
     if not table_exists(spark, table):
         raise TableMissingError(f"cannot replace missing table {table}")
-    target = target or f"{staging_root.rstrip('/')}/replace_{uuid.uuid4().hex}"
+    stored = stored_name(spark, table)
+    if stored == table and folder_columns(spark, table):
+        raise NotReplaceableError(f"{table} is partitioned; only tables made with replaceable=True can be replaced in one step")
     if expected_rows is None:
         expected_rows = df.count()
-    df.write.format(fmt).save(target)
-    n_stored = spark.read.format(fmt).load(target).count()
+    if stored != table:
+        version = f"{table}__{uuid.uuid4().hex[:12]}"
+        write_table(df, version, "errorifexists", fmt=fmt, partition_by=folder_columns(spark, stored), layout=table_properties(spark, stored))
+        n_stored = spark.table(version).count()
+    else:
+        target = target or f"{staging_root.rstrip('/')}/replace_{uuid.uuid4().hex}"
+        df.write.format(fmt).save(target)
+        n_stored = spark.read.format(fmt).load(target).count()
     if expected_rows != n_stored:
         raise ReconciliationError(f"replacement stored {n_stored} rows but {expected_rows} were sent")
-    spark.sql(f"ALTER TABLE {quote(table)} SET LOCATION {sql_text(target)}")
-    spark.sql(f"REFRESH TABLE {quote(table)}")
+    if stored != table:
+        show_version(spark, table, version)
+    else:
+        spark.sql(f"ALTER TABLE {quote(table)} SET LOCATION {sql_text(target)}")
+        spark.sql(f"REFRESH TABLE {quote(table)}")
     return n_stored
 
 
+def _counting_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings and tables; what it observes of its writes leaves the caller's session alone."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session
+
+
 def reconciled_load(df: DataFrame, table: str, mode: str = "errorifexists", fmt: str = "parquet") -> tuple[int, int]:
-    """Count the rows to send, write them, then count the rows stored.
+    """Write ``df`` while counting its rows, then count the rows stored.  Returns ``(rows_sent, rows_stored)``.
 
-    The count of rows sent is its own job over the source (a metadata-only count
-    for a plain Parquet scan).  Raises ReconciliationError (after dropping a
-    table it created) when the counts differ.  Returns ``(rows_sent, rows_stored)``.
+    The source is read once: the rows are counted on their way to the files, and the stored ones from the files' own counts.
+    Raises ReconciliationError (after dropping a table it created) when the counts differ.
     """
     spark = df.sparkSession
     existed = table_exists(spark, table)
     before = spark.table(table).count() if existed else 0
-    n_sent = df.count()
-    write_table(df, table, mode=mode, fmt=fmt)
+    name, sent = f"load_{uuid.uuid4().hex}", Observation()
+    df.createGlobalTempView(name)
+    try:
+        rows = _counting_session(spark).table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+        write_table(rows.observe(sent, F.count(F.lit(1)).alias("rows")), table, mode=mode, fmt=fmt)
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+    n_sent = sent.get["rows"]
     spark.sql(f"REFRESH TABLE {quote(table)}")
     n_stored = spark.table(table).count() - (before if mode == "append" else 0)
     if n_sent != n_stored:

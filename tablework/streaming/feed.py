@@ -5,8 +5,8 @@ details).  A body must be a JSON array of objects; each object becomes one
 status row with a fixed schema.  Wrong-typed values (a quoted number, say) and
 missing fields read NULL; extra fields are ignored.  A body that is not such an
 array loads nothing and its file goes to quarantine.  A file name seen before
-loads nothing: the stream drops repeated names with exact streaming state kept
-in the checkpoint.
+loads nothing: the names loaded so far are kept in a table of their own, so the
+stream holds no state that grows with the feed, and its earliest delivery counts.
 """
 
 from __future__ import annotations
@@ -14,9 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql import Window as W
 from pyspark.sql.streaming import StreamingQuery
 
-from tablework.streaming.sinks import replacing_loader, store_batch, stream_name
+from tablework.sinks.tables import table_exists
+from tablework.streaming.sinks import replacing_loader, start_batches, store_batch, stream_name
 
 STATUS_ELEMENT = T.StructType(
     [
@@ -59,30 +61,39 @@ def quarantined(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reports").isNull()).drop("reports", "body")
 
 
-def load_feed(files: DataFrame, status_table: str, quarantine_table: str, checkpoint: str,
-              available_now: bool = True) -> StreamingQuery:
+def first_deliveries(files: DataFrame, order: tuple[str, ...]) -> DataFrame:
+    """The earliest delivery of each file name by ``order``."""
+    at = F.row_number().over(W.partitionBy("file_name").orderBy(*order))
+    return files.withColumn("_nth", at).where("_nth = 1").drop("_nth")
+
+
+def load_feed(files: DataFrame, status_table: str, quarantine_table: str, checkpoint: str, available_now: bool = True,
+              names_table: str | None = None, order: tuple[str, ...] = ("arrived_at", "drop_id")) -> StreamingQuery:
     """Stream uploaded files into a status table and a quarantine table.
 
-    Repeated file names are dropped by streaming state; every micro-batch is
-    stored under the ids of its stream and batch, so a batch replayed after a
-    crash rewrites the same rows and several streams can share the tables.
+    ``names_table`` (``<status_table>_files`` by default) lists the names loaded, with the stream and batch that brought
+    them.  A batch loads the earliest delivery, by ``order``, of the names that no other batch has loaded.  Each table
+    stores a batch once, so a batch replayed after a crash completes what is missing; several streams can share the tables.
     """
-    once = files.dropDuplicates(["file_name"])
+    names_table = names_table or f"{status_table}_files"
+    stream = stream_name(checkpoint)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_bodies(batch).persist()
+        spark = batch.sparkSession
+        new = first_deliveries(batch, order)
+        if table_exists(spark, names_table):
+            others = spark.table(names_table).where((F.col("stream_id") != stream) | (F.col("batch_id") != batch_id))
+            new = new.join(others.select("file_name"), "file_name", "left_anti")
+        parsed = parse_bodies(new).persist()
         try:
-            store_batch(status_rows(parsed), status_table, stream_name(checkpoint), batch_id)
-            store_batch(quarantined(parsed), quarantine_table, stream_name(checkpoint), batch_id)
+            store_batch(status_rows(parsed), status_table, stream, batch_id)
+            store_batch(quarantined(parsed), quarantine_table, stream, batch_id)
+            names = parsed.select("file_name", F.lit(stream).alias("stream_id"), F.lit(batch_id).cast("bigint").alias("batch_id"))
+            store_batch(names, names_table, stream, batch_id)
         finally:
             parsed.unpersist()
 
-    return (
-        once.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-        .foreachBatch(load).trigger(availableNow=True).start()
-        if available_now
-        else once.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(load).start()
-    )
+    return start_batches(files, load, checkpoint, "append", available_now, (status_table, quarantine_table, names_table))
 
 
 def latest_per_station(reports: DataFrame) -> DataFrame:
@@ -107,8 +118,4 @@ def track_latest(files: DataFrame, table: str, checkpoint: str, staging_root: st
     once = files.dropDuplicates(["file_name"])
     latest = latest_per_station(status_rows(parse_bodies(once)))
 
-    writer = latest.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(
-        replacing_loader(table, staging_root))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_batches(latest, replacing_loader(table, staging_root), checkpoint, "complete", available_now, (table,))

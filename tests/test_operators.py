@@ -127,6 +127,15 @@ def test_one_hot_of_named_categories(spark):
     rows = one_hot(df, "k", ["a", "b"]).collect()
     assert [(r.k, r.k_a, r.k_b) for r in rows] == [("a", 1, 0), ("b", 0, 1), (None, 0, 0), ("a", 1, 0)]
     assert [r.category for r in one_hot(df, "k").collect()] == ["a", "b", None, "a"]
+    with pytest.raises(Exception, match="not listed: b"):
+        one_hot(df, "k", ["a"]).collect()
+
+
+def test_summaries_keep_fractions(spark):
+    df = spark.createDataFrame([("a", 0.25, 1.0), ("a", 2.25, 0.5), ("b", 0.75, 0.0)], "k string, n double, d double")
+    row = describe_columns(df, ["n"]).first()
+    assert (row.min, row.max) == (0.25, 2.25)
+    assert {r.k: r.ratio for r in ratio_of_sums(df, "k", "n", "d").collect()} == {"a": 2.5 / 1.5, "b": None}
 
 
 def test_transpose_of_many_and_of_like_named_groups(spark):

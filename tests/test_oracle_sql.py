@@ -2,7 +2,7 @@
 
 import pytest
 
-from tablework.plans import analyses, loads, reads, types
+from tablework.plans import analyses, loads, reads, reports, types
 from tests.oracle import same_result
 
 CASES = [
@@ -33,6 +33,8 @@ CASES = [
     (analyses.query_join, analyses.QUERY_JOIN_SQL),
     (analyses.grouped_ratio, analyses.GROUPED_RATIO_SQL),
     (analyses.pandas_transform, analyses.PANDAS_TRANSFORM_SQL),
+    (reports.work_similarity, reports.WORK_SIMILARITY_SQL),
+    (reports.image_label_trust, reports.IMAGE_LABEL_TRUST_SQL),
     (loads.reconcile_load, loads.RECONCILE_LOAD_SQL),
     (loads.trip_upsert, loads.TRIP_UPSERT_SQL),
     (loads.materialize_query, loads.MATERIALIZE_QUERY_SQL),

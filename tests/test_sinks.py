@@ -182,6 +182,28 @@ def test_append_evolution(spark, ws):
     assert {r.id: r.ratio for r in spark.table(t).collect()} == {0: None, 1: 0.5}
 
 
+def test_append_adds_fields_inside_records(spark, ws):
+    for t, options in ((ws.table("nested"), {}), (ws.table("shown"), {"replaceable": True})):
+        stored = spark.createDataFrame([(1, (1, "x"), [(1,), None], {"k": (1,)}), (2, None, None, None)],
+                                       "id bigint, s struct<a: bigint, b: string>, l array<struct<a: int>>, m map<string, struct<a: int>>")
+        write_table(stored, t, "errorifexists", **options)
+        rows = spark.createDataFrame([(3, (("u", 7), 5), [([(1, "z")], 2)], {"k": (2, True)}), (4, None, [], {})],
+                                     "id int, s struct<c: struct<u: string, v: int>, a: int>, l array<struct<c: array<struct<n: int, z: string>>, a: int>>, m map<string, struct<a: int, w: boolean>>")
+        with pytest.raises(SchemaEvolutionError, match="s.c"):
+            append_with_evolution(rows, t)
+        with pytest.raises(SchemaEvolutionError, match="s.a is bigint"):
+            append_with_evolution(rows.selectExpr("id", "named_struct('a', 'x') AS s"), t, allow_field_addition=True)
+        assert spark.table(t).schema.simpleString() == stored.schema.simpleString() and spark.table(t).count() == 2
+        append_with_evolution(rows, t, allow_field_addition=True)
+        plain = lambda v: [plain(x) for x in v] if isinstance(v, (list, tuple)) else {k: plain(x) for k, x in v.items()} if isinstance(v, dict) else v
+        assert {r.id: plain(tuple(r)[1:]) for r in spark.table(t).collect()} == {
+            1: [[1, "x", None], [[1, None], None], {"k": [1, None]}], 2: [None] * 3,
+            3: [[5, None, ["u", 7]], [[2, [[1, "z"]]]], {"k": [2, True]}], 4: [None, [], {}]}
+        assert {r.id: r.v for r in spark.table(t).select("id", "s.c.v").collect()} == {1: None, 2: None, 3: 7, 4: None}
+        append_with_evolution(stored, t)  # rows without the new fields still fit
+        assert spark.table(t).count() == 6
+
+
 def test_append_relaxation(spark, ws):
     t = ws.table("required")
     create_with_required(spark.createDataFrame([(0, True)], "id bigint, flag boolean"), t, ["flag"])
