@@ -1,14 +1,14 @@
-"""Language-model scores: contexts of bytes, beside a smoothed word model.
+"""Language-model scores: a weighted tree of byte contexts, beside a smoothed word model.
 
-Context tree.  The next byte is coded bit by bit.  Each context (the last 0 to ``DEPTH`` bytes) has a
-Krichevsky-Trofimov estimate for each bit, and a context's weight is half its own estimate and half the
-product of its longer contexts.  All documents to learn from are counted.  The tree names only contexts that
-hold at least one in ``SHARE`` of all bytes, so it can be sent to every task; it is where the estimates start.
+Context tree.  The next byte is coded bit by bit.  At each bit, each context (the last 0 to ``DEPTH`` bytes) has a
+Krichevsky-Trofimov estimate from the bits seen after it.  How well that estimate would have coded them is its evidence, and a
+context's weight is half its own evidence and half the product of the weights of its longer contexts.  A bit's chance is the
+mixture of the estimates of all depths by these weights; a context that was never seen leaves its share to the one before it.
 
-Long contexts.  Every context of ``DEPTH`` to ``REACH`` bytes that was seen ``LEAST`` times has an estimate of its own,
-mixed with that of the next shorter one by the number of different bytes seen after it (Witten-Bell).  These estimates
-are a table that grows with the corpus.  At most ``FREQUENT_GRAMS`` of its rows are sent to every task; the other
-byte sequences of each document are joined to theirs.
+All contexts of the documents to learn from take part, so the model grows with the corpus.  Contexts are worked on in groups that share
+their last ``SHARED`` bytes: once to sum up the evidence for the shorter contexts, of which there are few enough for the driver, and
+once to code every byte sequence that occurs.  At most ``FREQUENT_GRAMS`` of these code lengths are sent to every task; the other
+sequences of each document are joined to theirs.
 
 Word model.  Word counts grow with the corpus.  At most ``FREQUENT_WORDS`` words are so frequent that they
 are sent to every task; the other words of each document are joined to their counts.
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,17 +28,16 @@ from pyspark.sql import functions as F
 from tablework.llm.storage import saved
 from tablework.llm.text import slices, words
 
-DEPTH, SHARE = 3, 8_192
-REACH, LEAST = 5, 32
+DEPTH, SHARED = 5, 3
 FREQUENT_WORDS, FREQUENT_GRAMS = 1_000_000, 4_000_000
-#: Bits between the tree's contexts and the next byte in a byte sequence.
-_BEYOND = 8 * (REACH - DEPTH)
+#: Bits of a byte sequence below the bytes that its group shares.
+_BELOW = 8 * (DEPTH + 1 - SHARED)
 #: Stands for the end of a text among word hashes, and before and after a text among bytes.
 END_WORD, END_BYTE = 0, 0
 
 
 def _grams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte, and one end per text, with the ``REACH`` bytes before it, the nearest highest; bounds of the texts."""
+    """Each byte, and one end per text, with the ``DEPTH`` bytes before it, the nearest highest; bounds of the texts."""
     n = len(bounds) - 1
     ends = bounds[1:] + np.arange(1, n + 1)
     stream = np.full(len(data) + n, END_BYTE, np.uint8)
@@ -45,13 +45,13 @@ def _grams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     inside[ends - 1] = False
     stream[inside] = data
     out, starts = stream.astype(np.uint64), np.concatenate([[0], ends[:-1]])
-    for back in range(1, REACH + 1):
+    for back in range(1, DEPTH + 1):
         before = np.full(len(stream), END_BYTE, np.uint8)
         before[back:] = stream[:-back]
         for j in range(back):  # a text doesn't see the one before it
             at = starts + j
             before[at[at < ends]] = END_BYTE
-        out |= before.astype(np.uint64) << np.uint64(8 * (REACH + 1 - back))
+        out |= before.astype(np.uint64) << np.uint64(8 * (DEPTH + 1 - back))
     return out, np.concatenate([[0], ends])
 
 
@@ -86,123 +86,169 @@ def _log_ratio(n: np.ndarray, small: np.ndarray, start: float) -> np.ndarray:
     return out
 
 
-def _bit_counts(n: np.ndarray) -> np.ndarray:
-    """Zeros and ones at each of the 255 bit positions of a byte tree, from rows of counts of 256 bytes."""
-    return np.concatenate([n.reshape(len(n), 1 << level, 2, 128 >> level).sum(3) for level in range(8)], axis=1)
+def _evidence(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """Log probability that the estimate gives to so many zeros and ones."""
+    return _log_ratio(zeros, _LOG_RISING, 0.5) + _log_ratio(ones, _LOG_RISING, 0.5) - _log_ratio(zeros + ones, _LOG_FACTORIAL, 1.0)
 
 
-def _estimate(n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For rows of byte counts: the log probability of their bits, and the chance of a one next, at each bit position."""
-    zeros, ones = np.moveaxis(_bit_counts(n), -1, 0)
-    both = zeros + ones
-    seen = _log_ratio(zeros, _LOG_RISING, 0.5) + _log_ratio(ones, _LOG_RISING, 0.5) - _log_ratio(both, _LOG_FACTORIAL, 1.0)
-    return seen, (ones + 0.5) / (both + 1)
+def _weight(own: np.ndarray, longer: np.ndarray) -> np.ndarray:
+    return np.logaddexp(own, longer) - math.log(2)
 
 
-class Tree:
-    """A weighted context tree with fixed counts, flattened for scoring.
+@dataclass
+class Chances:
+    """The chance of a one as far as contexts up to some depth decide it.
 
-    ``rest[d]`` gives, for each named context of ``d`` bytes, the counts of the next byte outside the longer named ones.
-    ``leaf`` maps the last three bytes to a row of ``bits``, which holds the code length in bits of each next byte.
+    ``mixed`` is what their estimates contribute, ``left`` the share that longer contexts have, and ``last`` the chance if
+    there are none.
     """
 
-    def __init__(self, contexts: list[np.ndarray], rest: list[np.ndarray]):
-        parents = [np.searchsorted(contexts[d], contexts[d + 1] >> 8) for d in range(DEPTH)]
-        total = [r.copy() for r in rest]
-        for d in range(DEPTH - 1, -1, -1):
-            np.add.at(total[d], parents[d], total[d + 1])
-        weighted, chance_all = _estimate(total[DEPTH])
-        chances, stops = [chance_all], [np.ones_like(chance_all)]
-        for d in range(DEPTH - 1, -1, -1):
-            longer = _estimate(rest[d])[0]
-            np.add.at(longer, parents[d], weighted)
-            own, chance = _estimate(total[d])
-            weighted = np.logaddexp(own, longer) - math.log(2)
-            chances.insert(0, chance)
-            stops.insert(0, np.exp(own - math.log(2) - weighted))
-        self.leaf, rows, first = np.zeros(1 << 8 * DEPTH, np.uint16), [], 0
-        mixed, left = np.zeros((1, 255)), np.ones((1, 255))
-        for d in range(DEPTH + 1):
-            if d:
-                mixed, left = mixed[parents[d - 1]], left[parents[d - 1]]
-            mixed, left = mixed + left * stops[d] * chances[d], left * (1 - stops[d])
-            rows.append(self._code(mixed + left * _estimate(rest[d])[1]))
-            span = 8 * (DEPTH - d)
-            for i, context in enumerate(contexts[d].tolist(), first):
-                self.leaf[context << span:(context + 1) << span] = i
-            first += len(contexts[d])
-        self.bits = np.concatenate(rows).reshape(-1)
-
-    @staticmethod
-    def _code(ones: np.ndarray) -> np.ndarray:
-        """Code lengths of the 256 bytes from the chances of a one at their bit positions."""
-        code = np.zeros((len(ones), 1))
+    mixed: np.ndarray
+    left: np.ndarray
+    last: np.ndarray
+
+    def at(self, rows: np.ndarray) -> Chances:
+        return Chances(self.mixed[rows], self.left[rows], self.last[rows])
+
+    def deeper(self, zeros: np.ndarray, ones: np.ndarray, stop: np.ndarray | float) -> Chances:
+        """With the estimates of the next longer contexts, which take the share ``stop`` of what is left."""
+        seen, own = zeros + ones > 0, (ones + 0.5) / (zeros + ones + 1)
+        last = np.where(seen, self.mixed + self.left * own, self.last)
+        return Chances(np.where(seen, self.mixed + self.left * stop * own, last), np.where(seen, self.left * (1 - stop), 0), last)
+
+
+class ShortContexts:
+    """The chances that contexts shorter than ``SHARED`` bytes give, for each bit of the next byte.
+
+    Bits are numbered by a leading one and the bits before them; a key is the context followed by that number.  ``longer`` sums
+    the log weights of the next longer contexts.
+    """
+
+    def __init__(self, keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray, longer: np.ndarray):
+        levels = []
+        for _ in range(SHARED):
+            own = _evidence(zeros, ones)
+            weight = _weight(own, longer)
+            parents, above = np.unique((keys >> 16 << 8) | (keys & 255), return_inverse=True)
+            levels.append((keys, zeros, ones, np.exp(own - math.log(2) - weight), above))
+            keys, (zeros, ones, longer) = parents, (np.bincount(above, x, len(parents)) for x in (zeros, ones, weight))
+        found = Chances(*(np.full(256, x) for x in (0.0, 1.0, 0.5)))
+        self.levels = []
+        for i, (keys, zeros, ones, stop, above) in enumerate(reversed(levels)):
+            found = (found.at(keys) if i == 0 else found.at(above)).deeper(zeros, ones, stop)
+            self.levels.append((keys, found))
+
+    def chances(self, keys: np.ndarray) -> Chances:
+        """For contexts of ``SHARED - 1`` bytes; one that was never seen has the chance of a shorter one."""
+        out = Chances(*(np.full(len(keys), x) for x in (0.5, 0.0, 0.5)))
+        for depth, (known, found) in enumerate(self.levels):
+            own = (keys >> 8 * (SHARED - depth) << 8) | (keys & 255)
+            at = np.minimum(np.searchsorted(known, own), max(len(known) - 1, 0))
+            hit = known[at] == own if len(known) else np.zeros(len(own), bool)
+            new = found.at(at[hit])
+            out.mixed[~hit], out.left[~hit] = out.last[~hit], 0
+            out.mixed[hit], out.left[hit], out.last[hit] = new.mixed, new.left, new.last
+        return out
+
+
+class LongContexts:
+    """Contexts of ``SHARED`` to ``DEPTH`` bytes: all sequences of some groups, in order, with their counts (0: only to be coded)."""
+
+    def __init__(self, keys: np.ndarray, n: np.ndarray):
+        self.rows, self.counts, self.above = [keys], [n.astype(np.float64)], []
+        for _ in range(DEPTH - SHARED):
+            shorter, above = np.unique((self.rows[0] >> 16 << 8) | (self.rows[0] & 255), return_inverse=True)
+            self.counts.insert(0, np.bincount(above, self.counts[0], len(shorter)))
+            self.rows.insert(0, shorter)
+            self.above.insert(0, above)
+
+    def _bit(self, level: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """By depth, for one bit of the next byte: the place of each row among the contexts with their bits so far, their first rows, zeros and ones."""
+        out = []
+        for rows, n in zip(self.rows, self.counts):
+            so_far = rows >> (8 - level)
+            opens = np.concatenate([[True], so_far[1:] != so_far[:-1]])
+            first = np.flatnonzero(opens)
+            ones = np.add.reduceat(n * ((rows >> (7 - level)) & 1), first)
+            out.append((np.cumsum(opens) - 1, first, np.add.reduceat(n, first) - ones, ones))
+        return out
+
+    def _weights(self, bits: list) -> tuple[np.ndarray, list[np.ndarray | float]]:
+        """Log weights of the shortest contexts, and the share by depth that a context's own estimate has."""
+        stops: list[np.ndarray | float] = [1.0]
+        weight = _evidence(*bits[-1][2:])
+        for d in range(len(bits) - 2, -1, -1):
+            parent = bits[d][0][self.above[d][bits[d + 1][1]]]
+            own = _evidence(*bits[d][2:])
+            weight = _weight(own, np.bincount(parent, weight, len(own)))
+            stops.insert(0, np.exp(own - math.log(2) - weight))
+        return weight, stops
+
+    def _short_keys(self, rows: np.ndarray, level: int) -> np.ndarray:
+        return (rows >> 16 << 8) | (1 << level) | ((rows & 255) >> (8 - level))
+
+    def sums(self) -> tuple[np.ndarray, ...]:
+        """What these contexts add to the shorter ones: keys, zeros, ones and log weights."""
+        parts = []
         for level in range(8):
-            p = ones[:, (1 << level) - 1:(2 << level) - 1]
-            code = np.stack([code - np.log2(1 - p), code - np.log2(p)], -1).reshape(len(ones), 2 << level)
-        return code.astype(np.float32)
-
-    def code_lengths(self, grams: np.ndarray) -> np.ndarray:
-        """Bits that the last byte of each gram takes after the bytes before it."""
-        return self.bits[(self.leaf[grams >> np.uint32(8)].astype(np.uint32) << np.uint32(8)) | (grams & np.uint32(255))]
-
-
-def learn_tree(grams: DataFrame) -> Tree:
-    """Build the tree from ``grams (key, n)``, the counts of byte sequences of the whole corpus."""
-    short = F.shiftright("key", _BEYOND + 8) * 256 + F.col("key").bitwiseAND(255)
-    grams = grams.groupBy(short.alias("key")).agg(F.sum("n").alias("n"))
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    placed = grams.withColumn("depth", F.lit(0))
-    for d in range(1, DEPTH + 1):
-        context = F.shiftright("key", 32 - 8 * d)
-        named = (grams.groupBy(context.alias("named")).agg(F.sum("n").alias("size"))
-                 .where(F.col("size") * SHARE >= total).select("named"))  # at most SHARE rows
-        placed = placed.join(F.broadcast(named), context == F.col("named"), "left").withColumn(
-            "depth", F.col("depth") + F.col("named").isNotNull().cast("int")).drop("named")
-    rows = placed.groupBy("depth", F.expr("shiftright(key, 32 - 8 * depth)").alias("context"), F.col("key").bitwiseAND(255).alias("byte")).agg(
-        F.sum("n").alias("n")).toArrow()
-    depth, context, byte, n = (rows[c].to_numpy() for c in ("depth", "context", "byte", "n"))
-    # a context all of whose longer ones are named has no rows of its own
-    contexts = [np.unique(context[depth >= d] >> (8 * (depth[depth >= d] - d))) if d else np.zeros(1, np.int64) for d in range(DEPTH + 1)]
-    rest = [np.zeros((len(c), 256)) for c in contexts]
-    for d in range(DEPTH + 1):
-        at = depth == d
-        rest[d][np.searchsorted(contexts[d], context[at]), byte[at]] = n[at]
-    return Tree(contexts, rest)
-
-
-def long_estimates(tree: Tree, keys: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """Bits that the last byte of each sequence takes; ``keys`` must hold all sequences that share a context of ``DEPTH`` bytes."""
-    byte = keys & 255
-    chance = 2.0 ** -tree.code_lengths((keys >> (_BEYOND + 8) << 8 | byte).astype(np.uint32))
-    for d in range(DEPTH, REACH + 1):
-        grams, first, which = np.unique(keys >> 8 * (REACH + 1 - d) << 8 | byte, return_index=True, return_inverse=True)
-        seen, shorter = np.bincount(which, n, len(grams)), chance[first]
-        at = np.unique(grams >> 8, return_inverse=True)[1]
-        total, kinds = np.bincount(at, seen)[at], np.bincount(at, seen > 0)[at]
-        chance = np.where(total >= LEAST, (seen + kinds * shorter) / np.maximum(total + kinds, 1), shorter)[which]
-    return -np.log2(chance)
-
-
-def _estimate_batches(sent) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def estimated(keys, n, used):
-            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(used), pa.array(long_estimates(sent.value, keys, n).astype(np.float32))], ["key", "used", "bits"])
+            bits = self._bit(level)
+            parts.append((self._short_keys(self.rows[0][bits[0][1]], level), *bits[0][2:], self._weights(bits)[0]))
+        keys, which = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
+        return keys, *(np.bincount(which, np.concatenate([p[i] for p in parts]), len(keys)) for i in (1, 2, 3))
+
+    def code_lengths(self, short: ShortContexts) -> np.ndarray:
+        """Bits that the last byte of each sequence takes after the others."""
+        total = np.zeros(len(self.rows[-1]))
+        for level in range(8):
+            bits = self._bit(level)
+            stops = self._weights(bits)[1]
+            chances = short.chances(self._short_keys(self.rows[0][bits[0][1]], level))
+            for d, (_, first, zeros, ones) in enumerate(bits):
+                if d:
+                    chances = chances.at(bits[d - 1][0][self.above[d - 1][first]])
+                chances = chances.deeper(zeros, ones, stops[d])
+            one = chances.last[bits[-1][0]]
+            total -= np.log2(np.where((self.rows[-1] >> (7 - level)) & 1, one, 1 - one))
+        return total
 
+
+def _by_group(work: Callable[[np.ndarray, np.ndarray, np.ndarray], pa.RecordBatch]) -> Callable:
+    """Call ``work`` with the keys, counts and uses of whole groups; rows come in order of their keys."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [np.empty(0, np.int64)] * 3
-        for batch in batches:  # in order of their keys; the last context may go on in the next batch
+        for batch in batches:  # the last group may go on in the next batch
             held = [np.concatenate([h, c.to_numpy()]) for h, c in zip(held, batch.columns)]
-            context = held[0] >> (_BEYOND + 8)
-            cut = np.searchsorted(context, context[-1]) if len(context) else 0
+            group = held[0] >> _BELOW
+            cut = np.searchsorted(group, group[-1]) if len(group) else 0
             if cut:
-                yield estimated(*(h[:cut] for h in held))
+                yield work(*(h[:cut] for h in held))
                 held = [h[cut:] for h in held]
         if len(held[0]):
-            yield estimated(*held)
+            yield work(*held)
 
     return run
 
 
+def _summed(keys: np.ndarray, n: np.ndarray, used: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in LongContexts(keys, n).sums()], ["key", "zeros", "ones", "longer"])
+
+
+def code_lengths(grams: DataFrame) -> DataFrame:
+    """``key``, ``used`` and ``bits`` of each byte sequence in ``grams (key, n, used)``, which learns from the counts ``n``."""
+    context = grams.sparkSession.sparkContext
+    groups = grams.repartition(F.shiftright("key", _BELOW)).sortWithinPartitions("key")
+    sums = groups.mapInArrow(_by_group(_summed), "key bigint, zeros double, ones double, longer double").where("zeros + ones > 0")
+    # at most 255 rows for each pair of bytes
+    short = sums.groupBy("key").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "longer")]).toArrow().sort_by("key")
+    sent = context.broadcast(ShortContexts(*(short[c].to_numpy() for c in ("key", "zeros", "ones", "longer"))))
+
+    def coded(keys: np.ndarray, n: np.ndarray, used: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(used), pa.array(LongContexts(keys, n).code_lengths(sent.value).astype(np.float32))], ["key", "used", "bits"])
+
+    return groups.mapInArrow(_by_group(coded), "key bigint, used bigint, bits float")
+
+
 def _score(model) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gram_keys, gram_bits, keys, logs = model.value
@@ -262,9 +308,7 @@ def language_scores(docs: DataFrame, learn_from: Column, id_column: str = "doc_i
 
     context = docs.sparkSession.sparkContext
     grams = counts.where("kind = 0").select("key", "n", "used")
-    tree = context.broadcast(learn_tree(grams.where("n > 0")))
-    estimates = saved(grams.repartition(F.shiftright("key", _BEYOND + 8)).sortWithinPartitions("key")
-                      .mapInArrow(_estimate_batches(tree), "key bigint, used bigint, bits float"), "estimates")
+    estimates = saved(code_lengths(grams), "estimates")
     used = estimates.agg(F.sum("used")).first()[0] or 0
     often = F.col("used") * FREQUENT_GRAMS >= used
     sequences = estimates.where(often).toArrow().sort_by("key")  # at most FREQUENT_GRAMS rows

@@ -146,3 +146,36 @@ def vector_codes(rows, parts=4, entries=256, rounds=4):
             books[p] = [[sum(c) // len(c) for c in zip(*members[k])] if members[k] else old for k, old in enumerate(books[p])]
     found = {i: [nearest(p, v[p]) for p in range(parts)] for i, v in cut.items()}
     return {i: ([k for _, k in f], sum(d for d, _ in f)) for i, f in found.items()}, books
+
+
+def context_tree_bits(learned, texts, depth=5):
+    """Bits of each text and its end under a weighted tree of byte contexts, with a dictionary for everything."""
+    def steps(text):
+        data = (text or "").encode() + b"\0"
+        for i, byte in enumerate(data):
+            context = bytes(data[j] if j >= 0 else 0 for j in range(i - 1, i - 1 - depth, -1))
+            for level in range(8):
+                yield context, (1 << level) | (byte >> (8 - level)), byte >> (7 - level) & 1
+
+    seen, children = defaultdict(lambda: [0, 0]), defaultdict(set)
+    for text in learned:
+        for context, so_far, bit in steps(text):
+            for d in range(depth + 1):
+                seen[context[:d], so_far][bit] += 1
+                children[context[:d - 1], so_far].add(context[:d]) if d else None
+    own, weight = {}, {}
+    for (context, so_far), (a, b) in sorted(seen.items(), key=lambda x: -len(x[0][0])):
+        own[context, so_far] = o = math.lgamma(a + .5) + math.lgamma(b + .5) - 2 * math.lgamma(.5) - math.lgamma(a + b + 1)
+        longer = sum(weight[c, so_far] for c in children[context, so_far])
+        weight[context, so_far] = o if len(context) == depth else math.log((math.exp(o - max(o, longer)) + math.exp(longer - max(o, longer))) / 2) + max(o, longer)
+
+    def chance(context, so_far, d=0):
+        if (context[:d], so_far) not in seen:
+            return 0.5
+        a, b = seen[context[:d], so_far]
+        if d == depth or (context[:d + 1], so_far) not in seen:
+            return (b + .5) / (a + b + 1)
+        stop = math.exp(own[context[:d], so_far] - weight[context[:d], so_far]) / 2
+        return stop * (b + .5) / (a + b + 1) + (1 - stop) * chance(context, so_far, d + 1)
+
+    return [sum(-math.log2(p if bit else 1 - p) for context, so_far, bit in steps(t) for p in [chance(context, so_far)]) for t in texts]

@@ -135,12 +135,13 @@ def test_language_scores(documents, rows):
     assert -got[long[0]][4] / np.log10(2) < 5 * len(long[1].encode())  # well under 8 bits a byte
 
 
-def test_context_tree_codes_are_probabilities(documents):
-    from tablework.llm import context_tree as ct
-
-    counts = documents.select("text").mapInArrow(ct._count_batches, "kind tinyint, key long, n long").where("kind = 0").groupBy("key").agg(F.sum("n").alias("n"))
-    tree = ct.learn_tree(counts)
-    assert np.allclose((2.0 ** -tree.bits.reshape(-1, 256)).sum(1), 1, atol=1e-4)
+def test_context_tree_matches_plain_version(spark):
+    rng = random.Random(9)
+    texts = [" ".join(rng.choices(["ab", "abc", "bé", "cab", "\n"], k=rng.randint(0, 40))) for _ in range(30)] + [None, "", "zzz", "ab"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    got = by_id(language_scores(docs, F.col("doc_id") < 20), "score")
+    want = plain.context_tree_bits(texts[:20], texts)
+    assert [-got[i] / np.log10(2) for i in range(len(texts))] == pytest.approx(want, rel=1e-5)
 
 
 def test_rare_long_contexts_have_their_own_estimates(spark, monkeypatch):
@@ -154,13 +155,15 @@ def test_rare_long_contexts_have_their_own_estimates(spark, monkeypatch):
     assert by_id(language_scores(docs, F.col("doc_id") < 100), "score") == pytest.approx(got)
 
 
-def test_long_estimates_are_probabilities():
+def test_code_lengths_are_probabilities():
     from tablework.llm import context_tree as ct
 
-    tree = ct.Tree([np.zeros(1, np.int64)] + [np.empty(0, np.int64)] * 3, [np.ones((1, 256))] + [np.empty((0, 256))] * 3)
-    keys = (np.arange(3)[:, None] * 256 + np.arange(256)).ravel()
-    bits = ct.long_estimates(tree, keys, np.where(keys % 7 == 0, keys, 0))
-    assert np.allclose((2.0 ** -bits.reshape(3, 256)).sum(1), 1)
+    rng = np.random.default_rng(3)
+    contexts = np.unique(rng.integers(97, 100, (40, 5)) @ (256 ** np.arange(5)))
+    keys = (contexts[:, None] * 256 + np.arange(256)).ravel()
+    groups = ct.LongContexts(keys, np.where(rng.random(len(keys)) < 0.02, rng.integers(1, 90_000, len(keys)), 0))
+    bits = groups.code_lengths(ct.ShortContexts(*groups.sums()))
+    assert np.allclose((2.0 ** -bits.reshape(-1, 256)).sum(1), 1)
 
 
 def test_grades_hold_out(spark):
