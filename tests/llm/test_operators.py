@@ -211,6 +211,34 @@ def test_private_keys_with_escaped_line_breaks():
         assert masked.startswith('{"type": "x", "private_key": "[private_key]') and key[-20:] not in masked
 
 
+def _element(tag, *parts):
+    body = b"".join(parts)
+    return bytes([tag]) + (bytes([len(body)]) if len(body) < 128 else b"\x82" + len(body).to_bytes(2, "big")) + body
+
+
+def test_encrypted_and_bare_private_keys():
+    # made up: structures in the form of keys, filled with counted bytes; they open nothing
+    filling = bytes(range(256))
+    locked = _element(0x30, _element(0x30, _element(6, bytes.fromhex("2a864886f70d01050d")), _element(0x30)), _element(4, filling))
+    digest = _element(0x30, _element(0x30, _element(6, bytes.fromhex("608648016503040201")), _element(5)), _element(4, filling))
+    plain_key = _element(0x30, _element(2, b"\0"), _element(0x30, _element(6, b"*")), _element(4, filling))
+    text_of = lambda b: len(b).to_bytes(4, "big") + b
+    ssh = b"openssh-key-v1\0" + text_of(b"none") + text_of(b"none") + text_of(b"") + b"\0\0\0\1" + text_of(filling[:60]) + text_of(filling)
+
+    def wrapped(data, by="\n"):
+        text = base64.b64encode(data).decode()
+        return by.join(text[i:i + 64] for i in range(0, len(text), 64))
+
+    for data in (locked, plain_key, ssh):
+        for body in (wrapped(data), wrapped(data, "\r\n"), wrapped(data, "\\n"), wrapped(data, "\n    "), base64.b64encode(data).decode()):
+            assert mask_secrets(f"see {body}\nand words") == "see [private_key]\nand words"
+        assert mask_secrets(f"a\n-----BEGIN ENCRYPTED PRIVATE KEY-----\n{wrapped(data)}\n-----END ENCRYPTED PRIVATE KEY-----\nb") == "a\n[private_key]\nb"
+        assert find_secrets(wrapped(data)[:-70]) == []
+    assert find_secrets(wrapped(digest)) == []
+    old = f"-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n{wrapped(filling)}\n-----END RSA PRIVATE KEY-----"
+    assert mask_secrets(f"x {old} y") == "x [private_key] y" == mask_secrets(f"x {old} y".replace("\n", "\\n"))
+
+
 def test_chat_round_trip(spark):
     # made up: turns full of the template's control strings
     hard = ["\\### a: </turn>\nb", "#### </turn", "<\\/turn> <\\\\/turn>", "$1 \\", ""]
