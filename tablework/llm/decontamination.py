@@ -4,7 +4,8 @@ The search strings are all windows of ``WINDOW`` consecutive words of the benchm
 with fewer words is one string.  For strings of one length, a shift table says how far the last
 ``BLOCK`` words read allow the search to jump: a block in no string rules out every position it
 touches.  Where no jump is allowed, the block's hash picks the strings that end with it, and all
-their words are compared.
+their words are compared.  Neighbouring strings share most words and blocks, so both are kept once: a
+megabyte of benchmark text takes about ten of search tables.
 """
 
 from __future__ import annotations
@@ -17,13 +18,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablework.llm.storage import fresh_path
 from tablework.llm.text import ALPHANUMERIC, mix, words
+from tablework.sinks.paths import remove_own
 
 WINDOW, BLOCK = 13, 3
 #: Documents are searched in stretches of so many words side by side.
 STRETCH = 96
 #: Bytes of benchmark text whose search tables a task holds at once.
-BYTES_PER_PASS = 32 << 20
+BYTES_PER_PASS = 16 << 20
+#: Places in a shift table for each word of the strings.
+PLACES = 8
 
 
 def _block_hash(h: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
@@ -37,27 +42,28 @@ def _block_hash(h: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
 class Strings:
     """Search strings of one length, each with the items that contain it."""
 
-    def __init__(self, strings: np.ndarray, items: np.ndarray):
-        self.length = strings.shape[1]
-        self.block = min(BLOCK, self.length)
-        strings, which = np.unique(strings, axis=0, return_inverse=True)
-        ends = self._ends(strings)
-        order = np.argsort(ends, kind="stable")
-        self.strings, self.ends = strings[order], ends[order]
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
-        pairs = np.unique(np.stack([place[which.reshape(-1)], items]), axis=1)
-        self.items, self.item_bounds = pairs[1], np.searchsorted(pairs[0], np.arange(len(order) + 1))
-        self.mask = np.uint64((1 << max(12, math.ceil(math.log2(32 * strings.size + 1)))) - 1)
-        self.shifts = np.full(int(self.mask) + 1, self.length - self.block + 1, np.int64)
-        for j in range(self.block - 1, self.length):
-            np.minimum.at(self.shifts, (self._ends(strings[:, :j + 1]) & self.mask).astype(np.int64), self.length - 1 - j)
-
-    def _ends(self, strings: np.ndarray) -> np.ndarray:
-        out = np.zeros(len(strings), np.uint64)
-        for j in range(self.block):
-            out = mix(out + strings[:, -1 - j])
-        return out
+    def __init__(self, words: np.ndarray, starts: np.ndarray, items: np.ndarray, length: int):
+        """``words``: hashes of all items' words; ``starts`` and ``items``: where in them each string begins, and whose it is."""
+        self.words, self.length, self.block = words, length, min(BLOCK, length)
+        same = _block_hash(words, starts + length - 1, length)
+        order = np.lexsort((items, same))
+        starts, items, same = starts[order], items[order], same[order]
+        new = np.concatenate([[True], same[1:] != same[:-1]])
+        other = new | np.concatenate([[True], items[1:] != items[:-1]])
+        firsts = np.flatnonzero(new)
+        self.starts = starts[firsts]
+        self.items, self.item_bounds = items[other], np.append(np.cumsum(other)[firsts] - 1, np.count_nonzero(other))
+        ends = _block_hash(words, self.starts + length - 1, self.block)
+        self.order = np.argsort(ends, kind="stable")
+        self.ends = ends[self.order]
+        self.mask = np.uint64((1 << max(12, math.ceil(math.log2(PLACES * len(words) + 1)))) - 1)
+        self.shifts = np.full(int(self.mask) + 1, min(length - self.block + 1, 255), np.uint8)
+        for j in range(self.block - 1, length):  # smaller jumps come later and stay
+            self.shifts[(_block_hash(words, self.starts + j, self.block) & self.mask).astype(np.int64)] = min(length - 1 - j, 255)
+
+    def size(self) -> int:
+        """Bytes of all tables."""
+        return sum(x.nbytes for x in vars(self).values() if isinstance(x, np.ndarray))
 
     def find(self, h: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First word and string of every occurrence in texts with these word hashes."""
@@ -75,10 +81,10 @@ class Strings:
             if here.any():
                 low, high = np.searchsorted(self.ends, ends[here], "left"), np.searchsorted(self.ends, ends[here], "right")
                 n = high - low
-                string = np.arange(n.sum()) + np.repeat(low - (np.cumsum(n) - n), n)
+                string = self.order[np.arange(n.sum()) + np.repeat(low - (np.cumsum(n) - n), n)]
                 start = np.repeat(at[here] - self.length + 1, n)
                 for j in range(self.length):
-                    same = h[start + j] == self.strings[string, j]
+                    same = h[start + j] == self.words[self.starts[string] + j]
                     start, string = start[same], string[same]
                 found.append((start, string))
             at = at + np.maximum(jump, 1)
@@ -91,15 +97,23 @@ class Strings:
 
 def search_strings(texts: pa.Array, ids: np.ndarray, window: int) -> list[Strings]:
     """The search strings of benchmark items, by length."""
-    by_length: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+    hashes, sizes, items = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     for found in words(texts, ALPHANUMERIC):
-        h = found.hashes()
-        for i, (a, b) in enumerate(zip(found.bounds[:-1], found.bounds[1:])):
-            if b > a:
-                cut = np.lib.stride_tricks.sliding_window_view(h[a:b], min(window, b - a))
-                by_length.setdefault(cut.shape[1], []).append((cut, np.full(len(cut), ids[found.first_row + i])))
-    return [Strings(np.concatenate([x for x, _ in parts]), np.concatenate([y for _, y in parts]))
-            for _, parts in sorted(by_length.items())]
+        hashes.append(found.hashes())
+        sizes.append(np.diff(found.bounds))
+        items.append(ids[found.first_row:found.first_row + len(found)])
+    all_words, sizes, items = (np.concatenate(x) for x in (hashes, sizes, items))
+    begins, out = np.cumsum(sizes) - sizes, []
+    for length in np.unique(np.minimum(sizes[sizes > 0], window)).tolist():
+        own = sizes >= window if length == window else sizes == length
+        n = sizes[own] - length + 1
+        starts = np.arange(n.sum()) + np.repeat(begins[own] - (np.cumsum(n) - n), n)
+        if length < window:  # short items are few: their words alone
+            own_words = all_words[(starts[:, None] + np.arange(length)).ravel()]
+            out.append(Strings(own_words, np.arange(len(starts)) * length, items[own], length))
+        else:
+            out.append(Strings(all_words, starts, np.repeat(items[own], n), length))
+    return out
 
 
 def _search(tables, last: bool) -> Callable:
@@ -149,6 +163,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, id_column: str = "d
     once.  Other columns are ignored, whatever their names.  A benchmark of any size is searched for, in
     passes whose tables have a bounded size.
     """
+    spark, path = docs.sparkSession, None
     items = benchmark.select(F.col(item_column).cast("long").alias("item"), F.col(item_text_column).alias("text")).where(
         "item IS NOT NULL AND text IS NOT NULL")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -159,8 +174,16 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, id_column: str = "d
     for k in range(passes):
         some = items.where(F.expr(f"pmod(xxhash64(item, text), {passes}) = {k}")).toArrow()
         strings = search_strings(some["text"].combine_chunks(), some["item"].to_numpy(), window)
-        tables = docs.sparkSession.sparkContext.broadcast(strings)
+        tables = spark.sparkContext.broadcast(strings)
+        del strings
         out = out.select("id", "text", "mask", "items").mapInArrow(
             _search(tables, k == passes - 1),
             f"id {kind}, text string, mask binary, items array<bigint>, n_words bigint, n_hit bigint")
+        if k < passes - 1:  # one pass after another, so that a task holds the tables of one
+            earlier, path = path, fresh_path(spark, "searched")
+            out.write.parquet(path)
+            out = spark.read.schema(out.schema).parquet(path)
+            tables.destroy()
+            if earlier:
+                remove_own(spark, earlier)
     return out.select("id", "n_words", "n_hit", "items", F.expr("n_hit > 0 AND 20 * n_hit >= n_words").alias("contaminated"))

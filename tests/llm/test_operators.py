@@ -5,6 +5,7 @@ import json
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,6 +101,15 @@ def test_benchmark_overlap_matches_brute_force(documents, rows, spark, monkeypat
     assert by_id(benchmark_overlap(documents, table), "n_words", "n_hit", "items", "contaminated") == want
 
 
+def test_search_tables_follow_the_benchmark_text():
+    from tablework.llm.decontamination import search_strings
+
+    rng = np.random.default_rng(5)
+    texts = [" ".join(map(str, rng.integers(10_000, 99_999, n))) for n in [400] * 500 + [3] * 50]
+    tables = search_strings(pa.array(texts), np.arange(len(texts)), 13)
+    assert sum(t.size() for t in tables) < 16 * sum(map(len, texts))
+
+
 def test_licence_phrases_match_brute_force(documents, rows):
     got = by_id(license_scan(documents), "n_words", "n_base", "first_word", "last_word", "base_labels")
     assert got == {i: plain.licence_places(t, PHRASES) for i, t, _ in rows}
