@@ -30,13 +30,10 @@ def top_per_group(df: DataFrame, group: str, score: str, item: str,
                   item_alias: str = "item", score_alias: str = "score") -> DataFrame:
     """Per group, the item with the largest score; ties go to the greater item.
 
-    The best score per group is a hash aggregate; only rows that reach it are compared by item.
+    One pass over the table: each task sends its best row per group.
     """
-    rows = df.select(_c(group).alias("g"), _c(score).alias("s"), _c(item).alias("i"))
-    best = rows.groupBy("g").agg(F.max("s").alias("best")).withColumnRenamed("g", "of")
-    reached = rows.join(best, F.col("g").eqNullSafe(F.col("of")) & F.col("s").eqNullSafe(F.col("best")))
-    return reached.groupBy("g", "s").agg(F.max("i").alias("i")).select(
-        F.col("g").alias(group), F.col("i").alias(item_alias), F.col("s").alias(score_alias))
+    best = df.groupBy(_c(group).alias(group)).agg(F.max(F.struct(_c(score).alias("s"), _c(item).alias("i"))).alias("best"))
+    return best.select(group, F.col("best.i").alias(item_alias), F.col("best.s").alias(score_alias))
 
 
 def ratio_of_sums(df: DataFrame, key: str, numerator: str, denominator: str, alias: str = "ratio",

@@ -21,25 +21,34 @@ def heavy_keys(fact: DataFrame, key: str, share: float = HEAVY_SHARE) -> dict:
     A key gets one salt per average shuffle partition that its rows would fill.  Only per-key counts are
     shuffled, and at most ``1 / share`` keys reach the driver.
     """
-    counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    if not total:
-        return {}
+    counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")).persist()  # the facts are read once
+    try:
+        total = counts.agg(F.sum("_n")).first()[0] or 0
+        rows = counts.where(F.col("_n") >= F.lit(total * share)).collect() if total else []
+    finally:
+        counts.unpersist()
     parts = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = counts.where(F.col("_n") >= F.lit(total * share)).collect()
     return {r[key]: max(2, math.ceil(parts * r["_n"] / total)) for r in rows}
 
 
+def is_broadcast(df: DataFrame) -> bool:
+    """Whether Spark would send ``df`` whole to every task, by its own estimate of the size."""
+    session = df.sparkSession._jsparkSession.sessionState()
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= session.conf().autoBroadcastJoinThreshold()
+
+
 def salted_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner", hot: dict | None = None) -> DataFrame:
     """Join ``fact`` to ``dim`` on ``key``, spreading the heavy keys.
 
     Fact rows of a heavy key get a salt from a hash of the row; the dimension rows of that key are repeated
     once per salt; all other rows have salt 0.  Every fact row still meets each matching dimension row exactly
-    once, so the result equals the plain join.  Only inner and left joins (the fact side kept) are supported.
+    once, so the result equals the plain join.  A dimension small enough to be broadcast is joined as it is.  Only inner and left joins (the fact side kept) are supported.
     """
     if how not in ("inner", "left", "left_outer"):
         raise ValueError("salted joins keep the fact side: use an inner or left join")
-    hot = heavy_keys(fact, key) if hot is None else hot
+    if hot is None:
+        hot = {} if is_broadcast(dim) else heavy_keys(fact, key)
     if not hot:
         return fact.join(dim, key, how)
     salts = F.lit(1)

@@ -138,14 +138,10 @@ def load_time_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     trips = read_table(spark, tables_dir, "bike_trips")
     late = F.col("loaded_at") >= F.lit(BACKFILL_SINCE)
     parts.write_ingestion_partitioned(trips.where(~late), table, F.col("loaded_at"), mode="errorifexists")
-    backfill = ws.checkpoint(trips.where(late).withColumn("named", partition_id("start_date")), "backfill")
-    for (pid,) in backfill.select("named").distinct().orderBy("named").collect():  # one per day
-        parts.load_partition(backfill.where(F.col("named") == pid).drop("named"), table, pid)
+    parts.load_named_partitions(trips.where(late).withColumn("named", partition_id("start_date")), table, "named")
     month = F.col("partition_id").between(*CLEANED_PARTITIONS)
-    cleaned = ws.checkpoint(spark.table(table).where(month).distinct(), "distinct")
-    for pid in parts.list_partitions(spark, table):
-        if CLEANED_PARTITIONS[0] <= pid <= CLEANED_PARTITIONS[1]:
-            parts.load_partition(cleaned.where(F.col("partition_id") == pid).select(*trips.columns), table, pid, replace=True)
+    cleaned = ws.checkpoint(spark.table(table).where(month).select(*trips.columns, F.col("partition_id").alias("named")).distinct(), "distinct")
+    parts.load_named_partitions(cleaned, table, "named", replace=True)
     return spark.table(table).select(*trips.columns, "partition_time", "partition_date")
 
 

@@ -106,6 +106,19 @@ def load_partition(df: DataFrame, table: str, pid: str, replace: bool = False) -
         spark.catalog.dropTempView(view)
 
 
+def load_named_partitions(df: DataFrame, table: str, name_column: str, replace: bool = False) -> None:
+    """Load many partitions of a table partitioned by load time at once: each row goes to the one that ``name_column`` names.
+
+    With ``replace``, every partition named holds only these rows afterwards.  ``name_column`` itself isn't stored.
+    """
+    grain = table_properties(df.sparkSession, table).get(PROP_GRAIN, "DAY")
+    name = F.col(name_column)
+    day = F.to_date({"HOUR": F.substring(name, 1, 8), "DAY": name, "MONTH": F.concat(name, F.lit("01")), "YEAR": F.concat(name, F.lit("0101"))}[grain], "yyyyMMdd")
+    hour = F.substring(name, 9, 2).cast("int") if grain == "HOUR" else F.lit(0)
+    rows = df.withColumn("partition_time", F.timestamp_seconds(F.unix_date(day).cast("long") * 86_400 + hour * 3_600)).drop(name_column)
+    restate_partitions(rows, table) if replace else write_table(rows, table)
+
+
 def overwrite_partition(df: DataFrame, table: str, pid: str) -> None:
     """Replace partition ``pid`` with ``df``'s rows."""
     load_partition(df, table, pid, replace=True)

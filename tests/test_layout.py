@@ -68,6 +68,9 @@ def test_load_time_partitions(spark, ws, grain, pid):
     parts.load_partition(_sales(spark, (28, 2, 20)), t, pid)
     assert {(r.sold, r.partition_id) for r in spark.table(t).collect()} == {(10, pid), (20, pid)}
     parts.overwrite_partition(_sales(spark, (28, 3, 30)), t, pid)
+    parts.load_named_partitions(_sales(spark, (1, 3, 35)).withColumn("name", F.lit(pid)), t, "name")
+    assert {(r.sold, r.partition_id) for r in spark.table(t).collect()} == {(30, pid), (35, pid)}
+    parts.load_named_partitions(_sales(spark, (1, 3, 30)).withColumn("name", F.lit(pid)), t, "name", replace=True)
     write_table(_sales(spark, (4, 4, 40)), t)  # loaded now
     assert {r.sold: r.partition_id == pid for r in spark.table(t).collect()} == {30: True, 40: False}
     later = dt.datetime(2032, 1, 1, tzinfo=dt.timezone.utc)
