@@ -10,8 +10,10 @@
 4. Linked documents form clusters.  Inside a cluster the full shingle sets decide every link.
 
 Large buckets and clusters are cut into parts of bounded size.  All parts share the group's
-smallest document; whatever isn't connected to it is then compared with every other part, so the
-cut loses no link.  Bands find a pair at similarity 0.75 with a probability above 0.999999.
+smallest document.  Whatever isn't connected to it meets the rest of the group again where their
+rarest shingles agree: two similar sets always share one of these, so the cut loses no link, and
+pages that have only a site's template in common don't meet.  Bands find a pair at similarity 0.75
+with a probability above 0.999999.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tablework.llm.components import connected_components
@@ -33,6 +36,8 @@ REGISTERS = BANDS * BAND_SIZE
 BASE, RATE = 1.001, 20.0
 #: An estimate strays from the true similarity by more than this about once in 100,000 pairs.
 SLACK = 0.15
+#: Sketches, and shingles, that one part of a group holds.
+SKETCHES_PER_PART, SHINGLES_PER_PART = 2_000, 2_000_000
 #: Sketches, and shingles, that one comparison task holds.
 SKETCHES_PER_TASK, SHINGLES_PER_TASK = 8_000, 2_000_000
 
@@ -177,10 +182,49 @@ def _compare(placed: DataFrame, payload: DataFrame, prepare: Callable, tasks: in
     return rows.groupBy("task").applyInArrow(run, "grp bigint, part bigint, id bigint, root bigint")
 
 
-def _links(members: DataFrame, payload: DataFrame, prepare: Callable, task_size: int) -> DataFrame:
-    """Edges ``(a, b)`` that connect the similar rows of each group of ``members (grp, id, size)``."""
+def _shingle_rows(size: int) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            for found in words(batch.column(1)):
+                sets = list(_shingle_sets(found, size))
+                n = np.array([len(s) for s in sets])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(ids[found.first_row:found.first_row + len(found)], n)), pa.array(np.repeat(n, n)),
+                     pa.array(np.concatenate(sets).view(np.int64))], ["id", "n_shingles", "grp"])
+
+    return run
+
+
+def rarest_shingles(docs: DataFrame, percent: int, size: int) -> DataFrame:
+    """``(grp, id)``: the rarest shingles of each of ``docs (id, text)``; any two similar documents share one of them.
+
+    Sets that overlap by ``percent`` of their union have at least that part of either set in common.  So if all sets are
+    ordered alike, the common part can't lie wholly among the most frequent shingles of a set, one fewer than that part.
+    Shingles of a single document join nothing and are left out.
+    """
+    rows = docs.mapInArrow(_shingle_rows(size), "id bigint, n_shingles bigint, grp bigint")
+    holders = rows.groupBy("grp").agg(F.count("*").alias("holders")).where("holders > 1")
+    place = F.dense_rank().over(W.partitionBy("id").orderBy(F.desc("holders"), F.desc("grp")))
+    return rows.join(holders, "grp").withColumn("place", place).where(f"100 * place >= {percent} * n_shingles").select("grp", "id").distinct()
+
+
+def _meetings(buckets: DataFrame) -> DataFrame:
+    """Rows of ``buckets (grp, id)`` that aren't alone; one bucket stands for all with the same members."""
+    shared = (buckets.groupBy("grp").agg(F.count("*").alias("n"), F.min("id").alias("low"), F.max("id").alias("high"),
+                                         F.expr("bit_xor(xxhash64(id))").alias("members"))
+              .where("n > 1").groupBy("n", "low", "high", "members").agg(F.min("grp").alias("grp")).select("grp"))
+    return buckets.join(shared, "grp")
+
+
+def _links(members: DataFrame, payload: DataFrame, prepare: Callable, part_size: int, task_size: int,
+           rarest: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Edges ``(a, b)`` that connect the similar rows of each group of ``members (grp, id, size)``.
+
+    Rows of large groups that aren't connected to the group's smallest meet the others by ``rarest``, or, without it, all of them.
+    """
     groups = saved(members.groupBy("grp").agg(F.sum("size").alias("total"), F.min("id").alias("hub"))
-                   .withColumn("parts", F.expr(f"CAST(ceil(total / {task_size}) AS BIGINT)")), "groups")
+                   .withColumn("parts", F.expr(f"CAST(ceil(total / {part_size}) AS BIGINT)")), "groups")
     total, most = groups.agg(F.sum("total"), F.max("parts")).first()
     if not total:
         return members.select(F.col("id").alias("a"), F.col("id").alias("b"))
@@ -195,17 +239,23 @@ def _links(members: DataFrame, payload: DataFrame, prepare: Callable, task_size:
     cut = groups.where("parts > 1")
     apart = saved(first.join(cut, "grp").where("root <> hub").join(members, ["grp", "id"])
                   .select("grp", "id", "size", "parts"), "apart")
-    blocks = apart.groupBy("grp").agg(F.expr(f"CAST(ceil(sum(size) / {task_size}) AS BIGINT)").alias("blocks"))
+    if apart.isEmpty():
+        return edges
+    if rarest:
+        sizes = members.join(apart.select("grp").distinct(), "grp", "left_semi").select("id", "size").distinct()
+        rare = saved(rarest(sizes.select("id")), "rare")
+        wanted = rare.join(apart.select("id").distinct(), "id", "left_semi").select("grp").distinct()
+        again = saved(_meetings(rare.join(wanted, "grp", "left_semi")).join(sizes, "id").select("grp", "id", "size"), "members")
+        return edges.unionByName(_links(again, payload, prepare, part_size, task_size))
+    blocks = apart.groupBy("grp").agg(F.expr(f"CAST(ceil(sum(size) / {part_size}) AS BIGINT)").alias("blocks"))
     again = saved(blocks.join(cut, "grp"), "blocks")
     loads = again.agg(F.sum(F.col("blocks") * F.col("parts"))).first()[0]
-    if not loads:
-        return edges
     # every row apart meets every part: (block, part) pairs, numbered block * parts + part
     left = apart.drop("parts").join(again, "grp").select(
         "grp", "id", F.expr("explode(transform(sequence(0L, parts - 1), p -> pmod(xxhash64(id, 1), blocks) * parts + p))").alias("part"))
     right = members.join(again, "grp").select(
         "grp", "id", F.expr("explode(transform(sequence(0L, blocks - 1), b -> b * parts + pmod(xxhash64(id), parts)))").alias("part"))
-    second = _compare(left.unionByName(right).distinct(), payload, prepare, 2 * loads)
+    second = _compare(left.unionByName(right).distinct(), payload, prepare, math.ceil(2 * loads * part_size / task_size))
     return edges.unionByName(second.select(F.col("id").alias("a"), F.col("root").alias("b")))
 
 
@@ -226,17 +276,15 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     classes = saved(usable.groupBy("key1", "key2").agg(F.min("id").alias("first")), "classes")
     unique = saved(usable.join(classes.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"]), "unique")
 
-    buckets = unique.select("id", F.explode("bands").alias("grp"))
-    # the same documents often meet in many bands: one bucket stands for all with the same members
-    shared = (buckets.groupBy("grp").agg(F.count("*").alias("n"), F.min("id").alias("low"), F.max("id").alias("high"),
-                                         F.expr("bit_xor(xxhash64(id))").alias("members"))
-              .where("n > 1").groupBy("n", "low", "high", "members").agg(F.min("grp").alias("grp")).select("grp"))
-    members = saved(buckets.join(shared, "grp").withColumn("size", F.lit(1)), "members")
-    likely = _links(members, unique.select("id", "n_shingles", "registers"), _by_sketch(percent / 100), SKETCHES_PER_TASK)
+    def rarest(ids: DataFrame) -> DataFrame:
+        return rarest_shingles(docs.join(ids, "id").select("id", "text"), percent, shingle)
+
+    members = saved(_meetings(unique.select(F.explode("bands").alias("grp"), "id")).withColumn("size", F.lit(1)), "members")
+    likely = _links(members, unique.select("id", "n_shingles", "registers"), _by_sketch(percent / 100), SKETCHES_PER_PART, SKETCHES_PER_TASK, rarest)
     clusters = connected_components(likely.where("a <> b"))
     members = saved(clusters.select(F.col("component").alias("grp"), F.col("node").alias("id"))
                     .join(unique.select("id", F.col("n_shingles").alias("size")), "id"), "clusters")
-    links = _links(members, docs, _by_shingles(percent, shingle), SHINGLES_PER_TASK)
+    links = _links(members, docs, _by_shingles(percent, shingle), SHINGLES_PER_PART, SHINGLES_PER_TASK, rarest)
     found = connected_components(links.where("a <> b"))
 
     first = classes.join(found, F.col("first") == F.col("node"), "left").select(

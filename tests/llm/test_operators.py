@@ -34,12 +34,31 @@ def test_near_duplicates_match_brute_force(documents, rows):
 
 
 def test_large_groups_are_cut_without_losing_links(documents, rows, monkeypatch):
-    monkeypatch.setattr(nd, "SKETCHES_PER_TASK", 4)
-    monkeypatch.setattr(nd, "SHINGLES_PER_TASK", 300)
+    monkeypatch.setattr(nd, "SKETCHES_PER_PART", 4)
+    monkeypatch.setattr(nd, "SHINGLES_PER_PART", 300)
     got = by_id(nd.near_duplicates(documents), "n_shingles", "component_id")
     assert got == plain.components([r[:2] for r in rows])
 
 
+def test_pages_of_one_template(spark, monkeypatch):
+    """Invented pages of which half is a shared menu; a few are near copies of others."""
+    monkeypatch.setattr(nd, "SKETCHES_PER_PART", 20)
+    rng = random.Random(11)
+    word = lambda: "".join(rng.choices("abcdefgh", k=6))
+    menu = [word() for _ in range(60)]
+    pages = [menu + [word() for _ in range(60)] for _ in range(300)]
+    pages += [p[:100 + i] + [word()] + p[101 + i:] for i, p in enumerate(pages[:15])]
+    docs = [(i, " ".join(p)) for i, p in enumerate(pages)]
+    want = plain.components(docs)
+    assert sum(i != c for i, (_, c) in want.items()) == 15
+    frame = spark.createDataFrame([*docs, docs[3]], "id long, text string")
+    assert by_id(nd.near_duplicates(frame, "id"), "n_shingles", "component_id") == want
+    rare = {}
+    for r in nd.rarest_shingles(frame, 75, 5).collect():
+        rare.setdefault(r.id, set()).add(r.grp)
+    assert all(rare[i] & rare[300 + i] for i in range(15)) and not set(rare) & set(range(15, 300))
+
+
 def test_sketch_similarity_is_close():
     random = np.random.default_rng(1)
     values = random.integers(1, 2**63, 3000, dtype=np.uint64)
