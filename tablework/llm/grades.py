@@ -1,7 +1,8 @@
 """Graded text quality by ordinal regression.
 
 Ratings are ordered grades.  One weight per hashed text feature gives a document's level, and ordered
-thresholds turn it into the chance of each grade or better: P(grade > k) = 1 / (1 + exp(threshold_k - level)).
+thresholds turn it into the chance of more than each grade: P(grade > k) = 1 / (1 + exp(threshold_k - level)).
+Both are fitted together, to make the grades that were given as likely as possible: P(grade > k - 1) - P(grade > k).
 The features are the distinct words of the whole text and the three bytes after each, which carry
 markup and junk that no word list has.
 """
@@ -19,8 +20,10 @@ from pyspark.sql import functions as F
 from tablework.llm.text import ALPHANUMERIC, Words, mix, words
 
 FEATURES = 1 << 18
-#: Rated documents to fit on, at most.
-FIT_DOCUMENTS = 20_000
+#: Rated documents to fit on, at most, and how many features each of them may have.
+FIT_DOCUMENTS, FIT_FEATURES = 20_000, 4_096
+#: Least distance of two thresholds.
+GAP = 0.05
 
 
 def _features(found: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -49,16 +52,33 @@ class GradeModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds[None] - levels[:, None], -50, 50)))
 
 
+def _ordered(thresholds: np.ndarray) -> np.ndarray:
+    steps = GAP * np.arange(len(thresholds))
+    return np.maximum.accumulate(thresholds - steps) + steps
+
+
+def slopes(chances: np.ndarray, grades: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How the log-likelihood of given grades changes with each document's level, and with the thresholds.
+
+    A grade lies between two chances, a = P(grade > k - 1) and b = P(grade > k), and has the likelihood a - b.
+    """
+    n, top = chances.shape
+    ends = np.column_stack([np.ones(n), chances, np.zeros(n)])
+    rows = np.arange(n)
+    a, b = ends[rows, grades], ends[rows, grades + 1]
+    likelihood = np.maximum(a - b, 1e-9)
+    return 1 - a - b, (np.bincount(grades + 1, b * (1 - b) / likelihood, top + 2) - np.bincount(grades, a * (1 - a) / likelihood, top + 2))[1:-1]
+
+
 def fit(features: np.ndarray, bounds: np.ndarray, grades: np.ndarray, *, rounds: int = 60, shrink: float = 0.01, rate: float = 0.05) -> GradeModel:
-    """Fit weights and thresholds by gradient steps in random batches.
+    """Fit weights and thresholds to the likelihood of the grades (0 and up), by gradient steps in random batches.
 
     A weight's rate follows from how surely its feature tells grades apart: the distance of its documents' mean
     grade from the mean of all, in standard errors.  Words that occur once or everywhere hardly move.
     """
     n, top = len(grades), int(grades.max(initial=1))
     share = np.array([np.clip((grades > k).mean() if n else 0.5, 0.01, 0.99) for k in range(top)])
-    model = GradeModel(np.zeros(FEATURES), np.maximum.accumulate(np.log((1 - share) / share)))
-    above = grades[:, None] > np.arange(top)[None]
+    model = GradeModel(np.zeros(FEATURES), _ordered(np.log((1 - share) / share)))
     seen = np.bincount(features, minlength=FEATURES)
     lift = np.bincount(features, np.repeat(grades - grades.mean() if n else grades, np.diff(bounds)), FEATURES)
     surety = np.abs(lift) / np.sqrt(np.maximum(seen, 1)) / max(grades.std() if n else 1, 1e-9)
@@ -69,17 +89,20 @@ def fit(features: np.ndarray, bounds: np.ndarray, grades: np.ndarray, *, rounds:
             size = np.diff(bounds)[batch]
             cuts = np.concatenate([[0], np.cumsum(size)])
             own = features[np.arange(cuts[-1]) + np.repeat(bounds[:-1][batch] - cuts[:-1], size)]
-            error = model.chances(model.levels(own, cuts)) - above[batch]
+            by_level, by_threshold = slopes(model.chances(model.levels(own, cuts)), grades[batch])
             used, which = np.unique(own, return_inverse=True)
             model.weights *= 1 - rate * shrink
-            model.weights[used] -= rates[used] * np.bincount(which, np.repeat(error.sum(1), size), len(used))
-            model.thresholds = np.maximum.accumulate(model.thresholds + rate * error.sum(0))
+            model.weights[used] += rates[used] * np.bincount(which, np.repeat(by_level, size), len(used))
+            model.thresholds = _ordered(model.thresholds + rate * by_threshold)
     return model
 
 
 def fit_grades(docs: DataFrame, ratings: DataFrame, id_column: str = "doc_id", text_column: str = "text", *,
-               grade_column: str = "grade", most: int = FIT_DOCUMENTS) -> GradeModel:
-    """Fit on the rated documents, or on ``most`` of them, picked by a hash of their ids, if there are more."""
+               grade_column: str = "grade", most: int = FIT_DOCUMENTS, most_features: int = FIT_FEATURES) -> GradeModel:
+    """Fit on the rated documents, or on ``most`` of them, picked by a hash of their ids, if there are more.
+
+    Texts with over ``most_features`` features are graded but not fitted on, so what the driver holds is bounded.
+    """
     rated = ratings.select(F.col(id_column).alias("_id"), F.col(grade_column).cast("int").alias("grade")).dropna().dropDuplicates(["_id"])
     chosen = rated.orderBy(F.xxhash64("_id"), "_id").limit(most)
     rows = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("text")).join(F.broadcast(chosen), "_id").select("grade", "text")
@@ -91,7 +114,7 @@ def fit_grades(docs: DataFrame, ratings: DataFrame, id_column: str = "doc_id", t
                 lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(numbers.astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(found.first_row, len(found)), lists], ["grade", "features"])
 
-    table = rows.mapInArrow(run, "grade int, features array<int>").toArrow()
+    table = rows.mapInArrow(run, "grade int, features array<int>").where(F.size("features") <= most_features).toArrow()
     lists = table["features"].combine_chunks()
     sizes = lists.value_lengths().to_numpy(zero_copy_only=False) if len(lists) else np.empty(0, np.int64)
     return fit(lists.flatten().to_numpy().astype(np.int64), np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64), table["grade"].to_numpy())

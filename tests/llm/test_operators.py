@@ -214,6 +214,21 @@ def test_grades_hold_out(spark):
     assert np.mean([got[i][1] == (i % 3 == 2) for i in range(600, 900)]) > 0.9
 
 
+def test_slopes_follow_the_likelihood_of_the_grades():
+    from tablework.llm.grades import GradeModel, slopes
+
+    grades, levels, thresholds = np.array([0, 1, 2, 2, 3]), np.array([-1.0, 0.3, 2.0, -2.0, 0.1]), np.array([-0.7, 0.2, 1.5])
+
+    def likelihood(levels, thresholds):
+        above = np.column_stack([np.ones(5), GradeModel(np.zeros(1), thresholds).chances(levels), np.zeros(5)])
+        return np.log([above[i, g] - above[i, g + 1] for i, g in enumerate(grades)])
+
+    by_level, by_threshold = slopes(GradeModel(np.zeros(1), thresholds).chances(levels), grades)
+    assert by_level == pytest.approx((likelihood(levels + 1e-6, thresholds) - likelihood(levels - 1e-6, thresholds)) / 2e-6, abs=1e-6)
+    for k, step in enumerate(np.eye(3) * 1e-6):
+        assert by_threshold[k] == pytest.approx((likelihood(levels, thresholds + step) - likelihood(levels, thresholds - step)).sum() / 2e-6, abs=1e-6)
+
+
 #: Made up for the tests: a key-shaped structure and a token header; neither opens anything.
 KEY = base64.b64encode(b"\x30\x2e\x02\x01\x00\x02\x20" + bytes(range(1, 33)) + b"\x02\x01\x07\x04\x04abcd").decode()
 TOKEN = ".".join(base64.urlsafe_b64encode(x).decode().rstrip("=") for x in (json.dumps({"alg": "HS256", "typ": "JWT"}).encode(), b'{"sub":"x"}', b"0123456789"))
