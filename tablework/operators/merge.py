@@ -5,8 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablework.sinks.layout import cluster, folder_columns
 from tablework.sinks.partitioned import PARTITION_COLUMN, PROP_FIELD, PROP_GRAIN, restate_partitions, with_partition_id
-from tablework.sinks.tables import table_properties
+from tablework.sinks.rewrites import in_partitions, swap_files
+from tablework.sinks.tables import stored_name, table_exists, table_properties, write_table
+from tablework.workspace import quote, sql_text
+
+#: The folder column of tables that are merged in place.
+KEY_PART = "key_part"
 
 
 def upsert(target: DataFrame | None, updates: DataFrame, key: str, batch_order: Column) -> DataFrame:
@@ -27,6 +33,44 @@ def upsert(target: DataFrame | None, updates: DataFrame, key: str, batch_order:
     return merged.select("_row.*")
 
 
+def merge_into(updates: DataFrame, table: str, key: str, batch_order: Column, part: Column) -> int:
+    """Merge ``updates`` into ``table`` by ``key`` and rewrite only the parts that change; returns how many those are.
+
+    ``part`` is a whole number computed from the key, such as a range of ids; it names the row's folder (``key_part``), so
+    updates of few ranges read and write few folders.  A missing table is created.  Of several updates of a key the latest
+    batch counts.  A part whose updates all equal its rows keeps its files, so merging a batch again writes nothing.  NULL is
+    a key like any other.  Each part changes in one step; after a failure between two parts, merging again completes the work.
+    """
+    spark = updates.sparkSession
+    newest = upsert(None, updates, key, batch_order).withColumn(KEY_PART, part.cast("bigint"))
+    if not table_exists(spark, table):
+        write_table(cluster(newest, [KEY_PART], [key]), table, mode="errorifexists", partition_by=[KEY_PART])
+        return spark.table(table).select(KEY_PART).distinct().count()
+    table = stored_name(spark, table)
+    if folder_columns(spark, table) != [KEY_PART]:
+        raise ValueError(f"{table} is not partitioned by {KEY_PART}")
+    newest = newest.persist()
+    try:
+        columns = spark.table(table).columns
+        row = F.struct(*[F.col(f"`{c}`") for c in columns])
+        current = spark.table(table).where(in_partitions([KEY_PART], newest))
+        same_key = F.col(f"n.{KEY_PART}").eqNullSafe(F.col(f"c.{KEY_PART}")) & F.col(f"n.`{key}`").eqNullSafe(F.col(f"c.`{key}`"))
+        pairs = newest.select(KEY_PART, key, row.alias("new")).alias("n").join(
+            current.select(KEY_PART, key, row.alias("old")).alias("c"), same_key, "left")
+        changed = pairs.where(~F.col("new").eqNullSafe(F.col("old"))).select(f"n.{KEY_PART}").distinct().persist()
+        parts = [r[0] for r in changed.collect()]  # one value per folder
+        if parts:
+            chosen = in_partitions([KEY_PART], changed)
+            kept = current.where(chosen).alias("c").join(newest.alias("n"), same_key, "left_anti")
+            for p in parts:
+                spark.sql(f"ALTER TABLE {quote(table)} ADD IF NOT EXISTS PARTITION ({KEY_PART}={'NULL' if p is None else sql_text(str(p))})")
+            swap_files(table, cluster(kept.unionByName(newest.where(chosen)), [KEY_PART], [key]), changed)
+        changed.unpersist()
+        return len(parts)
+    finally:
+        newest.unpersist()
+
+
 def restate_touched(table: str, late: DataFrame, keep: callable) -> DataFrame:
     """Replace each partition that ``late`` rows touch by the distinct rows of both loads.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.functions.temporal import utc_day_number
-from tablework.operators.merge import upsert
+from tablework.operators.merge import merge_into
 from tablework.sinks import partitioned as parts
 from tablework.sinks.evolution import descriptions_frame, with_descriptions
 from tablework.sinks.staged import staged_load as staged
@@ -21,6 +21,8 @@ from tablework.sources.materialize import materialize
 from tablework.workspace import new_workspace, quote, shared_dir, sql_text
 
 TRIPS = "bike_trips"
+#: Trip ids that share a folder of the merged trip table.
+IDS_PER_PART = 10_000_000
 TRIP_COLUMNS = ["trip_id", "duration_sec", "start_date", "start_station_name", "start_station_id", "end_date",
                 "end_station_name", "end_station_id", "bike_number", "zip_code", "subscriber_type", "loaded_at"]
 
@@ -112,13 +114,17 @@ MATERIALIZE_QUERY_SQL = (
 
 
 def trip_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily trip exports (by UTC day of loaded_at) merged into a trip table keyed by trip id."""
+    """Daily trip exports (by UTC day of loaded_at) merged into a trip table keyed by trip id.
+
+    The backlog is merged at once, its later days winning; the last day's export then goes into the stored table.
+    """
     ws = new_workspace(spark, "trip_upsert")
-    trips = read_table(spark, tables_dir, TRIPS)
-    merged = upsert(None, trips, "trip_id", utc_day_number("loaded_at"))
+    trips, day = read_table(spark, tables_dir, TRIPS).select(*TRIP_COLUMNS), utc_day_number("loaded_at")
+    last = F.lit(trips.agg(F.max(day)).first()[0])
     table = ws.table("trips")
-    write_table(merged.select(*TRIP_COLUMNS), table, mode="errorifexists")
-    return spark.table(table)
+    for exports in (trips.where(~day.eqNullSafe(last)), trips.where(day.eqNullSafe(last))):
+        merge_into(exports, table, "trip_id", day, F.floor(F.col("trip_id") / IDS_PER_PART))
+    return spark.table(table).select(*TRIP_COLUMNS)
 
 
 TRIP_UPSERT_SQL = "SELECT DISTINCT * FROM bike_trips"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablework.sinks.layout import PARTITION_COLUMN
+from tablework.sinks.layout import PARTITION_COLUMN, one_of
 from tablework.sinks.partitioned import restate_partitions
 from tablework.sinks.tables import stored_name
 from tablework.workspace import quote, sql_text
@@ -28,8 +28,7 @@ def erase_rows(table: str, column: str, values: DataFrame, staging: str) -> Data
     counts = spark.read.parquet(f"{staging}/counts")
 
     changed = [tuple(r) for r in counts.where("changed").select(PARTITION_COLUMN, "rows_left").collect()]  # one per partition
-    pid = F.col(PARTITION_COLUMN)
-    within = F.coalesce(pid.isin([p for p, n in changed if n and p is not None]), F.lit(any(p is None and n for p, n in changed)))
+    within = one_of(F.col(PARTITION_COLUMN), [p for p, n in changed if n])
     if any(n for _, n in changed):
         marked.where(within & F.col("_gone").isNull()).select(*spark.table(table).columns).write.parquet(f"{staging}/kept")
         restate_partitions(spark.read.parquet(f"{staging}/kept"), table)

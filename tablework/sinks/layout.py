@@ -10,7 +10,7 @@ truncated to the grain) and ``partition_date`` too.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -102,6 +102,12 @@ def laid_out(df: DataFrame, settings: dict[str, str]) -> DataFrame:
     return cluster(df, folders, cluster_by) if folders or cluster_by else df
 
 
+def one_of(column: Column, values: list) -> Column:
+    """Whether ``column`` is one of ``values``, where NULL equals NULL; true or false for every row."""
+    found = F.coalesce(column.isin([v for v in values if v is not None]), F.lit(False))
+    return found | column.isNull() if None in values else found
+
+
 def folder_columns(spark: SparkSession, table: str) -> list[str]:
     """The columns whose values name a table's folders."""
     return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]

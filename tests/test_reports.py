@@ -77,6 +77,14 @@ def test_erasing_leaves_other_partitions_alone(spark, ws):
     assert not any(r.changed for r in erase_rows(t, "owner", users, ws.path("erasure")).collect())
 
 
+def test_erasing_from_rows_without_a_time(spark, ws):
+    t = ws.table("posts")
+    rows = [(1, None, 0), (2, None, 1), (2, dt.datetime(2031, 1, 3, tzinfo=UTC), 2)]
+    parts.write_time_partitioned(spark.createDataFrame(rows, "owner bigint, at timestamp, id int"), t, "at", "MONTH", mode="errorifexists")
+    erase_rows(t, "owner", spark.createDataFrame([(1,)], "user bigint"), ws.path("erasure"))
+    assert sorted(r.id for r in spark.table(t).collect()) == [1, 2]
+
+
 def test_callers_at_once_save_a_result_once(spark, ws):
     sql = "SELECT id % 7 AS k, count(*) AS n FROM range(200000) GROUP BY 1"
     sessions, out = [spark.newSession() for _ in range(4)], []

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tablework.operators.merge import KEY_PART, merge_into
 from tablework.sinks import partitioned as parts
 from tablework.sinks.evolution import append_with_evolution
 from tablework.sinks.rewrites import clustering_order, compact_table, recluster_table, stored_files
@@ -159,3 +160,32 @@ def test_counted_load_reads_its_source_once(spark, ws):
     rows = spark.range(1000).mapInArrow(count, "id bigint")
     assert reconciled_load(rows, ws.table("counted")) == (1000, 1000) and seen.value == 1000
     assert reconciled_load(rows, ws.table("counted"), mode="append") == (1000, 1000)
+
+
+def test_merge_rewrites_only_changed_parts(spark, ws):
+    t = ws.table("stock")
+
+    def merge(*rows):
+        frame = spark.createDataFrame(rows, "id bigint, day int, note string")
+        return merge_into(frame, t, "id", F.col("day"), F.floor(F.col("id") / 10))
+
+    def files():
+        found = {}
+        for r in stored_files(spark, t).collect():
+            found.setdefault(r[KEY_PART], set()).add(r.file)
+        return found
+
+    def stored():
+        return sorted(((r.id, r.day, r.note) for r in spark.table(t).collect()), key=str)
+
+    assert merge((1, 1, "a"), (2, 1, None), (2, 1, None), (11, 1, "c"), (11, 2, "d"), (None, 1, "e")) == 3
+    assert stored() == sorted([(1, 1, "a"), (2, 1, None), (11, 2, "d"), (None, 1, "e")], key=str)
+    before = files()
+    batch = [(2, 3, "b"), (3, 3, "x"), (11, 2, "d"), (25, 3, "new"), (-4, 3, "new")]
+    assert merge(*batch) == 3
+    want = sorted([(1, 1, "a"), (2, 3, "b"), (3, 3, "x"), (11, 2, "d"), (25, 3, "new"), (-4, 3, "new"), (None, 1, "e")], key=str)
+    after = files()
+    assert stored() == want and set(after) == {None, -1, 0, 1, 2}
+    assert after[1] == before[1] and after[None] == before[None] and not after[0] & before[0]
+    assert merge(*batch) == 0 and merge() == 0 and files() == after and stored() == want
+    assert merge((None, 4, "f")) == 1 and (None, 4, "f") in stored() and len(stored()) == len(want)
