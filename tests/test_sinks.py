@@ -22,6 +22,7 @@ from tablework.sinks.tables import (
     TableMissingError,
     reconciled_load,
     replace_table,
+    row_keys,
     same_rows,
     set_properties,
     table_properties,
@@ -251,3 +252,16 @@ def test_restate_touches_only_late_days(spark, ws):
     got = sorted((r.partition_id, r.str) for r in spark.table(t).collect())
     assert got == [("20200101", "a"), ("20200101", "a"), ("20200102", "b"), ("20200102", "c")]
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
+
+
+def test_rows_are_compared_by_short_keys(spark):
+    ddl = "a string, b string, x double, tags array<int>"
+    rows = [("p", None, 0.0, [1, None]), ("p", None, 0.0, [1, None]), (None, "q", float("nan"), None)]
+    df = spark.createDataFrame(rows, ddl)
+    keys = df.select(*row_keys(df, df))
+    assert keys.dtypes == [("_hash_0", "bigint"), ("_hash_1", "bigint"), ("tags", "array<int>")] and keys.distinct().count() == 2
+    assert same_rows(df, spark.createDataFrame([rows[2], ("p", None, -0.0, [1, None]), rows[0]], ddl))
+    assert same_rows(df.select("x", "a"), df.select("a", F.col("x"), "b"))
+    assert same_rows(spark.range(3), spark.range(3).select(F.col("id").cast("int")))
+    for changed in ([rows[0], rows[2], rows[2]], rows[:2], [(None, "p", 0.0, [1, None])] * 2 + rows[2:], rows[1:] + [("p", None, 0.0, [1])]):
+        assert not same_rows(df, spark.createDataFrame(changed, ddl))
