@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablework.ml import holdout
 from tablework.ml.labels import attach_labels, has_label_containing
@@ -132,3 +133,22 @@ def test_feed_bodies_and_times(spark):
     assert {r.file_name for r in parsed.where("reports IS NOT NULL").collect()} == {"newline", "minute", "empty"}
     at = {r.file_name: r.t for r in status_rows(parsed).selectExpr("file_name", "cast(reported_at AS string) AS t").collect()}
     assert at == {"newline": "2024-05-01 10:11:12.25", "minute": "2024-05-01 10:11:00"}
+
+
+def test_json_stream_lists_many_folders_in_few_tasks(spark, ws):
+    from tablework.streaming.files import json_file_stream, listed_together
+
+    folder = ws.path("landing")
+    uploads = spark.range(60).select(F.concat(F.lit("f"), "id").alias("name"), F.format_string('[{"n": %d},\n{"n": 0}]', "id").alias("body"))
+    uploads.write.partitionBy("name").text(folder)
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(key)
+    with listed_together(spark):
+        stream = json_file_stream(spark, folder, T.StructType.fromDDL("n bigint, name string"), 1000, path_columns=("name",))
+        q = stream_to_table(stream, ws.table("rows"), ws.root + "/ckpt")
+        q.awaitTermination()
+    assert spark.conf.get(key) == before
+    assert {tuple(r) for r in spark.table(ws.table("rows")).collect()} == {(n, f"f{i}") for i in range(60) for n in (i, 0)}
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(str(q.runId)) for s in tracker.getJobInfo(j).stageIds]
+    assert max(s.numTasks for s in stages if s) <= 4 * spark.sparkContext.defaultParallelism
