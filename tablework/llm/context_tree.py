@@ -30,6 +30,8 @@ from tablework.llm.text import slices, words
 
 DEPTH, SHARED = 5, 3
 FREQUENT_WORDS, FREQUENT_GRAMS = 1_000_000, 4_000_000
+#: Keys that are added up at a time.
+KEYS_PER_RANGE = 500_000
 #: Bits of a byte sequence below the bytes that its group shares.
 _BELOW = 8 * (DEPTH + 1 - SHARED)
 #: Stands for the end of a text among word hashes, and before and after a text among bytes.
@@ -55,6 +57,19 @@ def _grams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return out, np.concatenate([[0], ends])
 
 
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Add up the counts of equal keys; each part is sorted, so one range of keys after the other is held in memory."""
+    if not parts:
+        return
+    longest = max((k for k, _ in parts), key=len)
+    ranges = 1 + sum(len(k) for k, _ in parts) // KEYS_PER_RANGE
+    edges = longest[len(longest) * np.arange(1, ranges) // ranges]
+    cuts = [np.concatenate([[0], np.searchsorted(k, edges), [len(k)]]) for k, _ in parts]
+    for i in range(ranges):
+        keys, which = np.unique(np.concatenate([k[c[i]:c[i + 1]] for (k, _), c in zip(parts, cuts)]), return_inverse=True)
+        yield keys, np.bincount(which, np.concatenate([n[c[i]:c[i + 1]] for (_, n), c in zip(parts, cuts)]), len(keys))
+
+
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of byte sequences (kind 0) and of word hashes (kind 1), per batch."""
     for batch in batches:
@@ -64,11 +79,10 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for found in words(batch.column(0)):
             tokens.append(np.unique(found.hashes(), return_counts=True))
         for kind, parts in ((0, grams), (1, tokens)):
-            keys, which = np.unique(np.concatenate([k for k, _ in parts] or [np.empty(0, np.uint64)]), return_inverse=True)
-            counts = np.bincount(which, np.concatenate([n for _, n in parts] or [np.empty(0)]), len(keys))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(keys), kind, np.int8)), pa.array(keys.astype(np.uint64).view(np.int64)), pa.array(counts.astype(np.int64))],
-                ["kind", "key", "n"])
+            for keys, counts in _merged(parts):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(keys), kind, np.int8)), pa.array(keys.view(np.int64)), pa.array(counts.astype(np.int64))],
+                    ["kind", "key", "n"])
 
 
 _SMALL = 1 << 16
@@ -249,23 +263,60 @@ def code_lengths(grams: DataFrame) -> DataFrame:
     return groups.mapInArrow(_by_group(coded), "key bigint, used bigint, bits float")
 
 
+class KeyedValues:
+    """Values by 64-bit key, each kept where a hash of its key points or in the next free slot.
+
+    A key is found in one or two steps, while halving a sorted array of some millions takes more than twenty.
+    """
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self.bits = max(4, (2 * len(keys)).bit_length())
+        self.free = np.uint64(0)  # marks free slots, so it can't be one of the keys
+        while (keys == self.free).any():
+            self.free += np.uint64(1)
+        self.keys = np.full(1 << self.bits, self.free)
+        self.values = np.zeros(1 << self.bits, values.dtype)
+        left, at = np.arange(len(keys)), self._slots(keys)
+        while len(left):
+            open_ = self.keys[at] == self.free
+            self.keys[at[open_]] = keys[left[open_]]
+            placed = self.keys[at] == keys[left]
+            self.values[at[placed]] = values[left[placed]]
+            left, at = left[~placed], self._next(at[~placed])
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def _next(self, at: np.ndarray) -> np.ndarray:
+        return (at + 1) & ((1 << self.bits) - 1)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The value of each key, 0 if it has none, and whether it has one."""
+        at = self._slots(keys)
+        there = self.keys[at]
+        on = np.flatnonzero((there != keys) & (there != self.free))
+        while len(on):
+            at[on] = self._next(at[on])
+            there = self.keys[at[on]]
+            on = on[(there != keys[on]) & (there != self.free)]
+        return self.values[at], (self.keys[at] == keys) & (keys != self.free)
+
+
 def _score(model) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gram_keys, gram_bits, keys, logs = model.value
+        sequences, counts = model.value
         for batch in batches:
             bits, tokens, known, base, rare, rare_grams = [], [], [], [], [], []
             for _, data, bounds in slices(batch.column(1)):
                 grams, cuts = _grams(data, bounds)
-                at = np.minimum(np.searchsorted(gram_keys, grams), len(gram_keys) - 1)
-                frequent = gram_keys[at] == grams
-                bits.append(np.add.reduceat(np.where(frequent, gram_bits[at], 0), cuts[:-1], dtype=np.float64))
+                lengths, frequent = sequences.find(grams)
+                bits.append(np.add.reduceat(lengths, cuts[:-1], dtype=np.float64))
                 cuts = np.concatenate([[0], np.cumsum(~frequent)])[cuts]
                 rare_grams.append(pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(grams[~frequent].view(np.int64))))
             for found in words(batch.column(1)):
                 h = found.hashes()
-                at = np.minimum(np.searchsorted(keys, h), max(0, len(keys) - 1))
-                frequent = keys[at] == h if len(keys) else np.zeros(len(h), bool)
-                sums = np.concatenate([[0], np.cumsum(np.where(frequent, logs[at], 0) if len(keys) else np.zeros(len(h)))])
+                logs, frequent = counts.find(h)
+                sums = np.concatenate([[0], np.cumsum(logs)])
                 hits = np.concatenate([[0], np.cumsum(frequent)])
                 tokens.append(np.diff(found.bounds) + 1)
                 known.append(np.diff(hits[found.bounds]))
@@ -302,8 +353,6 @@ def language_scores(docs: DataFrame, learn_from: Column, id_column: str = "doc_i
     n, distinct = tokens.agg(F.sum("n"), F.count("*")).first()
     n = n or 0
     frequent = tokens.where(F.col("n") * FREQUENT_WORDS >= n).toArrow()  # at most FREQUENT_WORDS rows
-    keys = frequent["key"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
     end = docs.where(learned).count()
 
     context = docs.sparkSession.sparkContext
@@ -311,11 +360,9 @@ def language_scores(docs: DataFrame, learn_from: Column, id_column: str = "doc_i
     estimates = saved(code_lengths(grams), "estimates")
     used = estimates.agg(F.sum("used")).first()[0] or 0
     often = F.col("used") * FREQUENT_GRAMS >= used
-    sequences = estimates.where(often).toArrow().sort_by("key")  # at most FREQUENT_GRAMS rows
-    gram_keys, gram_bits = sequences["key"].to_numpy().view(np.uint64), sequences["bits"].to_numpy()
-    if not len(gram_keys):
-        gram_keys, gram_bits = np.array([2**64 - 1], np.uint64), np.zeros(1, np.float32)  # no sequence has this key
-    sent = context.broadcast((gram_keys, gram_bits, keys[order], np.log10(frequent["n"].to_numpy()[order] + 1.0)))
+    sequences = estimates.where(often).toArrow()  # at most FREQUENT_GRAMS rows
+    sent = context.broadcast((KeyedValues(sequences["key"].to_numpy().view(np.uint64), sequences["bits"].to_numpy()),
+                              KeyedValues(frequent["key"].to_numpy().view(np.uint64), np.log10(frequent["n"].to_numpy() + 1.0))))
 
     kind = docs.select(id_column).schema[0].dataType.simpleString()
     rows = docs.select(F.struct(F.col(id_column).alias("id"), learned.alias("learned")).alias("row"), F.col(text_column).alias("text"))

@@ -99,3 +99,29 @@ def test_few_or_no_vectors(spark):
     assert [tuple(r) for r in codes.select("id", "codes", "error").collect()] == [(1, [0] * 4, 0)] * 2
     with pytest.raises(ValueError, match="equal parts"):
         vc.vector_codes(spark.createDataFrame([(1, [1.0] * 6)], "vec_id long, embedding array<float>"))
+
+
+def test_values_are_found_by_key():
+    from tablework.llm.context_tree import KeyedValues
+
+    top = np.uint64(2**64 - 1)
+    keys = np.unique(np.concatenate([np.arange(5_000, dtype=np.uint64) << np.uint64(40), np.arange(3, dtype=np.uint64), [top]]))
+    table = KeyedValues(keys, np.arange(len(keys)) + 1.0)
+    others = np.setdiff1d(np.arange(20_000, dtype=np.uint64), keys)
+    values, known = table.find(np.concatenate([keys[::-1], others, keys]))
+    assert values.tolist() == [*range(len(keys), 0, -1), *[0] * len(others), *range(1, len(keys) + 1)]
+    assert (known == (values > 0)).all()
+    values, known = KeyedValues(keys[:0], np.empty(0)).find(keys)
+    assert not known.any() and not values.any()
+
+
+def test_counts_are_added_up_range_by_range(monkeypatch):
+    from tablework.llm import context_tree
+
+    monkeypatch.setattr(context_tree, "KEYS_PER_RANGE", 100)
+    drawn = [np.random.default_rng(i).integers(0, 300, 400 * i, dtype=np.uint64) for i in range(5)]
+    found = list(context_tree._merged([np.unique(d, return_counts=True) for d in drawn]))
+    keys, counts = np.unique(np.concatenate(drawn), return_counts=True)
+    assert len(found) > 5 and max(len(k) for k, _ in found) < 100
+    assert np.concatenate([k for k, _ in found]).tolist() == keys.tolist()
+    assert np.concatenate([n for _, n in found]).tolist() == counts.tolist()
