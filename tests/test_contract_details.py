@@ -23,6 +23,7 @@ def test_saved_result_reuse_and_expiry(spark, ws):
     assert spark.catalog.tableExists(result_name(ws.database, sql))
     with pytest.raises(ValueError):
         materialize(spark, sql, ws.database, expiration_minutes=0)
+    spark.catalog.dropTempView("five")
 
 
 def test_column_descriptions_job(spark, sf001):
