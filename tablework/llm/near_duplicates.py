@@ -178,7 +178,8 @@ def _compare(placed: DataFrame, payload: DataFrame, prepare: Callable, tasks: in
             root[members] = _link(ids[members], within(members))
         return pa.table({"grp": group, "part": part, "id": ids, "root": root})
 
-    rows = placed.join(payload, "id").withColumn("task", F.expr(f"pmod(xxhash64(grp, part), {tasks})"))
+    # the placed rows come from well compressed files, so Spark takes them for small enough to broadcast long after they aren't
+    rows = placed.hint("merge").join(payload, "id").withColumn("task", F.expr(f"pmod(xxhash64(grp, part), {tasks})"))
     return rows.groupBy("task").applyInArrow(run, "grp bigint, part bigint, id bigint, root bigint")
 
 
@@ -209,51 +210,50 @@ def rarest_shingles(docs: DataFrame, percent: int, size: int) -> DataFrame:
     return rows.join(holders, "grp").withColumn("place", place).where(f"100 * place >= {percent} * n_shingles").select("grp", "id").distinct()
 
 
-def _meetings(buckets: DataFrame) -> DataFrame:
-    """Rows of ``buckets (grp, id)`` that aren't alone; one bucket stands for all with the same members."""
-    shared = (buckets.groupBy("grp").agg(F.count("*").alias("n"), F.min("id").alias("low"), F.max("id").alias("high"),
-                                         F.expr("bit_xor(xxhash64(id))").alias("members"))
-              .where("n > 1").groupBy("n", "low", "high", "members").agg(F.min("grp").alias("grp")).select("grp"))
-    return buckets.join(shared, "grp")
+def _meetings(buckets: DataFrame, part_size: int) -> DataFrame:
+    """Rows of ``buckets (grp, id, size)`` that aren't alone, with the group's smallest id as ``hub`` and the number of its ``parts``.
+
+    One bucket stands for all with the same members.
+    """
+    groups = (buckets.groupBy("grp").agg(F.count("*").alias("n"), F.min("id").alias("hub"), F.max("id").alias("high"),
+                                         F.expr("bit_xor(xxhash64(id))").alias("members"), F.sum("size").alias("total"))
+              .where("n > 1").groupBy("n", "hub", "high", "members").agg(F.min("grp").alias("grp"), F.min("total").alias("total")))
+    return buckets.join(groups.select("grp", "hub", F.expr(f"CAST(ceil(total / {part_size}) AS BIGINT)").alias("parts")), "grp")
 
 
-def _links(members: DataFrame, payload: DataFrame, prepare: Callable, part_size: int, task_size: int,
+def _links(buckets: DataFrame, payload: DataFrame, prepare: Callable, part_size: int, task_size: int,
            rarest: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """Edges ``(a, b)`` that connect the similar rows of each group of ``members (grp, id, size)``.
+    """Edges ``(a, b)`` that connect the similar rows of each group of ``buckets (grp, id, size)``.
 
     Rows of large groups that aren't connected to the group's smallest meet the others by ``rarest``, or, without it, all of them.
     """
-    groups = saved(members.groupBy("grp").agg(F.sum("size").alias("total"), F.min("id").alias("hub"))
-                   .withColumn("parts", F.expr(f"CAST(ceil(total / {part_size}) AS BIGINT)")), "groups")
-    total, most = groups.agg(F.sum("total"), F.max("parts")).first()
+    members = saved(_meetings(buckets, part_size), "members")
+    total, most = members.agg(F.sum("size"), F.max("parts")).first()
     if not total:
         return members.select(F.col("id").alias("a"), F.col("id").alias("b"))
     tasks = math.ceil(total / task_size)
     own_part = F.expr("pmod(xxhash64(id), parts)")
-    placed = members.join(groups, "grp").withColumn(
+    placed = members.withColumn(
         "part", F.explode(F.when(F.col("id") == F.col("hub"), F.expr("sequence(0L, parts - 1)")).otherwise(F.array(own_part))))
     first = saved(_compare(placed.select("grp", "part", "id"), payload, prepare, tasks), "links")
     edges = first.select(F.col("id").alias("a"), F.col("root").alias("b"))
     if most == 1:
         return edges
-    cut = groups.where("parts > 1")
-    apart = saved(first.join(cut, "grp").where("root <> hub").join(members, ["grp", "id"])
-                  .select("grp", "id", "size", "parts"), "apart")
+    apart = saved(first.join(members.where("parts > 1"), ["grp", "id"]).where("root <> hub").select("grp", "id", "size", "parts"), "apart")
     if apart.isEmpty():
         return edges
     if rarest:
         sizes = members.join(apart.select("grp").distinct(), "grp", "left_semi").select("id", "size").distinct()
-        rare = saved(rarest(sizes.select("id")), "rare")
+        rare = saved(rarest(sizes.select("id")).join(sizes, "id"), "rare")
         wanted = rare.join(apart.select("id").distinct(), "id", "left_semi").select("grp").distinct()
-        again = saved(_meetings(rare.join(wanted, "grp", "left_semi")).join(sizes, "id").select("grp", "id", "size"), "members")
+        again = rare.join(wanted, "grp", "left_semi").select("grp", "id", "size")
         return edges.unionByName(_links(again, payload, prepare, part_size, task_size))
-    blocks = apart.groupBy("grp").agg(F.expr(f"CAST(ceil(sum(size) / {part_size}) AS BIGINT)").alias("blocks"))
-    again = saved(blocks.join(cut, "grp"), "blocks")
-    loads = again.agg(F.sum(F.col("blocks") * F.col("parts"))).first()[0]
+    blocks = saved(apart.groupBy("grp", "parts").agg(F.expr(f"CAST(ceil(sum(size) / {part_size}) AS BIGINT)").alias("blocks")), "blocks")
+    loads = blocks.agg(F.sum(F.col("blocks") * F.col("parts"))).first()[0]
     # every row apart meets every part: (block, part) pairs, numbered block * parts + part
-    left = apart.drop("parts").join(again, "grp").select(
+    left = apart.join(blocks, ["grp", "parts"]).select(
         "grp", "id", F.expr("explode(transform(sequence(0L, parts - 1), p -> pmod(xxhash64(id, 1), blocks) * parts + p))").alias("part"))
-    right = members.join(again, "grp").select(
+    right = members.join(blocks, ["grp", "parts"]).select(
         "grp", "id", F.expr("explode(transform(sequence(0L, blocks - 1), b -> b * parts + pmod(xxhash64(id), parts)))").alias("part"))
     second = _compare(left.unionByName(right).distinct(), payload, prepare, math.ceil(2 * loads * part_size / task_size))
     return edges.unionByName(second.select(F.col("id").alias("a"), F.col("root").alias("b")))
@@ -279,12 +279,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     def rarest(ids: DataFrame) -> DataFrame:
         return rarest_shingles(docs.join(ids, "id").select("id", "text"), percent, shingle)
 
-    members = saved(_meetings(unique.select(F.explode("bands").alias("grp"), "id")).withColumn("size", F.lit(1)), "members")
-    likely = _links(members, unique.select("id", "n_shingles", "registers"), _by_sketch(percent / 100), SKETCHES_PER_PART, SKETCHES_PER_TASK, rarest)
+    buckets = unique.select(F.explode("bands").alias("grp"), "id", F.lit(1).alias("size"))
+    likely = _links(buckets, unique.select("id", "n_shingles", "registers"), _by_sketch(percent / 100), SKETCHES_PER_PART, SKETCHES_PER_TASK, rarest)
     clusters = connected_components(likely.where("a <> b"))
-    members = saved(clusters.select(F.col("component").alias("grp"), F.col("node").alias("id"))
-                    .join(unique.select("id", F.col("n_shingles").alias("size")), "id"), "clusters")
-    links = _links(members, docs, _by_shingles(percent, shingle), SHINGLES_PER_PART, SHINGLES_PER_TASK, rarest)
+    clusters = saved(clusters.select(F.col("component").alias("grp"), F.col("node").alias("id"))
+                     .join(unique.select("id", F.col("n_shingles").alias("size")), "id"), "clusters")
+    links = _links(clusters, docs, _by_shingles(percent, shingle), SHINGLES_PER_PART, SHINGLES_PER_TASK, rarest)
     found = connected_components(links.where("a <> b"))
 
     first = classes.join(found, F.col("first") == F.col("node"), "left").select(

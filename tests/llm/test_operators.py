@@ -59,6 +59,12 @@ def test_pages_of_one_template(spark, monkeypatch):
     assert all(rare[i] & rare[300 + i] for i in range(15)) and not set(rare) & set(range(15, 300))
 
 
+def test_meetings_name_the_hub_and_parts_of_each_group(spark):
+    buckets = [(7, i, 10) for i in range(1, 6)] + [(8, i, 10) for i in range(1, 6)] + [(9, 4, 10), (9, 6, 5), (10, 6, 5)]
+    got = nd._meetings(spark.createDataFrame(buckets, "grp long, id long, size long"), 20)
+    assert sorted(got.select("grp", "id", "size", "hub", "parts").collect()) == [*((7, i, 10, 1, 3) for i in range(1, 6)), (9, 4, 10, 4, 1), (9, 6, 5, 4, 1)]
+
+
 def test_sketch_similarity_is_close():
     random = np.random.default_rng(1)
     values = random.integers(1, 2**63, 3000, dtype=np.uint64)
