@@ -197,6 +197,23 @@ def _shingle_rows(size: int) -> Callable:
     return run
 
 
+def _shingles(docs: DataFrame, size: int) -> DataFrame:
+    return docs.mapInArrow(_shingle_rows(size), "id bigint, n_shingles bigint, grp bigint")
+
+
+def mostly_shared(docs: DataFrame, percent: int, size: int) -> DataFrame:
+    """``docs (id, text)`` without those that hold too many shingles of their own to be similar to any other.
+
+    This needs only a count of each document's own shingles, so what pages of one template share isn't joined to every page.
+    An id with several texts stays.
+    """
+    own = (_shingles(docs, size).groupBy("grp").agg(F.min("id").alias("id"), F.max("id").alias("high"), F.min("n_shingles").alias("n_shingles"))
+           .where("id = high").groupBy("id").agg(F.count("*").alias("own"), F.min("n_shingles").alias("n_shingles")))
+    texts = docs.groupBy("id").agg(F.min(F.xxhash64("text")).alias("low"), F.max(F.xxhash64("text")).alias("high"))
+    unlike = own.where(f"100 * (n_shingles - own) < {percent} * n_shingles").join(texts.where("low = high"), "id", "left_semi")
+    return docs.join(saved(unlike.select("id"), "unlike"), "id", "left_anti")
+
+
 def rarest_shingles(docs: DataFrame, percent: int, size: int) -> DataFrame:
     """``(grp, id)``: the rarest shingles of each of ``docs (id, text)``; any two similar documents share one of them.
 
@@ -204,7 +221,7 @@ def rarest_shingles(docs: DataFrame, percent: int, size: int) -> DataFrame:
     ordered alike, the common part can't lie wholly among the most frequent shingles of a set, one fewer than that part.
     Shingles of a single document join nothing and are left out.
     """
-    rows = docs.mapInArrow(_shingle_rows(size), "id bigint, n_shingles bigint, grp bigint")
+    rows = _shingles(mostly_shared(docs, percent, size), size)
     holders = rows.groupBy("grp").agg(F.count("*").alias("holders")).where("holders > 1")
     place = F.dense_rank().over(W.partitionBy("id").orderBy(F.desc("holders"), F.desc("grp")))
     return rows.join(holders, "grp").withColumn("place", place).where(f"100 * place >= {percent} * n_shingles").select("grp", "id").distinct()

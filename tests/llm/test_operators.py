@@ -59,6 +59,14 @@ def test_pages_of_one_template(spark, monkeypatch):
     assert all(rare[i] & rare[300 + i] for i in range(15)) and not set(rare) & set(range(15, 300))
 
 
+def test_pages_with_mostly_own_shingles_are_left_out_before_any_join(spark):
+    """Invented pages: ten share half their words, 10 and 11 are near copies, and 12 stands for two texts."""
+    page = lambda name, own: " ".join([*(f"menu{i}" for i in range(40)), *(f"{name}{i}" for i in range(own))])
+    docs = [(i, page(f"p{i}x", 40)) for i in range(10)] + [(10, page("q", 40)), (11, page("q", 41)), (12, page("r", 40)), (12, page("q", 42))]
+    left = nd.mostly_shared(spark.createDataFrame([*docs, docs[3]], "id long, text string"), 75, 5)
+    assert sorted(r.id for r in left.collect()) == [10, 11, 12, 12]
+
+
 def test_meetings_name_the_hub_and_parts_of_each_group(spark):
     buckets = [(7, i, 10) for i in range(1, 6)] + [(8, i, 10) for i in range(1, 6)] + [(9, 4, 10), (9, 6, 5), (10, 6, 5)]
     got = nd._meetings(spark.createDataFrame(buckets, "grp long, id long, size long"), 20)
